@@ -56,3 +56,26 @@ def previous_in_order(
         .withColumn(out, F.coalesce("_in_bucket", "_carry"))
         .drop("_bucket", "_in_bucket", "_carry")
     )
+
+
+def rank_within_limit(
+    df: DataFrame, key: str, order: list[str], limit_col: str, time_col: str,
+    bucket_seconds: int = 86_400, out: str = "within_limit",
+) -> DataFrame:
+    """Adds `out`: whether the row's 1-based rank within its key, by `order`, is <= `limit_col`.
+
+    `limit_col` is constant per key. Ranks are computed per (key, time bucket); the number of
+    rows in earlier buckets of the key comes from a small per-bucket count table, so one very
+    popular key never lands whole in one task.
+    """
+    b = df.withColumn("_bucket", _bucket(time_col, bucket_seconds))
+    counts = b.groupBy(key, "_bucket").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    ranked = b.withColumn("_rn", F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order)))
+    return (
+        ranked.join(before, [key, "_bucket"], "left")
+        .withColumn(out, (F.col("_before") + F.col("_rn")) <= F.col(limit_col))
+        .withColumn("_rank", F.col("_before") + F.col("_rn"))
+        .drop("_bucket", "_before", "_rn")
+    )

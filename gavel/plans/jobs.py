@@ -7,13 +7,16 @@ a new folder under the session's shared folder (spark.checkpoint.dir) and return
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.operators import auctions, carts
+from gavel.operators import auctions, carts, coupons, ingest, quality
 from gavel.operators.hierarchy import category_rollup as _category_rollup
 from gavel.plans import reports as R
-from gavel.sources.tables import new_output_path, scan_table, write_table
+from gavel.schema import CARRIED, ENUMS, ROW_RULES
+from gavel.sources.tables import load_snapshot, new_output_path, scan_table, write_table
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -182,3 +185,103 @@ def close_ordered_carts(spark, root):
 
 def cart_abandonment(spark, root):
     return carts.cart_abandonment(*_t(spark, root, "cart", "cart_item", "customer_order"))
+
+
+# ---- coupons and money ----------------------------------------------------------------------
+
+def coupon_order_total(spark, root):
+    return coupons.coupon_order_total(*_t(spark, root, "customer_order", "cart_item", "shipping"))
+
+
+def validate_coupons(spark, root):
+    return coupons.validate_coupons(*_t(spark, root, "customer_order", "cart_item", "discount_code"))
+
+
+def update_coupon_usage(spark, root):
+    """Writes the coupon table with advanced counters; returns the per-coupon counts."""
+    customer_order, cart_item, discount_code = _t(spark, root, "customer_order", "cart_item", "discount_code")
+    usage = coupons.update_coupon_usage(
+        discount_code, coupons.validate_coupons(customer_order, cart_item, discount_code)
+    )
+    stored = write_table(usage, new_output_path(spark, "update_coupon_usage") + "/usage")
+    write_table(
+        coupons.coupons_after_usage(discount_code, stored),
+        new_output_path(spark, "update_coupon_usage") + "/discount_code",
+    )
+    return stored
+
+
+def _payable(spark, root):
+    customer_order, cart_item, discount_code, shipping = _t(
+        spark, root, "customer_order", "cart_item", "discount_code", "shipping"
+    )
+    verdicts = coupons.validate_coupons(customer_order, cart_item, discount_code)
+    return coupons.order_payable(customer_order, cart_item, discount_code, shipping, verdicts), verdicts
+
+
+def order_payable(spark, root):
+    return _payable(spark, root)[0]
+
+
+def payment_reconciliation(spark, root):
+    payable, _ = _payable(spark, root)
+    return coupons.payment_reconciliation(payable, *_t(spark, root, "payment_transaction"))
+
+
+def coupon_effectiveness(spark, root):
+    payable, verdicts = _payable(spark, root)
+    return coupons.coupon_effectiveness(*_t(spark, root, "discount_code"), verdicts, payable)
+
+
+# ---- audits ----------------------------------------------------------------------------------
+
+def _db(spark, root, names=None):
+    return load_snapshot(spark, root, names)
+
+
+def check_not_null(spark, root):
+    return quality.check_not_null(_db(spark, root))
+
+
+def check_enums(spark, root):
+    return quality.check_enums(_db(spark, root, [t for t, _ in ENUMS if t in CARRIED]))
+
+
+def check_type_bounds(spark, root):
+    return quality.check_type_bounds(_db(spark, root, ["user_account", "category", "item", "discount_code", "shipping"]))
+
+
+def check_row_rules(spark, root):
+    return quality.check_row_rules(_db(spark, root, sorted({t for t, _, _ in ROW_RULES if t in CARRIED})))
+
+
+def check_primary_keys(spark, root):
+    return quality.check_primary_keys(_db(spark, root))
+
+
+def check_unique(spark, root):
+    return quality.check_unique(_db(spark, root, ["user_account", "category", "discount_code"]))
+
+
+def check_foreign_keys(spark, root):
+    return quality.check_foreign_keys(_db(spark, root))
+
+
+def duplicate_accounts(spark, root):
+    return quality.duplicate_accounts(*_t(spark, root, "user_account"))
+
+
+# ---- ingest and snapshots -------------------------------------------------------------------
+
+def ingest_raw_tables(spark, root):
+    """Reads the twelve raw files under their schemas, writes a clean snapshot and a quarantine
+    folder under a new output path, and returns per-table counts."""
+    out_root = new_output_path(spark, "ingest_raw_tables")
+    counts = [ingest.ingest_table(scan_table(spark, root, name), name, out_root) for name in CARRIED]
+    return write_table(reduce(DataFrame.unionByName, counts), f"{out_root}/_counts")
+
+
+def write_snapshot(spark, root):
+    db = _db(spark, root, ["item", "bid", "customer_order", "message"])
+    stored = ingest.write_snapshot(db, new_output_path(spark, "write_snapshot"))
+    return stored["item"].select(*auctions.ITEM_COLUMNS)
