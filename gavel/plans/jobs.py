@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.operators import auctions, carts, coupons, ingest, quality
+from gavel.operators import auctions, carts, coupons, graphs, ingest, models, quality, sketches
 from gavel.operators.hierarchy import category_rollup as _category_rollup
+from gavel.plans import analytics as A
 from gavel.plans import reports as R
 from gavel.schema import CARRIED, ENUMS, ROW_RULES
 from gavel.sources.tables import load_snapshot, new_output_path, scan_table, write_table
@@ -285,3 +286,99 @@ def write_snapshot(spark, root):
     db = _db(spark, root, ["item", "bid", "customer_order", "message"])
     stored = ingest.write_snapshot(db, new_output_path(spark, "write_snapshot"))
     return stored["item"].select(*auctions.ITEM_COLUMNS)
+
+
+# ---- analytics, graphs, sketches and models -------------------------------------------------
+
+def user_last_activity(spark, root):
+    return A.user_last_activity(*_t(spark, root, "user_account", "viewed_items", "bid", "message", "customer_order"))
+
+
+def seller_sales_summary(spark, root):
+    return A.seller_sales_summary(*_t(spark, root, "item", "cart_item", "customer_order"))
+
+
+def category_gmv_monthly(spark, root):
+    return A.category_gmv_monthly(*_t(spark, root, "customer_order", "cart_item", "item", "category"))
+
+
+def conversion_funnel(spark, root):
+    return A.conversion_funnel(*_t(spark, root, "item", "viewed_items", "bid", "cart_item", "cart", "customer_order"))
+
+
+def buyer_cohort_retention(spark, root):
+    return A.buyer_cohort_retention(*_t(spark, root, "customer_order"))
+
+
+def shipment_delivery_times(spark, root):
+    return A.shipment_delivery_times(*_t(spark, root, "shipping"))
+
+
+def final_price_percentiles(spark, root):
+    return A.final_price_percentiles(*_t(spark, root, "item", "bid", "category"))
+
+
+def top_bidders_per_category(spark, root):
+    return A.top_bidders_per_category(*_t(spark, root, "bid", "item", "category"))
+
+
+def message_threads(spark, root):
+    return A.message_threads(*_t(spark, root, "message"))
+
+
+def co_viewed_items(spark, root):
+    return A.co_viewed_items(*_t(spark, root, "viewed_items"))
+
+
+def message_components(spark, root):
+    return graphs.message_components(*_t(spark, root, "message"))
+
+
+def bidder_seller_components(spark, root):
+    return graphs.bidder_seller_components(*_t(spark, root, "bid", "item"))
+
+
+def user_influence_rank(spark, root):
+    return graphs.user_influence_rank(*_t(spark, root, "message"))
+
+
+def approx_distinct_bidders(spark, root):
+    return sketches.approx_distinct_bidders(*_t(spark, root, "bid"))
+
+
+def approx_bid_quantiles(spark, root):
+    return sketches.approx_bid_quantiles(*_t(spark, root, "bid", "item"))
+
+
+def approx_top_viewed_items(spark, root):
+    return sketches.approx_top_viewed_items(*_t(spark, root, "viewed_items"))
+
+
+def approx_daily_active_viewers(spark, root):
+    return sketches.approx_daily_active_viewers(*_t(spark, root, "viewed_items"))
+
+
+def sample_bids_by_item(spark, root):
+    return sketches.sample_bids_by_item(*_t(spark, root, "bid"))
+
+
+# One listing in five, by id, is held out from training and used to judge the models.
+HOLDOUT = (F.col("item_id") % 5) == 0
+
+
+def item_sale_model(spark, root):
+    return models.item_sale_model(*_t(spark, root, "item", "bid"), HOLDOUT)
+
+
+def final_price_model(spark, root):
+    return models.final_price_model(*_t(spark, root, "item", "bid"), HOLDOUT)
+
+
+def item_recommendations(spark, root):
+    viewed_items, bid, cart_item, cart, item = _t(spark, root, "viewed_items", "bid", "cart_item", "cart", "item")
+    return models.item_recommendations(models.interactions(viewed_items, bid, cart_item, cart), item)
+
+
+def user_segments(spark, root):
+    return models.user_segments(models.user_activity_features(
+        *_t(spark, root, "user_account", "customer_order", "cart_item", "bid", "viewed_items", "message")))
