@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gavel.operators import auctions, carts, coupons, graphs, ingest, models, quality, sketches
 from gavel.operators.hierarchy import category_rollup as _category_rollup
+from gavel.operators.sessions import sessionize
 from gavel.plans import analytics as A
 from gavel.plans import reports as R
 from gavel.schema import CARRIED, ENUMS, ROW_RULES
@@ -362,16 +363,17 @@ def sample_bids_by_item(spark, root):
     return sketches.sample_bids_by_item(*_t(spark, root, "bid"))
 
 
-# One listing in five, by id, is held out from training and used to judge the models.
-HOLDOUT = (F.col("item_id") % 5) == 0
+def holdout() -> F.Column:
+    """One listing in five, by id, is held out from training and used to judge the models."""
+    return (F.col("item_id") % 5) == 0
 
 
 def item_sale_model(spark, root):
-    return models.item_sale_model(*_t(spark, root, "item", "bid"), HOLDOUT)
+    return models.item_sale_model(*_t(spark, root, "item", "bid"), holdout())
 
 
 def final_price_model(spark, root):
-    return models.final_price_model(*_t(spark, root, "item", "bid"), HOLDOUT)
+    return models.final_price_model(*_t(spark, root, "item", "bid"), holdout())
 
 
 def item_recommendations(spark, root):
@@ -382,3 +384,8 @@ def item_recommendations(spark, root):
 def user_segments(spark, root):
     return models.user_segments(models.user_activity_features(
         *_t(spark, root, "user_account", "customer_order", "cart_item", "bid", "viewed_items", "message")))
+
+
+def view_sessions_batch(spark, root):
+    """Browsing sessions over the whole view table in batch (30 minutes of inactivity split)."""
+    return sessionize(R.distinct_views(*_t(spark, root, "viewed_items")))
