@@ -1,4 +1,7 @@
-"""Every job that has reference SQL returns the same rows and columns as the SQL at sf0.01."""
+"""Every job that has reference SQL returns the same rows and columns as the SQL, on the sf0.01
+tables and on the small tables with NULLs, repeated rows and repeated keys."""
+
+import os
 
 import pytest
 
@@ -11,17 +14,26 @@ from compare import duck, duck_columns, duck_rows, spark_rows
 PARTIAL = {"validate_coupons_verdicts": "validate_coupons"}
 
 CASES = sorted(n for n in reference_sql() if hasattr(jobs, n) or n in PARTIAL)
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def con(folder):
+    return duck(folder)
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, sf001, con, name):
+def test_job_matches_reference_sql(spark, folder, con, name):
     sql = reference_sql()[name]
-    df = getattr(jobs, PARTIAL.get(name, name))(spark, sf001)
+    df = getattr(jobs, PARTIAL.get(name, name))(spark, folder)
     if name in PARTIAL:
         df = df.select(*duck_columns(con, sql))
     assert df.columns == duck_columns(con, sql)
