@@ -48,7 +48,9 @@ class Table:
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType([T.StructField(c.name, c.dtype, not c.required) for c in self.columns])
+        """Read schema: every column nullable, because raw files may break the rules; whether a
+        column is required is checked by the audits, not by the reader."""
+        return T.StructType([T.StructField(c.name, c.dtype, True) for c in self.columns])
 
     @property
     def names(self) -> list[str]:
