@@ -17,6 +17,7 @@ from gavel.operators.hierarchy import category_rollup as _category_rollup
 from gavel.operators.sessions import sessionize
 from gavel.plans import analytics as A
 from gavel.plans import reports as R
+from gavel.plans.nightly import nightly_refresh as _nightly_refresh
 from gavel.schema import CARRIED, ENUMS, ROW_RULES
 from gavel.sources.tables import load_snapshot, new_output_path, scan_table, write_table
 
@@ -389,3 +390,8 @@ def user_segments(spark, root):
 def view_sessions_batch(spark, root):
     """Browsing sessions over the whole view table in batch (30 minutes of inactivity split)."""
     return sessionize(R.distinct_views(*_t(spark, root, "viewed_items")))
+
+
+def nightly_refresh(spark, root):
+    """Ingest, prices, coupons, audits and reports for the clock date 2025-12-31."""
+    return _nightly_refresh(spark, root, as_of="2025-12-31")
