@@ -18,16 +18,34 @@ from gavel.operators.auctions import distinct_bids
 from gavel.sources.tables import ensure_checkpoint_dir
 
 
-def approx_distinct_bidders(bid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return bid.groupBy("item_id").agg(
-        F.approx_count_distinct("bidder_id", rsd).cast("double").alias("bidders_est")
+def distinct_per_group(df: DataFrame, group, value: str, rsd: float, exact_below: int = 1_000) -> DataFrame:
+    """Distinct values per group: a HyperLogLog++ estimate, replaced by the exact count for
+    groups whose estimate is under exact_below.
+
+    Spark's HLL++ has no sparse mode, so at small counts two values can share a register and the
+    estimate is off by one, which is a large relative error. Small groups are therefore counted
+    exactly, by (group, value) and then by group; large, hot groups never enter that path, so it
+    stays balanced, and their sketches keep relative error near rsd.
+    """
+    keys = [group] if isinstance(group, str) else list(group)
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(*keys)
+    exact = (
+        df.join(small, keys, "left_semi").groupBy(*keys, value).agg(F.lit(1).alias("_one"))
+        .groupBy(*keys).agg(F.count("*").alias("_exact"))
+    )
+    return est.join(exact, keys, "left").select(
+        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("estimate")
     )
 
 
+def approx_distinct_bidders(bid: DataFrame, rsd: float = 0.01) -> DataFrame:
+    return distinct_per_group(bid, "item_id", "bidder_id", rsd).withColumnRenamed("estimate", "bidders_est")
+
+
 def approx_daily_active_viewers(viewed_items: DataFrame, rsd: float = 0.005) -> DataFrame:
-    return viewed_items.groupBy(utc_date("save_date").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_est")
-    )
+    days = viewed_items.select(utc_date("save_date").alias("day"), "user_id")
+    return distinct_per_group(days, "day", "user_id", rsd).withColumnRenamed("estimate", "viewers_est")
 
 
 def approx_bid_quantiles(bid: DataFrame, item: DataFrame, accuracy: int = 10_000) -> DataFrame:

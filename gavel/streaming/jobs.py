@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gavel.functions.columns import format_period, money, utc_date
 from gavel.operators import coupons
 from gavel.operators.auctions import initialize_prices
+from gavel.operators.carts import cart_values
 from gavel.operators.sessions import sessionize
 from gavel.schema import TABLES
 from gavel.streaming.epochs import latest, latest_group, read_epochs, write_epoch
@@ -289,14 +290,8 @@ def start_coupon_redemptions(orders: DataFrame, cart_item: DataFrame, discount_c
     replayed batch reproduces its own output. Within a batch, attempts are ordered by
     (order_date, order_id), as in the batch rule."""
     spark = orders.sparkSession
-    goods = None
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        nonlocal goods
-        if goods is None:
-            from gavel.operators.carts import cart_values
-
-            goods = cart_values(cart_item).select("cart_id", F.col("value").alias("goods"))
         judged = read_epochs(spark, f"{out}/verdicts", VERDICT_SCHEMA, before=epoch_id).select("order_id")
         fresh = (
             batch.select("order_id", "cart_id", "order_date", "coupon_id").dropDuplicates(["order_id"])
@@ -306,6 +301,9 @@ def start_coupon_redemptions(orders: DataFrame, cart_item: DataFrame, discount_c
         codes = discount_code.join(uses.withColumnRenamed("usage_count", "_used"), "coupon_id", "left").withColumn(
             "usage_count", F.coalesce("_used", F.col("usage_count"))
         ).drop("_used")
+        # Only the carts of this batch's orders are valued.
+        lines = cart_item.join(fresh.select("cart_id").distinct(), "cart_id", "left_semi")
+        goods = cart_values(lines).select("cart_id", F.col("value").alias("goods"))
         attempts = fresh.join(goods, "cart_id", "left").select(
             F.col("order_id").alias("attempt_id"), "order_id", "coupon_id",
             F.col("order_date").alias("attempt_time"), money("goods").alias("order_total"),
