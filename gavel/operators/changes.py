@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.schema import TABLES, Snapshot, carried_references
+from gavel.sources.tables import ensure_checkpoint_dir
 
 
 def _references(db: Snapshot):
@@ -101,6 +102,7 @@ def apply_deletions(db: Snapshot, keys: DataFrame) -> tuple[Snapshot, DataFrame]
     rows_deleted and rows_nulled (column_name is NULL on the table's own row).
     """
     refs = _references(db)
+    ensure_checkpoint_dir(keys.sparkSession)
     dead: dict[str, DataFrame] = {}
     new_frames, stats = {}, []
     for table in _parent_first(list(db.frames), refs):
@@ -117,7 +119,9 @@ def apply_deletions(db: Snapshot, keys: DataFrame) -> tuple[Snapshot, DataFrame]
             conds.append(F.coalesce(name, F.lit(False)))
             tmp_cols.append(name)
         deleted = reduce(lambda a, b: a | b, conds)
-        flagged = flagged.withColumn("_deleted", deleted).drop(*tmp_cols)
+        # Materialized once: children read this table's deleted keys, and the counts and the
+        # kept rows read its flags, without recomputing the joins that produced them.
+        flagged = flagged.withColumn("_deleted", deleted).drop(*tmp_cols).checkpoint()
         dead[table] = flagged.where("_deleted").drop("_deleted")
         nulls = []
         for i, ref in enumerate(r for r in refs if r.child == table and r.on_delete == "set_null" and r.parent in dead):
@@ -126,6 +130,8 @@ def apply_deletions(db: Snapshot, keys: DataFrame) -> tuple[Snapshot, DataFrame]
             flagged = flagged.join(vals, flagged[ref.column] == vals[f"{name}_v"], "left").drop(f"{name}_v")
             flagged = flagged.withColumn(name, F.coalesce(name, F.lit(False)) & ~F.col("_deleted"))
             nulls.append((ref.column, name))
+        if nulls:
+            flagged = flagged.checkpoint()
         kept = flagged.where(~F.col("_deleted"))
         for column, name in nulls:
             kept = kept.withColumn(column, F.when(F.col(name), F.lit(None)).otherwise(F.col(column)))
@@ -149,7 +155,9 @@ def delete_cascade(db: Snapshot, requests: DataFrame) -> tuple[Snapshot, DataFra
 
     Returns the new snapshot, per-table counts and the restriction verdicts of every request.
     """
-    verdicts = delete_restrict(db, requests)
+    ensure_checkpoint_dir(requests.sparkSession)
+    # Judged once; every table's pass reads the stored verdicts.
+    verdicts = delete_restrict(db, requests).checkpoint()
     go = verdicts.where(~F.col("blocked")).select("table_name", F.col("requested_key").alias("key"))
     new_db, stats = apply_deletions(db, go)
     counts = stats.where(F.col("column_name").isNull()).select(
@@ -191,7 +199,8 @@ def rekey_cascade(db: Snapshot, mapping: DataFrame) -> tuple[Snapshot, DataFrame
                 F.when(F.col("_blocked"), F.lit("blocked")).otherwise(F.lit("applied")).alias("status"),
             )
         )
-    verdicts = reduce(DataFrame.unionByName, checks)
+    ensure_checkpoint_dir(mapping.sparkSession)
+    verdicts = reduce(DataFrame.unionByName, checks).checkpoint()
     applied = verdicts.where(F.col("status") == "applied")
     new_frames = {}
     for table in db.frames:
