@@ -20,8 +20,6 @@ SELECT 'item' AS table_name, 'not_null:item_id' AS rule, coalesce(item_id::VARCH
 UNION
 SELECT 'item' AS table_name, 'not_null:seller_id' AS rule, coalesce(item_id::VARCHAR, '') AS row_key FROM item WHERE seller_id IS NULL
 UNION
-SELECT 'item' AS table_name, 'not_null:title' AS rule, coalesce(item_id::VARCHAR, '') AS row_key FROM item WHERE title IS NULL
-UNION
 SELECT 'item' AS table_name, 'not_null:condition' AS rule, coalesce(item_id::VARCHAR, '') AS row_key FROM item WHERE condition IS NULL
 UNION
 SELECT 'item' AS table_name, 'not_null:start_price' AS rule, coalesce(item_id::VARCHAR, '') AS row_key FROM item WHERE start_price IS NULL

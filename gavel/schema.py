@@ -87,7 +87,7 @@ TABLES: dict[str, Table] = {
         ), ("category_id",), (("category_name",),), True),
         Table("item", (
             _c("item_id", LONG), _c("seller_id", LONG), _c("category_id", LONG, False),
-            _c("title", STR, bound=200), _c("description", STR, False), _c("condition", STR),
+            _c("title", STR, False, 200), _c("description", STR, False), _c("condition", STR),
             _c("start_price", MONEY), _c("reserve_price", MONEY, False),
             _c("current_price", MONEY, default=0), _c("start_time", TS, default=NOW),
             _c("end_time", TS), _c("status", STR, default="draft"),
