@@ -7,8 +7,7 @@ twice. The current table is, per key, the row from the latest epoch that holds t
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,22 +20,15 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int, partition_by=None) -> N
     writer.parquet(f"{root}/epoch={epoch_id}")
 
 
-def _exists(spark: SparkSession, root: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    if jvm is None:
-        return os.path.exists(root)
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
-
-
 def read_epochs(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None,
                 through: int | None = None) -> DataFrame:
     """All epoch rows (with an `epoch` column), optionally only epochs < before or <= through."""
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-    if not _exists(spark, root):
+    try:
+        df = spark.read.schema(full).parquet(root)
+    except AnalysisException:
+        # No micro-batch has written this table yet.
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(root)
     if before is not None:
         df = df.where(F.col("epoch") < before)
     if through is not None:
