@@ -129,3 +129,23 @@ def test_cart_upserts_ignore_order_splits_and_replays(spark):
     for part in (rows[:20], rows[20:], rows[:10]):
         state = carts.merge_cart_changes(state, frame(spark, "cart", part))
     assert sorted(map(tuple, state.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_duplicate_accounts_equal_brute_force_on_the_tables(spark, data_dir):
+    import unicodedata
+    from collections import defaultdict
+
+    from gavel.sources.tables import scan_table
+
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_dir, folder)
+        if not os.path.isdir(path):
+            continue
+        users = scan_table(spark, path, "user_account")
+        groups = defaultdict(set)
+        for r in users.select("user_id", "email").collect():
+            if r.email is not None:
+                groups[unicodedata.normalize("NFKC", r.email.strip()).lower()].add(r.user_id)
+        want = {k: (sorted(v), len(v)) for k, v in groups.items() if len(v) >= 2}
+        got = {r.email_key: (list(r.user_ids), r.accounts) for r in quality.duplicate_accounts(users).collect()}
+        assert got == want and got
