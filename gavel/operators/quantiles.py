@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavel.sources.tables import ensure_checkpoint_dir
+
 BUCKETS = 1024
 
 
@@ -20,9 +22,11 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, quantiles: dict
                     buckets: int = BUCKETS) -> DataFrame:
     """One row per group: the group columns, n (count of non-NULL values) and one column per
     entry of `quantiles` (name -> q) holding the value at position ceil(q * n)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    # Read by three passes below; materialized once so the input's own plan runs once.
     v = df.where(F.col(value).isNotNull()).select(
         F.to_json(F.struct(*group)).alias("_g"), *group, F.col(value).alias("_v")
-    )
+    ).checkpoint()
     stats = v.groupBy("_g", *group).agg(
         F.count("*").alias("n"), F.min(F.col("_v").cast("double")).alias("_lo"),
         F.max(F.col("_v").cast("double")).alias("_hi"),

@@ -13,6 +13,7 @@ from gavel.operators.hierarchy import with_root_category
 from gavel.operators.quantiles import exact_quantiles
 from gavel.operators.sequences import previous_in_order
 from gavel.plans.reports import distinct_orders, distinct_views
+from gavel.sources.tables import ensure_checkpoint_dir
 
 
 def user_last_activity(user_account: DataFrame, viewed_items: DataFrame, bid: DataFrame, message: DataFrame,
@@ -143,12 +144,13 @@ def top_bidders_per_category(bid: DataFrame, item: DataFrame, category: DataFram
 
 
 def message_threads(message: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(message.sparkSession)
     m = message.select("message_id", "sender_id", "receiver_id", "sent_time").dropDuplicates(["message_id"]).where(
         F.col("sender_id") != F.col("receiver_id")
     ).withColumns({
         "user_a": F.least("sender_id", "receiver_id"), "user_b": F.greatest("sender_id", "receiver_id"),
     }).withColumn("thread", F.struct("user_a", "user_b"))
-    m = m.withColumn("_me", F.struct("sent_time", "sender_id"))
+    m = m.withColumn("_me", F.struct("sent_time", "sender_id")).checkpoint()
     with_prev = previous_in_order(m, "thread", ["sent_time", "message_id"], "_me", "sent_time", out="_prev")
     replies = with_prev.where(F.col("_prev").isNotNull() & (F.col("_prev.sender_id") != F.col("sender_id"))).select(
         "user_a", "user_b", seconds_between(F.col("sent_time"), F.col("_prev.sent_time")).alias("delay")
