@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions.columns import MICROS_PER_DAY, clock, money
 from gavel.operators.auctions import latest_per_key
+from gavel.operators.ingest import update_where
 
 CART_COLUMNS = ["cart_id", "user_id", "status", "created_at", "updated_at"]
 
@@ -75,13 +76,9 @@ def close_ordered_carts(cart: DataFrame, customer_order: DataFrame) -> DataFrame
     latest_order = customer_order.groupBy("cart_id").agg(F.max("order_date").alias("_last_order"))
     cur = current_carts(cart).join(latest_order, "cart_id", "left")
     matches = F.col("_last_order").isNotNull() & (F.col("status") != "ordered")
-    return cur.select(
-        "cart_id", "user_id",
-        F.when(matches, F.lit("ordered")).otherwise(F.col("status")).alias("status"),
-        "created_at",
-        F.when(matches, F.col("_last_order")).otherwise(F.col("updated_at")).alias("updated_at"),
-        F.coalesce(matches, F.lit(False)).alias("changed"),
-    )
+    cur = cur.withColumn("changed", F.coalesce(matches, F.lit(False)))
+    updated = update_where(cur, F.col("changed"), {"status": F.lit("ordered"), "updated_at": F.col("_last_order")})
+    return updated.select(*CART_COLUMNS, "changed")
 
 
 def cart_abandonment(cart: DataFrame, cart_item: DataFrame, customer_order: DataFrame,

@@ -18,17 +18,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.functions.columns import format_reason, money
+from gavel.functions.columns import format_reason, money, round_half_up
 from gavel.operators.carts import cart_lines, cart_values
 from gavel.operators.sequences import rank_within_limit
 
 # Largest value of the money type NUMERIC(12,2).
 MONEY_MAX = Decimal("9999999999.99")
 
-VERDICTS = (
-    "no_coupon", "ambiguous_shipping", "total_overflow", "unknown_coupon", "expired",
-    "below_minimum", "limit_reached", "accepted",
-)
 
 
 def distinct_orders(customer_order: DataFrame) -> DataFrame:
@@ -190,7 +186,7 @@ def order_payable(customer_order: DataFrame, cart_item: DataFrame, discount_code
     base = F.when(F.col("coupon_item").isNull(), F.col("subtotal")).otherwise(F.col("item_base"))
     raw = (
         F.when(F.col("discount_type") == "percentage",
-               F.round(base.cast("decimal(24,2)") * F.col("discount_value") * F.lit(Decimal("0.01")), 2))
+               round_half_up(base.cast("decimal(24,2)") * F.col("discount_value") * F.lit(Decimal("0.01")), 2))
         .when(F.col("discount_type") == "fixed", F.col("discount_value"))
         .otherwise(F.lit(0))
     )

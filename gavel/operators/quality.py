@@ -19,9 +19,6 @@ from pyspark.sql.functions import pandas_udf
 from gavel.functions.columns import row_key
 from gavel.schema import ENUMS, ROW_RULES, TABLES, carried_references
 
-VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
-
-
 def _failures(name: str, df: DataFrame, flagged: list[tuple[str, object]]) -> DataFrame | None:
     """One scan of df: rule names whose condition holds, exploded, distinct."""
     if not flagged:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.functions.columns import days_before, format_period, micros_between, money
+from gavel.functions.columns import days_before, format_period, micros_between, money, round_half_up
 from gavel.operators.auctions import apply_bids, bid_stats, latest_per_key
 from gavel.operators.carts import cart_lines
 from gavel.operators.sequences import previous_in_order
@@ -235,7 +235,7 @@ def buyer_loyalty(customer_order: DataFrame, cart_item: DataFrame) -> DataFrame:
     )
     return per_buyer.select(
         "buyer_id", "unique_items", "total_units",
-        (F.round(F.col("_spend"), -5) / F.lit(1_000_000)).cast("decimal(38,1)").alias("total_rials_mn"),
+        (round_half_up(F.col("_spend"), -5) / F.lit(1_000_000)).cast("decimal(38,1)").alias("total_rials_mn"),
     ).orderBy(F.desc("total_units"), F.asc("buyer_id"))
 
 

@@ -149,3 +149,9 @@ def test_duplicate_accounts_equal_brute_force_on_the_tables(spark, data_dir):
         want = {k: (sorted(v), len(v)) for k, v in groups.items() if len(v) >= 2}
         got = {r.email_key: (list(r.user_ids), r.accounts) for r in quality.duplicate_accounts(users).collect()}
         assert got == want and got
+
+
+def test_update_sees_the_old_row(spark):
+    df = spark.createDataFrame([(1, 10, 20), (2, 30, 40)], "k long, a long, b long")
+    out = ingest.update_where(df, F.col("k") == 1, {"a": F.col("b"), "b": F.col("a")})
+    assert sorted(map(tuple, out.collect())) == [(1, 20, 10), (2, 30, 40)]
