@@ -82,15 +82,25 @@ def check_row_rules(db) -> DataFrame:
 
 
 def check_primary_keys(db) -> DataFrame:
-    """Keys held by more than one stored row: how many rows, and how many distinct rows."""
+    """Keys held by more than one stored row: how many rows, and how many distinct rows.
+
+    Keys are counted first from the key columns alone; only rows of keys held more than once are
+    then compared in full, so the full-row shuffle covers the repeats, not the table. Keys with
+    NULL parts are matched NULL-safely, as values.
+    """
     out = []
     for name in db.frames:
         t = TABLES[name]
         df = db[name]
-        per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-        per_key = per_row.groupBy(*t.key).agg(
-            F.sum("_copies").cast("bigint").alias("rows"), F.count("*").alias("distinct_rows")
-        ).where(F.col("rows") > 1)
+        repeated = df.groupBy(*t.key).agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+        keys = repeated.select(*[F.col(k).alias(f"_k_{k}") for k in t.key])
+        same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(keys[f"_k_{k}"]) for k in t.key])
+        rows = df.join(keys, same, "left_semi")
+        distinct_rows = rows.distinct().groupBy(*t.key).agg(F.count("*").alias("distinct_rows"))
+        pair = reduce(lambda a, b: a & b, [repeated[k].eqNullSafe(distinct_rows[k]) for k in t.key])
+        per_key = repeated.join(distinct_rows, pair).select(
+            *[repeated[k] for k in t.key], repeated["rows"].cast("bigint").alias("rows"), "distinct_rows"
+        )
         out.append(per_key.select(
             F.lit(name).alias("table_name"), row_key(df.schema, t.key).alias("row_key"), "rows", "distinct_rows"
         ))
