@@ -23,8 +23,9 @@ from gavel.functions.columns import format_period, money, utc_date
 from gavel.operators import coupons
 from gavel.operators.auctions import initialize_prices
 from gavel.operators.carts import cart_values
-from gavel.operators.sessions import sessionize
+from gavel.operators.sessions import SESSION_GAP_SECONDS, sessionize
 from gavel.schema import TABLES
+from gavel.sources.tables import ensure_checkpoint_dir
 from gavel.streaming.epochs import latest, latest_group, read_epochs, write_epoch
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -248,24 +249,50 @@ SESSION_SCHEMA = T.StructType([
 ])
 
 
-def start_view_sessions(views: DataFrame, out: str, checkpoint: str, trigger=None) -> list[StreamingQuery]:
-    """Sessions that late views can merge. Each micro-batch keeps its new distinct views in a
-    store partitioned by day (a repeat shares its original's day, so only the touched days are
-    compared), then recomputes all sessions of the users it touched and writes them whole."""
+def start_view_sessions(views: DataFrame, out: str, checkpoint: str, trigger=None,
+                        gap_seconds: int = SESSION_GAP_SECONDS) -> list[StreamingQuery]:
+    """Sessions that late views can merge.
+
+    Each micro-batch keeps its new distinct views in a store partitioned by day (a repeat shares
+    its original's day, so only the touched days are compared). For every user it touched, the
+    stored sessions ending or starting within the gap of the batch's new views are the only ones
+    that can change: their span together with the new views is re-sessionized from the store
+    (read only for those days), the user's other sessions are carried over, and the user's
+    sessions are written whole to the epoch. Work per batch follows the affected sessions, not
+    the users' histories.
+    """
     spark = views.sparkSession
     store = f"{out}/views"
+    sessions = f"{out}/sessions"
+    gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        ensure_checkpoint_dir(spark)
         fresh = batch.select("viewed_item_id", "user_id", "item_id", "save_date").dropDuplicates(["viewed_item_id"])
         fresh = fresh.withColumn("day", utc_date("save_date"))
         earlier = read_epochs(spark, store, VIEW_SCHEMA, before=epoch_id)
         earlier = earlier.join(fresh.select("day").distinct(), "day", "left_semi")
-        new = fresh.join(earlier.select("viewed_item_id"), "viewed_item_id", "left_anti")
-        write_epoch(new, store, epoch_id, partition_by=["day"])
-        history = read_epochs(spark, store, VIEW_SCHEMA, through=epoch_id).join(
-            new.select("user_id").distinct(), "user_id", "left_semi"
-        )
-        write_epoch(sessionize(history.drop("day", "epoch")), f"{out}/sessions", epoch_id)
+        write_epoch(fresh.join(earlier.select("viewed_item_id"), "viewed_item_id", "left_anti"), store, epoch_id,
+                    partition_by=["day"])
+        new = read_epochs(spark, store, VIEW_SCHEMA, through=epoch_id).where(F.col("epoch") == epoch_id)
+        spans = new.groupBy("user_id").agg(F.min("save_date").alias("_t0"), F.max("save_date").alias("_t1"))
+        old = latest_group(read_epochs(spark, sessions, SESSION_SCHEMA, before=epoch_id), ["user_id"]).join(
+            spans, "user_id")
+        near = (F.col("session_end") >= F.col("_t0") - gap) & (F.col("session_start") <= F.col("_t1") + gap)
+        touched = old.where(near).groupBy("user_id").agg(
+            F.min("session_start").alias("_s"), F.max("session_end").alias("_e"))
+        bounds = spans.join(touched, "user_id", "left").select(
+            "user_id", F.least("_t0", F.coalesce("_s", "_t0")).alias("_lo"),
+            F.greatest("_t1", F.coalesce("_e", "_t1")).alias("_hi"),
+        ).checkpoint()
+        first_day, last_day = bounds.agg(F.min(utc_date("_lo")), F.max(utc_date("_hi"))).first()
+        stored = read_epochs(spark, store, VIEW_SCHEMA, through=epoch_id)
+        if first_day is not None:
+            stored = stored.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+        span_views = stored.join(bounds, "user_id").where(F.col("save_date").between(F.col("_lo"), F.col("_hi")))
+        redone = sessionize(span_views.select("viewed_item_id", "user_id", "item_id", "save_date"), gap_seconds)
+        kept = old.where(~near).select(*SESSION_SCHEMA.names)
+        write_epoch(kept.unionByName(redone.select(*SESSION_SCHEMA.names)), sessions, epoch_id)
 
     return [_start(views, "append", handle, f"{checkpoint}/sessions", trigger)]
 

@@ -74,3 +74,29 @@ def test_coupon_limit_holds_across_micro_batches_and_restarts(spark):
     all_orders = frame(spark, "customer_order", [r for b in batches for r in b])
     batch = {r.order_id: r.verdict for r in coupons.validate_coupons(all_orders, lines, codes).collect()}
     assert got == batch
+
+
+def test_late_view_merges_sessions_and_others_stay(spark):
+    from gavel.operators.sessions import sessionize
+
+    m = dt.timedelta(minutes=1)
+    base = t(3, 8)
+    batches = [
+        [(1, 7, 1, base), (2, 7, 2, base + 20 * m), (3, 7, 1, base + 70 * m), (4, 8, 3, base)],
+        [(5, 8, 3, base + 200 * m), (2, 7, 2, base + 20 * m)],          # another user; a repeat
+        [(6, 7, None, base + 45 * m)],                                  # late: bridges 20 min and 70 min
+        [(7, 7, 4, base + 3 * 24 * 60 * m)],                            # a session days later
+    ]
+    runs = feed(spark, "viewed_items", batches)
+    source, root = next(runs)
+    out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    S.run_to_end(S.start_view_sessions(S.table_stream(spark, source, "viewed_items"), out, checkpoint))
+    for source, _ in runs:
+        pass
+    S.run_to_end(S.start_view_sessions(S.table_stream(spark, source, "viewed_items"), out, checkpoint))
+    got = sorted(map(tuple, S.view_sessions_result(spark, out).collect()))
+    rows = {r[0]: r for b in batches for r in b}.values()
+    want = sorted(map(tuple, sessionize(frame(spark, "viewed_items", list(rows))).select(
+        "user_id", "session_start", "session_end", "views", "items").collect()))
+    assert got == want
+    assert [(r[0], r[3]) for r in got] == [(7, 4), (7, 1), (8, 1), (8, 1)]
