@@ -270,8 +270,8 @@ def start_view_sessions(views: DataFrame, out: str, checkpoint: str, trigger=Non
         ensure_checkpoint_dir(spark)
         fresh = batch.select("viewed_item_id", "user_id", "item_id", "save_date").dropDuplicates(["viewed_item_id"])
         fresh = fresh.withColumn("day", utc_date("save_date"))
-        earlier = read_epochs(spark, store, VIEW_SCHEMA, before=epoch_id)
-        earlier = earlier.join(fresh.select("day").distinct(), "day", "left_semi")
+        days = [r.day for r in fresh.select("day").distinct().collect()]
+        earlier = read_epochs(spark, store, VIEW_SCHEMA, before=epoch_id).where(F.col("day").isin(days))
         write_epoch(fresh.join(earlier.select("viewed_item_id"), "viewed_item_id", "left_anti"), store, epoch_id,
                     partition_by=["day"])
         new = read_epochs(spark, store, VIEW_SCHEMA, through=epoch_id).where(F.col("epoch") == epoch_id)
@@ -306,6 +306,7 @@ def view_sessions_result(spark: SparkSession, out: str) -> DataFrame:
 VERDICT_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()), T.StructField("coupon_id", T.LongType()),
     T.StructField("verdict", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("day", T.DateType()),
 ])
 USES_SCHEMA = T.StructType([T.StructField("coupon_id", T.LongType()), T.StructField("usage_count", T.IntegerType())])
 
@@ -314,16 +315,21 @@ def start_coupon_redemptions(orders: DataFrame, cart_item: DataFrame, discount_c
                              checkpoint: str, trigger=None) -> list[StreamingQuery]:
     """Verdicts for orders as they arrive. The uses per coupon are a table written every
     micro-batch; a batch reads the uses and the judged order ids of earlier batches only, so a
-    replayed batch reproduces its own output. Within a batch, attempts are ordered by
-    (order_date, order_id), as in the batch rule."""
+    replayed batch reproduces its own output. Verdicts are stored by UTC day of order_date: a
+    repeated order has its original's day, so a batch compares its orders only with the verdicts
+    of the days it holds. Within a batch, attempts are ordered by (order_date, order_id), as in
+    the batch rule."""
     spark = orders.sparkSession
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        judged = read_epochs(spark, f"{out}/verdicts", VERDICT_SCHEMA, before=epoch_id).select("order_id")
-        fresh = (
+        incoming = (
             batch.select("order_id", "cart_id", "order_date", "coupon_id").dropDuplicates(["order_id"])
-            .join(judged, "order_id", "left_anti")
+            .withColumn("day", utc_date("order_date"))
         )
+        days = [r.day for r in incoming.select("day").distinct().collect()]
+        judged = read_epochs(spark, f"{out}/verdicts", VERDICT_SCHEMA, before=epoch_id).where(
+            F.col("day").isin(days)).select("order_id")
+        fresh = incoming.join(judged, "order_id", "left_anti")
         uses = latest(read_epochs(spark, f"{out}/uses", USES_SCHEMA, before=epoch_id), ["coupon_id"])
         codes = discount_code.join(uses.withColumnRenamed("usage_count", "_used"), "coupon_id", "left").withColumn(
             "usage_count", F.coalesce("_used", F.col("usage_count"))
@@ -336,8 +342,9 @@ def start_coupon_redemptions(orders: DataFrame, cart_item: DataFrame, discount_c
             F.col("order_date").alias("attempt_time"), money("goods").alias("order_total"),
             F.lit(False).alias("ambiguous"),
         )
-        verdicts = coupons.judge_attempts(attempts, codes).select("order_id", "coupon_id", "verdict", "reason")
-        write_epoch(verdicts, f"{out}/verdicts", epoch_id)
+        verdicts = coupons.judge_attempts(attempts, codes).join(fresh.select("order_id", "day"), "order_id").select(
+            "order_id", "coupon_id", "verdict", "reason", "day")
+        write_epoch(verdicts, f"{out}/verdicts", epoch_id, partition_by=["day"])
         stored = read_epochs(spark, f"{out}/verdicts", VERDICT_SCHEMA, through=epoch_id).where(F.col("epoch") == epoch_id)
         accepted = stored.where(F.col("verdict") == "accepted").groupBy("coupon_id").agg(F.count("*").alias("_n"))
         new_uses = codes.join(accepted, "coupon_id").select(
@@ -349,4 +356,4 @@ def start_coupon_redemptions(orders: DataFrame, cart_item: DataFrame, discount_c
 
 
 def coupon_redemptions_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_epochs(spark, f"{out}/verdicts", VERDICT_SCHEMA).drop("epoch")
+    return read_epochs(spark, f"{out}/verdicts", VERDICT_SCHEMA).drop("epoch", "day")
