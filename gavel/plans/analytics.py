@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.functions.columns import clock, format_period, money, seconds_between
-from gavel.operators.auctions import apply_bids, distinct_bids
+from gavel.functions.columns import clock, format_period, instant, money, seconds_between
+from gavel.operators.auctions import apply_bids, auction_outcomes, distinct_bids
 from gavel.operators.carts import cart_lines
 from gavel.operators.hierarchy import with_root_category
 from gavel.operators.quantiles import exact_quantiles
@@ -196,3 +196,45 @@ def co_viewed_items(viewed_items: DataFrame, min_users: int = 3, blocks: int = 1
     pairs = light_pairs.unionByName(heavy_pairs)
     return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("users")).where(F.col("users") >= min_users)
 
+
+
+def bidder_win_rates(item: DataFrame, bid: DataFrame, as_of="2026-01-01T00:00:00+00:00") -> DataFrame:
+    """Per bidder with a valid bid on an auction closed by as_of: auctions entered, auctions won
+    (the winner as auction_outcomes decides it), the win rate and the total of winning amounts."""
+    outcomes = auction_outcomes(item, bid, as_of).select("item_id", "winner_id", "winning_amount")
+    cutoff = instant(as_of)
+    closed = item.where(F.col("end_time") <= F.lit(cutoff)).select("item_id", "start_time", "end_time")
+    entered = (
+        distinct_bids(bid, "item_id", "bidder_id", "bid_amount", "bid_time").where(F.col("bid_amount") > 0)
+        .join(closed, "item_id")
+        .where((F.col("bid_time") >= F.col("start_time")) & (F.col("bid_time") <= F.col("end_time")))
+        .select("bidder_id", "item_id").distinct()
+        .groupBy("bidder_id").agg(F.count("*").alias("auctions"))
+    )
+    won = outcomes.where(F.col("winner_id").isNotNull()).groupBy(F.col("winner_id").alias("bidder_id")).agg(
+        F.count("*").alias("won"), money(F.sum("winning_amount")).alias("won_amount"))
+    out = entered.join(won, "bidder_id", "left")
+    return out.select(
+        "bidder_id", "auctions", F.coalesce("won", F.lit(0)).cast("bigint").alias("won"),
+        (F.coalesce("won", F.lit(0)).cast("double") / F.col("auctions")).alias("win_rate"),
+        money(F.coalesce("won_amount", F.lit(0))).alias("won_amount"),
+    )
+
+
+def category_sell_through(item: DataFrame, bid: DataFrame, category: DataFrame) -> DataFrame:
+    """Per top-level category (NULL for uncategorised, unknown or cyclic): closed listings
+    (status 'sold' or 'ended' after bids), how many sold, the sold share, and the lower median of
+    final price over start price among sold listings with a positive start price."""
+    closed = apply_bids(item, bid).where(F.col("status").isin("sold", "ended")).select(
+        "item_id", "category_id", "status", "start_price", "current_price")
+    rooted = with_root_category(closed, category)
+    counts = rooted.groupBy("root_category_id").agg(
+        F.count("*").alias("closed"), F.count_if(F.col("status") == "sold").alias("sold"))
+    ratios = rooted.where((F.col("status") == "sold") & (F.col("start_price") > 0)).select(
+        "root_category_id", (F.col("current_price").cast("double") / F.col("start_price").cast("double")).alias("ratio"))
+    med = exact_quantiles(ratios, ["root_category_id"], "ratio", {"median_price_ratio": 0.5}).drop("n")
+    med = med.withColumnRenamed("root_category_id", "_r")
+    return counts.join(med, counts.root_category_id.eqNullSafe(med._r), "left").select(
+        "root_category_id", "closed", "sold", (F.col("sold").cast("double") / F.col("closed")).alias("sell_through"),
+        F.col("median_price_ratio").cast("double").alias("median_price_ratio"),
+    )

@@ -395,3 +395,11 @@ def view_sessions_batch(spark, root):
 def nightly_refresh(spark, root):
     """Ingest, prices, coupons, audits and reports for the clock date 2025-12-31."""
     return _nightly_refresh(spark, root, as_of="2025-12-31")
+
+
+def bidder_win_rates(spark, root):
+    return A.bidder_win_rates(*_t(spark, root, "item", "bid"))
+
+
+def category_sell_through(spark, root):
+    return A.category_sell_through(*_t(spark, root, "item", "bid", "category"))
