@@ -155,3 +155,25 @@ def test_update_sees_the_old_row(spark):
     df = spark.createDataFrame([(1, 10, 20), (2, 30, 40)], "k long, a long, b long")
     out = ingest.update_where(df, F.col("k") == 1, {"a": F.col("b"), "b": F.col("a")})
     assert sorted(map(tuple, out.collect())) == [(1, 20, 10), (2, 30, 40)]
+
+
+def test_snapshot_bids_are_clustered_by_item_then_time(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from gavel.sources.tables import load_snapshot
+
+    root = tempfile.mkdtemp(prefix="snapshot-")
+    ingest.write_snapshot(load_snapshot(spark, sf001, ["bid"]), os.path.join(root, "out"))
+    files = sorted(glob.glob(os.path.join(root, "out", "bid.parquet", "*.parquet")))
+    assert files
+    ranges = []
+    for f in files:
+        t = pq.read_table(f, columns=["item_id", "bid_time"]).to_pydict()
+        keys = list(zip(t["item_id"], [-x.timestamp() for x in t["bid_time"]]))
+        assert keys == sorted(keys)
+        ranges.append((keys[0], keys[-1]))
+    # Files cover consecutive, non-overlapping key ranges, so row-group statistics can skip them.
+    ordered = sorted(ranges)
+    assert all(a[1] <= b[0] for a, b in zip(ordered, ordered[1:]))
