@@ -1,6 +1,9 @@
 """Physical plans of the batch jobs: no cartesian products or nested-loop joins, no Python UDFs
 in the reports, and filters and column pruning reaching the Parquet scans."""
 
+import contextlib
+import io
+
 import pytest
 
 from gavel.plans import jobs
@@ -20,7 +23,10 @@ BATCH_REPORTS = [
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", BATCH_REPORTS)

@@ -1,7 +1,9 @@
 """Audits find every injected fault; ingest, key assignment, snapshots and cart upserts keep their
 laws. The rows are made up for the tests."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 import random
 import tempfile
@@ -115,7 +117,10 @@ def test_snapshot_round_trip_and_layout(spark):
     stored = ingest.write_snapshot(Snapshot({"item": item.unionByName(item)}), os.path.join(root, "out"))["item"]
     assert sorted(map(tuple, stored.collect()), key=lambda r: r[0]) == sorted(map(tuple, item.collect()), key=lambda r: r[0])
     assert stored.schema == item.schema
-    plan = stored.where(F.col("status") == "active")._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        stored.where(F.col("status") == "active").explain()
+    plan = out.getvalue()
     assert "PartitionFilters" in plan and "status" in plan
 
 
