@@ -110,3 +110,22 @@ def test_co_views_same_for_light_and_blocked_users(spark, sf001):
     plain = sorted(map(tuple, co_viewed_items(views, heavy_items=10 ** 9).collect()))
     blocked = sorted(map(tuple, co_viewed_items(views, heavy_items=3).collect()))
     assert plain == blocked and plain
+
+
+def test_distinct_estimates_on_the_odd_tables(spark, data_dir):
+    import os
+
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    got = {r.item_id: r.bidders_est for r in jobs.approx_distinct_bidders(spark, path).collect()}
+    exact = {r.item_id: r.n for r in scan_table(spark, path, "bid").groupBy("item_id").agg(
+        F.count_distinct("bidder_id").alias("n")).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[i] - exact[i]) <= 0.05 * exact[i] and got[i] >= 1 for i in exact)
+    days = {r.day: r.viewers_est for r in jobs.approx_daily_active_viewers(spark, path).collect()}
+    views = scan_table(spark, path, "viewed_items")
+    want = {r.day: r.n for r in views.groupBy(F.to_date("save_date").alias("day")).agg(
+        F.count_distinct("user_id").alias("n")).collect()}
+    assert set(days) == set(want)
+    assert all(abs(days[d] - want[d]) <= 0.02 * want[d] for d in want)
