@@ -36,17 +36,25 @@ def _small_star(e: DataFrame) -> DataFrame:
     return others.unionByName(m.select("src", F.col("m").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """nodes (node), edges (src, dst) -> (node, component_id = smallest node id of its component)."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+def _unfinished(e: DataFrame) -> bool:
+    """Whether some node still has several edges, or points at a node that itself points further."""
+    ends = e.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        e.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    marks = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return not marks.where("out > 1 or out = 1 and into = 1").isEmpty()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """nodes (node), edges (src, dst) -> (node, component_id = smallest node id of its component).
+
+    Rounds go on until every node has one edge, to the root of its star.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = edges.where(F.col("src") != F.col("dst"))
     e = e.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while _unfinished(e):
         e = _small_star(_large_star(e)).checkpoint()
-        # Converged when every edge points at a root (a node with no smaller neighbour).
-        if e.join(e.select(F.col("dst").alias("src")).distinct(), "src", "left_semi").limit(1).count() == 0:
-            break
     parent = e.select(F.col("src").alias("node"), F.col("dst").alias("component_id"))
     return nodes.select("node").distinct().join(parent, "node", "left").select(
         "node", F.coalesce("component_id", "node").alias("component_id")
