@@ -6,7 +6,9 @@ that share a pair of minimum hashes fall into a common bucket (24 pairs: two set
 which settles nearly all groups in linear work. Where a bucket still holds documents that aren't linked, it is
 cut into tiles of bounded size, and a tile compares sets whose sizes allow the similarity: hashed
 bitmaps bound the overlap from above by counting bits, and only pairs that pass are intersected
-exactly. No pair is left out because a bucket is large.
+exactly. At first each group proposes just its closest pair to another group, which joins large groups
+in a few rounds of linear size; once that finds no more links, all pairs that still pass are intersected.
+No pair is left out because a bucket is large.
 """
 
 from __future__ import annotations
@@ -61,7 +63,7 @@ def _signatures(documents: DataFrame, n: int) -> DataFrame:
 
 
 def _whole_sets(documents: DataFrame, n: int) -> DataFrame:
-    """doc_id, shingles (sorted hashes) and their bitmap of two to four times as many bits."""
+    """doc_id, shingles (sorted hashes) and their bitmap of four to eight times as many bits."""
 
     def run(batches):
         for batch in batches:
@@ -70,7 +72,7 @@ def _whole_sets(documents: DataFrame, n: int) -> DataFrame:
                 sets = list(ngram_sets(batch.column(1).slice(i, j - i), n))
                 maps = []
                 for own in sets:
-                    bits = np.zeros(max(64, 1 << (4 * len(own) - 1).bit_length() - 1 if len(own) else 64), bool)
+                    bits = np.zeros(max(64, 1 << (8 * len(own) - 1).bit_length() - 1 if len(own) else 64), bool)
                     bits[own & np.uint64(len(bits) - 1)] = True
                     maps.append(np.packbits(bits).tobytes())
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32), np.concatenate(sets).view(np.int64))
@@ -89,8 +91,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("src", "dst")
 
 
-def close_pairs(sizes: np.ndarray, maps: list[bytes], groups: np.ndarray, sides: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs of rows, of different groups (and sides, if a tile has two), that the bitmaps can't rule out."""
+def close_pairs(sizes: np.ndarray, maps: list[bytes], groups: np.ndarray, sides: np.ndarray, percent: int,
+                closest: bool = False) -> np.ndarray:
+    """Pairs of rows, of different groups (and sides, if a tile has two), that the bitmaps can't rule out.
+    ``closest`` keeps one pair per group, that with the highest bound."""
     order = np.argsort(sizes, kind="stable")
     wide = np.array([len(m) for m in maps])
     by_width = {}
@@ -115,13 +119,27 @@ def close_pairs(sizes: np.ndarray, maps: list[bytes], groups: np.ndarray, sides:
                     sizes[row] - np.bitwise_count(own & ~near).sum(axis=1, dtype=np.int64),
                     sizes[to[first : last[k]]] - np.bitwise_count(near & ~own).sum(axis=1, dtype=np.int64),
                 )
-                found = to[first : last[k]][100 * most >= percent * (sizes[row] + sizes[to[first : last[k]]] - most)]
-                found = found[(groups[found] != groups[row]) & (~two | (sides[found] != sides[row]))]
-                out.append(np.stack([np.full(len(found), row), found]))
-    return np.concatenate(out, axis=1) if out else np.zeros((2, 0), int)
-
-
-def _tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
+                found = to[first : last[k]]
+                union = sizes[row] + sizes[found] - most
+                passed = (100 * most >= percent * union) & (groups[found] != groups[row])
+                if two:
+                    passed &= sides[found] != sides[row]
+                found = found[passed]
+                bound = 1_000_000 * most[passed] // union[passed]
+                if closest:  # the row's best pair per group is all that can matter
+                    order_ = np.lexsort((-bound, groups[found]))
+                    keep = order_[np.unique(groups[found][order_], return_index=True)[1]]
+                    found, bound = found[keep], bound[keep]
+                out.append(np.stack([np.full(len(found), row), found, bound]))
+    pairs = np.concatenate(out, axis=1) if out else np.zeros((3, 0), int)
+    if closest and pairs.size:
+        own = np.concatenate([groups[pairs[0]], groups[pairs[1]]])
+        best = np.lexsort((np.tile(-pairs[2], 2), own))
+        pairs = pairs[:, np.unique(best[np.unique(own[best], return_index=True)[1]] % pairs.shape[1])]
+    return pairs[:2]
+
+
+def _tile_pairs(rows: DataFrame, percent: int, closest: bool) -> DataFrame:
     """rows (key, doc_id, component, n_shingles, bits) -> candidate pairs of different components in a bucket."""
     counts = rows.groupBy("key").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
@@ -130,7 +148,7 @@ def _tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
 
     def compare(tile: pa.Table) -> pa.Table:
         sizes, groups, sides, ids = (tile[c].to_numpy() for c in ("n_shingles", "component", "part", "doc_id"))
-        src, dst = close_pairs(sizes, tile["bits"].to_pylist(), groups, sides, percent)
+        src, dst = close_pairs(sizes, tile["bits"].to_pylist(), groups, sides, percent, closest)
         return pa.table({"src": np.maximum(ids[src], ids[dst]), "dst": np.minimum(ids[src], ids[dst])})
 
     found = tiles.select("key", "low", "high", "part", "doc_id", "component", "n_shingles", "bits").groupBy("key", "low", "high")
@@ -164,13 +182,22 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 75) -> Data
     ).distinct()
     links = stored(_linked(pairs, sets, percent), "links")
     nodes = shared.select(F.col("doc_id").alias("node"))
-    groups = stored(connected_components(nodes, links).withColumnRenamed("node", "doc_id"), "groups")
-    placed = shared.join(groups, "doc_id").select("key", "doc_id", "n_shingles", F.col("component_id").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
-    unsettled = placed.join(open_keys, "key", "left_semi").join(sets.select("doc_id", "bits"), "doc_id")
-    more = stored(_linked(_tile_pairs(unsettled, percent), sets, percent), "links")
+    closest = True
+    while True:
+        groups = stored(connected_components(nodes, links).withColumnRenamed("node", "doc_id"), "groups")
+        placed = shared.join(groups, "doc_id").select("key", "doc_id", "n_shingles", F.col("component_id").alias("component"))
+        # Near copies meet in many buckets; of those with the same members, one is enough.
+        same = [F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.bit_xor(F.xxhash64("doc_id")).alias("c")]
+        ends = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), *same)
+        chosen = ends.where("x != y").groupBy("n", "a", "b", "c").agg(F.min("key").alias("key")).select("key")
+        unsettled = placed.join(chosen, "key", "left_semi").join(sets.select("doc_id", "bits"), "doc_id")
+        more = stored(_linked(_tile_pairs(unsettled, percent, closest), sets, percent), "links")
+        links = links.unionByName(more)
+        if not closest:
+            break
+        closest = not more.isEmpty()
     if not more.isEmpty():
-        groups = connected_components(nodes, links.unionByName(more)).withColumnRenamed("node", "doc_id")
+        groups = connected_components(nodes, links).withColumnRenamed("node", "doc_id")
     found = groups.select(F.col("doc_id").alias("first"), "component_id")
     return members.join(found, "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "first", "doc_id").alias("component_id")
