@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable
 
 _RUN = re.compile(r"\s (?:\s|\Z)")
-LIMIT = 300_000
+LIMIT = 600_000
 
 
 class ChunkCache:

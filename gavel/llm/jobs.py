@@ -29,11 +29,6 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def tokenizer_json(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
-    with open(vocabulary(name, folder), encoding="utf-8") as file:
-        return file.read()
-
-
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents over 24 shards of nearly equal bytes, moved from 16 with the fewest bytes."""
     return reshard(table(spark, folder, "documents")).select(
@@ -80,4 +75,4 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    return pack_documents(table(spark, folder, "documents"), tokenizer_json())
+    return pack_documents(table(spark, folder, "documents"), read_ranks(vocabulary("byte_bpe_50k.tiktoken")))

@@ -10,14 +10,16 @@ then numbered in parallel and take the place that the patterns hold for their ra
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.llm.chunks import ChunkCache
+from gavel.llm.byte_bpe import PATTERN
 from gavel.llm.words import slices
 from gavel.sources.tables import new_output_path, write_table
 
@@ -51,33 +53,22 @@ def pack_histogram(counts: dict[int, int], capacity: int) -> Counter:
     return sum(packs.values(), Counter())
 
 
-def _little_endian(encoder, texts: list[str]) -> list[bytes]:
-    return [np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def token_pieces(documents: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
+def token_pieces(documents: DataFrame, ranks: dict[bytes, int], length: int = 1024, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
     """Cuts tokenised texts: documents (doc_id, text) -> doc_id, start, length, ids_crc32,
-    doc_tokens[, ids], one row per piece. ``tokenizer`` is the JSON text of a tokenizer; ``end_id``
-    follows each document's ids."""
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    doc_tokens[, ids], one row per piece. ``ranks`` is a byte-level BPE vocabulary; ``end_id``
+    follows each document's ids. Names of special tokens are ordinary text."""
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
     schema = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long" + ", ids array<int>" * keep_ids
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(shared.value)
-        encoder.encode_special_tokens = True
-        cache = ChunkCache(lambda texts: _little_endian(encoder, texts))
+        encode = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={}).encode_ordinary
         for batch in batches:
             for i, j in slices(batch.column(1)):
                 part = batch.slice(i, j - i)
                 out = []
-                for doc, ids in zip(part.column(0).to_pylist(), cache.encode([t or "" for t in part.column(1).to_pylist()])):
-                    ids += end
+                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    ids = array("I", encode(text or "")).tobytes() + end
                     for at in range(0, len(ids), 4 * length):
                         piece = ids[at : at + 4 * length]
                         row = (doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
@@ -89,7 +80,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int = 1024, end_i
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, length: int = 1024, groups: int = 64, keep_ids: bool = False) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks: dict[bytes, int], length: int = 1024, groups: int = 64, keep_ids: bool = False) -> DataFrame:
     """Packs all documents into sequences of at most ``length`` tokens.
 
     documents (doc_id, text) -> doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset
@@ -99,7 +90,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = 1024, gro
     pieces over that many tasks.
     """
     spark = documents.sparkSession
-    pieces = write_table(token_pieces(documents, tokenizer, length, keep_ids=keep_ids), new_output_path(spark, "token_pieces"))
+    pieces = write_table(token_pieces(documents, ranks, length, keep_ids=keep_ids), new_output_path(spark, "token_pieces"))
     pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int"))
     counted = pieces.groupBy("length", "part").agg(F.count("*").alias("n")).collect()
     counts, first = Counter(), []
