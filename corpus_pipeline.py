@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.llm.byte_bpe import read_ranks
 from gavel.llm.jaccard_join import near_duplicates
-from gavel.llm.jobs import GOOD, table, tokenizer_json
+from gavel.llm.jobs import GOOD, table, vocabulary
 from gavel.llm.packing import pack_documents
 from gavel.llm.quality_rules import fit_rules, score_documents
 from gavel.llm.substring_dedup import drop_repeated_passages
@@ -38,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places every document's tokens in training sequences of 1,024."""
-    return pack_documents(docs, tokenizer_json())
+    return pack_documents(docs, read_ranks(vocabulary("byte_bpe_50k.tiktoken")))
 
 
 STAGES = [
