@@ -37,6 +37,23 @@ def distinct_bids(bid: DataFrame, *columns: str) -> DataFrame:
     return bid.select(*cols).dropDuplicates(["bid_id"])
 
 
+def join_items(bids: DataFrame, items: DataFrame, spread: int = 16) -> DataFrame:
+    """Bids (with bid_id) with their item's columns. Each item's bids are spread over ``spread`` join keys, so
+    that a listing with a large share of all bids isn't one task's work."""
+    spread_bids = bids.withColumn("_part", F.pmod(F.xxhash64("bid_id"), F.lit(spread)).cast("int"))
+    copies = items.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return spread_bids.join(copies, ["item_id", "_part"]).drop("_part")
+
+
+def highest_bids(bid: DataFrame) -> DataFrame:
+    """Statistics for apply_bids where only prices and statuses are asked for: the highest bid per item is
+    the same with and without repeated rows, so bids needn't be told apart."""
+    none = F.lit(None).cast("bigint")
+    return bid.where(F.col("bid_amount") > 0).groupBy("item_id").agg(F.max("bid_amount").alias("top_counted_bid")).select(
+        "item_id", "top_counted_bid", F.col("top_counted_bid").alias("top_bid"), none.alias("bid_count"), none.alias("bids")
+    )
+
+
 def bid_stats(bid: DataFrame) -> DataFrame:
     """Per item: all distinct bids and those that count for the price (amount > 0)."""
     counted = F.col("bid_amount") > 0
@@ -136,7 +153,7 @@ def auction_outcomes(item: DataFrame, bid: DataFrame, as_of="2026-01-01T00:00:00
         distinct_bids(bid, "item_id", "bidder_id", "bid_amount", "bid_time")
         .where(F.col("bid_amount") > 0)
     )
-    valid = valid.join(closed.select("item_id", "start_time", "end_time"), "item_id").where(
+    valid = join_items(valid, closed.select("item_id", "start_time", "end_time")).where(
         (F.col("bid_time") >= F.col("start_time")) & (F.col("bid_time") <= F.col("end_time"))
     )
     best = valid.groupBy("item_id").agg(

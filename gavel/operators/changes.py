@@ -26,7 +26,7 @@ def _single_key(table: str) -> str:
     return TABLES[table].key[0]
 
 
-def delete_restrict(db: Snapshot, requests: DataFrame, max_depth: int = 4) -> DataFrame:
+def delete_restrict(db: Snapshot, requests: DataFrame) -> DataFrame:
     """Requested deletions (table_name, requested_key) and the references that block them.
 
     A restricting reference blocks directly; a cascading one passes the deletion on to the
@@ -35,7 +35,7 @@ def delete_restrict(db: Snapshot, requests: DataFrame, max_depth: int = 4) -> Da
     refs = _references(db)
     blockers = []
 
-    def walk(root_table: str, table: str, doomed: DataFrame, depth: int):
+    def walk(root_table: str, table: str, doomed: DataFrame):
         # doomed: _root and the columns of `table` that its children reference
         for ref in refs:
             if ref.parent != table or ref.child == table:
@@ -49,8 +49,8 @@ def delete_restrict(db: Snapshot, requests: DataFrame, max_depth: int = 4) -> Da
                 blockers.append(hit.select(
                     F.lit(root_table).alias("_table"), "_root", F.lit(f"{ref.child}.{ref.column}").alias("_by")
                 ).distinct())
-            elif ref.on_delete == "cascade" and depth < max_depth and child_cols:
-                walk(root_table, ref.child, hit.select("_root", *child_cols), depth + 1)
+            elif ref.on_delete == "cascade" and child_cols:
+                walk(root_table, ref.child, hit.select("_root", *child_cols))
 
     for table in sorted({r.parent for r in refs}):
         referenced = sorted({r.parent_column for r in refs if r.parent == table and r.child != table})
@@ -60,7 +60,7 @@ def delete_restrict(db: Snapshot, requests: DataFrame, max_depth: int = 4) -> Da
         key = _single_key(table)
         rows = db[table].select(*sorted(set(referenced) | {key})).distinct()
         doomed = rows.join(keys, rows[key] == keys["_root"]).select("_root", *referenced)
-        walk(table, table, doomed, 0)
+        walk(table, table, doomed)
     if blockers:
         found = reduce(DataFrame.unionByName, blockers).groupBy("_table", "_root").agg(
             F.sort_array(F.collect_set("_by")).alias("blocked_by")

@@ -8,6 +8,8 @@ checkpointed every round to cut lineage. PageRank is power iteration over a weig
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +91,7 @@ def bidder_seller_components(bid: DataFrame, item: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 500, checkpoint_every: int = 10) -> DataFrame:
+             checkpoint_every: int = 10) -> DataFrame:
     """nodes (node), edges (src, dst, w) with src != dst -> (node, rank); ranks sum to 1.
 
     r(v) = (1 - d)/N + d * (sum over a->v of r(a) w(a,v)/out(a) + dangling mass / N), iterated
@@ -115,7 +117,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = table.where(F.col("_self") & ~F.col("_has_out")).count() / n
     cached = None
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         moved = table.join(ranks, table.src == ranks.node).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("_share")).alias("_in"),
             F.sum(F.when(F.col("_self"), F.col("rank")).otherwise(0.0)).alias("_old"),

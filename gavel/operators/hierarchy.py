@@ -1,11 +1,10 @@
 """Walking the category hierarchy.
 
 Each category points to an optional parent, and nothing forbids cycles or parents that do not
-exist. The walk keeps one row per category and moves its frontier one parent up per round with
-an equi-join against the category table, so a round is one shuffle (or a broadcast, when the
-runtime size allows it). The state is checkpointed every few rounds to cut lineage. A walk ends at
-a NULL parent, at a missing parent (dangling), or when it reaches a category it has already seen
-(a cycle); at most as many rounds as the deepest chain are run.
+exist. The walk keeps one row per category with the path found so far. Each round appends the path
+of the category that it ends at, so paths double in length and a chain of any depth takes a logarithmic
+number of equi-joins. The state is checkpointed every round to cut lineage. A walk ends at a NULL parent, at a
+missing parent (dangling), or when it reaches a category it has already seen (a cycle).
 """
 
 from __future__ import annotations
@@ -16,53 +15,38 @@ from pyspark.sql import functions as F
 from gavel.sources.tables import ensure_checkpoint_dir
 
 
-def walk_categories(category: DataFrame, max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
+def walk_categories(category: DataFrame) -> DataFrame:
     """Per category: visited ids (self first, then ancestors), names, end state and top.
 
     Returns category_id, category_name, visited (array of ids, self first), names (array, self
     first), dangling, in_cycle and top_id (the last existing category of the chain, NULL when the
     chain is a cycle).
     """
-    spark = category.sparkSession
+    ensure_checkpoint_dir(category.sparkSession)
     nodes = category.select("category_id", "category_name", "parent_category_id").dropDuplicates(["category_id"])
-    parents = nodes.select(
-        F.col("category_id").alias("_pid"),
-        F.col("category_name").alias("_pname"),
-        F.col("parent_category_id").alias("_pparent"),
-    )
     state = nodes.select(
-        "category_id", "category_name",
-        F.array("category_id").alias("visited"),
-        F.array("category_name").alias("names"),
-        F.col("parent_category_id").alias("next_id"),
-        F.lit(False).alias("dangling"),
-        F.lit(False).alias("in_cycle"),
-        F.col("parent_category_id").isNull().alias("done"),
-    )
-    for round_no in range(1, max_rounds + 1):
-        stepped = state.join(parents, state.next_id == parents._pid, "left")
-        active = ~F.col("done")
-        missing = active & F.col("_pid").isNull()
-        cycle = active & F.col("_pid").isNotNull() & F.array_contains("visited", F.col("_pid"))
-        move = active & F.col("_pid").isNotNull() & ~F.array_contains("visited", F.col("_pid"))
-        state = stepped.select(
-            "category_id", "category_name",
-            F.when(move, F.concat("visited", F.array("_pid"))).otherwise(F.col("visited")).alias("visited"),
-            F.when(move, F.concat("names", F.array("_pname"))).otherwise(F.col("names")).alias("names"),
-            F.when(move, F.col("_pparent")).otherwise(F.col("next_id")).alias("next_id"),
-            (F.col("dangling") | missing).alias("dangling"),
-            (F.col("in_cycle") | cycle).alias("in_cycle"),
-            (F.col("done") | missing | cycle | (move & F.col("_pparent").isNull())).alias("done"),
+        "category_id", "category_name", F.array("category_id").alias("visited"), F.array("category_name").alias("names"),
+        F.col("parent_category_id").alias("next_id"), F.lit(False).alias("dangling"), F.lit(False).alias("in_cycle"),
+    ).checkpoint()
+    while not state.where("next_id is not null").isEmpty():
+        ahead = state.select(
+            F.col("category_id").alias("next_id"), F.col("visited").alias("_visited"), F.col("names").alias("_names"),
+            F.col("next_id").alias("_next"), F.col("dangling").alias("_dangling"), F.col("in_cycle").alias("_in_cycle"),
         )
-        if round_no % checkpoint_every == 0:
-            ensure_checkpoint_dir(spark)
-            state = state.checkpoint()
-            if state.where(~F.col("done")).limit(1).count() == 0:
-                break
+        met = F.array_intersect("_visited", "visited")  # in the order of the path ahead
+        cycle = F.coalesce(F.size(met) > 0, F.lit(False))
+        fresh = F.when(cycle, F.array_position("_visited", F.get(met, F.lit(0))) - 1).otherwise(F.size("_visited")).cast("int")
+        moved = F.col("_visited").isNotNull()
+        state = state.join(ahead, "next_id", "left").select(
+            "category_id", "category_name",
+            *(F.when(moved, F.concat(c, F.slice(f"_{c}", F.lit(1), fresh))).otherwise(F.col(c)).alias(c) for c in ("visited", "names")),
+            F.when(~cycle, F.col("_next")).alias("next_id"),
+            (F.col("dangling") | (F.col("next_id").isNotNull() & ~moved) | F.coalesce(F.col("_dangling") & ~cycle, F.lit(False))).alias("dangling"),
+            (F.col("in_cycle") | cycle | F.coalesce("_in_cycle", F.lit(False))).alias("in_cycle"),
+        ).checkpoint()
     return state.select(
         "category_id", "category_name", "visited", "names", "dangling", "in_cycle",
-        F.when(F.col("in_cycle"), F.lit(None).cast("bigint"))
-        .otherwise(F.element_at("visited", -1)).alias("top_id"),
+        F.when(~F.col("in_cycle"), F.element_at("visited", -1)).alias("top_id"),
     )
 
 

@@ -9,7 +9,7 @@ counters per partition the summed estimate undercounts any item by at most N / (
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,13 +109,20 @@ def _uniform(col: str, seed: int):
     return (F.pmod(F.xxhash64(F.col(col), F.lit(seed)), F.lit(1 << 53)).cast("double") / float(1 << 53))
 
 
-def sample_bids_by_item(bid: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each distinct bid kept with probability `fraction`, plus, per item, the bid with the
-    smallest hash draw, so every item keeps at least one bid; all bids of an item have the same
-    chance. The per-item minimum is a partial aggregate, so hot items stay balanced."""
+def sample_bids_by_item(bid: DataFrame, fraction: float = 0.01, seed: int = 17, buckets: int = 1024) -> DataFrame:
+    """Of each item's n distinct bids, the ceil(fraction * n) with the smallest hash draws.
+
+    The draws fall into buckets. Counts per item and bucket tell which buckets are taken whole and how many
+    bids the last one gives, so only that one is ranked and a hot item's bids are never sorted together.
+    """
     cols = ["bid_id", "item_id", "bidder_id", "bid_amount", "bid_time"]
     b = distinct_bids(bid, *cols[1:]).withColumn("_u", _uniform("bid_id", seed))
-    drawn = b.where(F.col("_u") < fraction).select(*cols)
-    first = b.groupBy("item_id").agg(F.min(F.struct("_u", "bid_id")).alias("_m")).select(F.col("_m.bid_id").alias("bid_id"))
-    floor = b.join(first, "bid_id", "left_semi").select(*cols)
-    return drawn.unionByName(floor).dropDuplicates(["bid_id"])
+    b = b.withColumn("_bucket", F.floor(F.col("_u") * buckets).cast("int"))
+    upto, all_ = Window.partitionBy("_item").orderBy("_bucket"), Window.partitionBy("_item")
+    counts = b.groupBy(F.col("item_id").alias("_item"), "_bucket").agg(F.count("*").alias("_n"))
+    counts = counts.select(
+        "_item", "_bucket", (F.ceil(F.sum("_n").over(all_) * F.lit(fraction)) - F.sum("_n").over(upto) + F.col("_n")).alias("_wanted")
+    ).where("_wanted > 0")
+    rank = F.row_number().over(Window.partitionBy("item_id", "_bucket").orderBy("_u", "bid_id"))
+    taken = b.join(counts, b["item_id"].eqNullSafe(counts["_item"]) & (b["_bucket"] == counts["_bucket"])).drop(counts["_bucket"])
+    return taken.withColumn("_rank", rank).where("_rank <= _wanted").select(*cols)

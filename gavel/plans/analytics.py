@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.columns import clock, format_period, instant, money, seconds_between
-from gavel.operators.auctions import apply_bids, auction_outcomes, distinct_bids
+from gavel.operators.auctions import apply_bids, auction_outcomes, distinct_bids, join_items
 from gavel.operators.carts import cart_lines
 from gavel.operators.hierarchy import with_root_category
 from gavel.operators.quantiles import exact_quantiles
@@ -204,9 +204,9 @@ def bidder_win_rates(item: DataFrame, bid: DataFrame, as_of="2026-01-01T00:00:00
     outcomes = auction_outcomes(item, bid, as_of).select("item_id", "winner_id", "winning_amount")
     cutoff = instant(as_of)
     closed = item.where(F.col("end_time") <= F.lit(cutoff)).select("item_id", "start_time", "end_time")
+    counted = distinct_bids(bid, "item_id", "bidder_id", "bid_amount", "bid_time").where(F.col("bid_amount") > 0)
     entered = (
-        distinct_bids(bid, "item_id", "bidder_id", "bid_amount", "bid_time").where(F.col("bid_amount") > 0)
-        .join(closed, "item_id")
+        join_items(counted, closed)
         .where((F.col("bid_time") >= F.col("start_time")) & (F.col("bid_time") <= F.col("end_time")))
         .select("bidder_id", "item_id").distinct()
         .groupBy("bidder_id").agg(F.count("*").alias("auctions"))

@@ -44,10 +44,12 @@ def nightly_refresh(spark: SparkSession, root: str, as_of: str = "2025-12-31", o
 
     verdicts = publish("coupons", "verdicts", coupons.validate_coupons(db["customer_order"], db["cart_item"], db["discount_code"]))
     usage = publish("coupons", "usage", coupons.update_coupon_usage(db["discount_code"], verdicts))
-    publish("coupons", "discount_code", coupons.coupons_after_usage(db["discount_code"], usage))
+    advanced = publish("coupons", "discount_code", coupons.coupons_after_usage(db["discount_code"], usage))
     payable = publish("coupons", "order_payable", coupons.order_payable(
         db["customer_order"], db["cart_item"], db["discount_code"], db["shipping"], verdicts))
 
+    db = db.replace(discount_code=advanced)
+
     publish("audits", "primary_keys", quality.check_primary_keys(db))
     publish("audits", "unique", quality.check_unique(db))
     publish("audits", "foreign_keys", quality.check_foreign_keys(db))
@@ -56,6 +58,7 @@ def nightly_refresh(spark: SparkSession, root: str, as_of: str = "2025-12-31", o
     reports = {
         "total_users": R.total_users(db["user_account"]),
         "draft_items_by_seller": R.draft_items_by_seller(db["item"], db["bid"]),
+        "active_listings_by_seller": R.active_listings_by_seller(db["item"], db["bid"]),
         "items_per_category": R.items_per_category(db["category"], db["item"]),
         "auctions_ending_soonest": R.auctions_ending_soonest(db["item"], db["bid"]),
         "top_items_by_bid": R.top_items_by_bid(db["item"], db["bid"]),
@@ -69,6 +72,7 @@ def nightly_refresh(spark: SparkSession, root: str, as_of: str = "2025-12-31", o
         "unread_messages": R.unread_messages(db["message"], db["user_account"]),
         "latest_incoming_message": R.latest_incoming_message(db["message"]),
         "most_viewed_items": R.most_viewed_items(db["viewed_items"]),
+        "previous_view": R.previous_view(db["viewed_items"]),
         "bid_price_gap": R.bid_price_gap(db["item"], db["bid"]),
         "buyer_loyalty": R.buyer_loyalty(db["customer_order"], db["cart_item"]),
         "daily_bid_activity": R.daily_bid_activity(db["bid"], as_of),

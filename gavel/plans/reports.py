@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.columns import days_before, format_period, micros_between, money, round_half_up
-from gavel.operators.auctions import apply_bids, bid_stats, latest_per_key
+from gavel.operators.auctions import apply_bids, bid_stats, highest_bids, latest_per_key
 from gavel.operators.carts import cart_lines
 from gavel.operators.sequences import previous_in_order
 
@@ -23,14 +23,14 @@ def total_users(user_account: DataFrame) -> DataFrame:
 
 def draft_items_by_seller(item: DataFrame, bid: DataFrame) -> DataFrame:
     return (
-        apply_bids(item, bid).where(F.col("status") == "draft")
+        apply_bids(item, bid, highest_bids(bid)).where(F.col("status") == "draft")
         .groupBy("seller_id").agg(F.count("*").alias("draft_items"))
     )
 
 
 def active_listings_by_seller(item: DataFrame, bid: DataFrame) -> DataFrame:
     return (
-        apply_bids(item, bid).where(F.col("status") == "active")
+        apply_bids(item, bid, highest_bids(bid)).where(F.col("status") == "active")
         .groupBy("seller_id").agg(F.count("*").alias("active_items"))
     )
 
@@ -47,7 +47,7 @@ def items_per_category(category: DataFrame, item: DataFrame) -> DataFrame:
 
 def auctions_ending_soonest(item: DataFrame, bid: DataFrame, k: int = 10) -> DataFrame:
     return (
-        apply_bids(item, bid).where(F.col("status") == "active")
+        apply_bids(item, bid, highest_bids(bid)).where(F.col("status") == "active")
         .orderBy("end_time", "item_id").limit(k)
         .select("item_id", "title", "current_price", "end_time")
     )
