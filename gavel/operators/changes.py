@@ -119,10 +119,11 @@ def apply_deletions(db: Snapshot, keys: DataFrame) -> tuple[Snapshot, DataFrame]
             conds.append(F.coalesce(name, F.lit(False)))
             tmp_cols.append(name)
         deleted = reduce(lambda a, b: a | b, conds)
-        # Materialized once: children read this table's deleted keys, and the counts and the
-        # kept rows read its flags, without recomputing the joins that produced them.
-        flagged = flagged.withColumn("_deleted", deleted).drop(*tmp_cols).checkpoint()
-        dead[table] = flagged.where("_deleted").drop("_deleted")
+        flagged = flagged.withColumn("_deleted", deleted).drop(*tmp_cols)
+        pointed_at = sorted({r.parent_column for r in refs if r.parent == table})
+        if pointed_at:
+            # Only the deleted rows' keys are stored, for the tables that refer to them.
+            dead[table] = flagged.where("_deleted").select(*pointed_at).distinct().checkpoint()
         nulls = []
         for i, ref in enumerate(r for r in refs if r.child == table and r.on_delete == "set_null" and r.parent in dead):
             name = f"_n{i}"
@@ -130,23 +131,20 @@ def apply_deletions(db: Snapshot, keys: DataFrame) -> tuple[Snapshot, DataFrame]
             flagged = flagged.join(vals, flagged[ref.column] == vals[f"{name}_v"], "left").drop(f"{name}_v")
             flagged = flagged.withColumn(name, F.coalesce(name, F.lit(False)) & ~F.col("_deleted"))
             nulls.append((ref.column, name))
-        if nulls:
-            flagged = flagged.checkpoint()
         kept = flagged.where(~F.col("_deleted"))
         for column, name in nulls:
             kept = kept.withColumn(column, F.when(F.col(name), F.lit(None)).otherwise(F.col(column)))
         new_frames[table] = kept.select(*df.columns)
-        stats.append(flagged.agg(
-            F.lit(table).alias("table_name"), F.lit(None).cast("string").alias("column_name"),
-            F.count("*").alias("rows_before"), F.count_if("_deleted").alias("rows_deleted"),
-            F.count_if(reduce(lambda a, b: a | b, [F.col(n) for _, n in nulls], F.lit(False))).alias("rows_nulled"),
-        ))
-        for column, name in nulls:
-            stats.append(flagged.agg(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                F.count("*").alias("rows_before"), F.lit(0).cast("bigint").alias("rows_deleted"),
-                F.count_if(name).alias("rows_nulled"),
-            ))
+        any_null = reduce(lambda a, b: a | b, [F.col(n) for _, n in nulls], F.lit(False))
+        counts = flagged.agg(
+            F.count("*").alias("rows_before"), F.count_if("_deleted").alias("_gone"), F.count_if(any_null).alias("_nulled"),
+            *[F.count_if(name).alias(name) for _, name in nulls],
+        )
+        lines = [(F.lit(None).cast("string"), F.col("_gone"), F.col("_nulled"))]
+        lines += [(F.lit(column), F.lit(0).cast("bigint"), F.col(name)) for column, name in nulls]
+        stats.append(counts.select(F.lit(table).alias("table_name"), "rows_before", F.inline(F.array(*[
+            F.struct(c.alias("column_name"), gone.alias("rows_deleted"), nulled.alias("rows_nulled")) for c, gone, nulled in lines
+        ]))))
     return Snapshot(new_frames), reduce(DataFrame.unionByName, stats)
 
 

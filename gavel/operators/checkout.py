@@ -2,7 +2,8 @@
 
 For each request (cart, buyer, optional coupon, shipping address, method and cost) the coupon is
 judged as for a new order placed at the clock time. A request whose coupon is refused changes
-nothing. Accepted requests close their cart (a new 'ordered' row in the cart feed), and get an
+nothing, and so does one whose buyer has no wallet, where wallets are given. Accepted requests close
+their cart (a new 'ordered' row in the cart feed, later than the cart's last one), and get an
 order, a pending shipment, a paid payment of the payable amount and a completed ledger entry.
 New keys continue above each table's largest key. Wallet balances are left as they are.
 """
@@ -32,6 +33,13 @@ def checkout_carts(db: Snapshot, requests: DataFrame, as_of) -> tuple[Snapshot,
     judged = coupons.judge_attempts(attempts, db["discount_code"]).select(
         F.col("attempt_id").alias("cart_id"), "verdict", "reason"
     )
+    if "wallet" in db:
+        holders = db["wallet"].select(F.col("user_id").alias("buyer_id"), F.lit(True).alias("_wallet")).distinct()
+        refused = F.col("verdict").isin("accepted", "no_coupon") & F.col("_wallet").isNull()
+        judged = judged.join(req.select("cart_id", "buyer_id"), "cart_id").join(holders, "buyer_id", "left").select(
+            "cart_id", F.when(refused, F.lit("no_wallet")).otherwise(F.col("verdict")).alias("verdict"),
+            F.when(refused, F.lit("the buyer has no wallet to pay from")).otherwise(F.col("reason")).alias("reason"),
+        )
     ok = req.join(judged, "cart_id").where(F.col("verdict").isin("accepted", "no_coupon"))
 
     orders = assign_keys(
@@ -56,7 +64,8 @@ def checkout_carts(db: Snapshot, requests: DataFrame, as_of) -> tuple[Snapshot,
     )
     payments = assign_keys(db["payment_transaction"], pay_rows, "payment_id", ["order_id"])
     closed = current_carts(db["cart"]).join(ok.select("cart_id"), "cart_id", "left_semi").select(
-        "cart_id", "user_id", F.lit("ordered").alias("status"), "created_at", now.alias("updated_at")
+        "cart_id", "user_id", F.lit("ordered").alias("status"), "created_at",
+        F.greatest(now, F.col("updated_at") + F.expr("INTERVAL '0.000001' SECOND")).alias("updated_at"),
     )
     used = verdicts.where(F.col("verdict") == "accepted").groupBy("coupon_id").agg(F.count("*").alias("_used"))
     codes = db["discount_code"].join(used, "coupon_id", "left").withColumn(

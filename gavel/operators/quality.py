@@ -81,27 +81,25 @@ def check_row_rules(db) -> DataFrame:
     return _union(out)
 
 
+def _row_digest(df: DataFrame) -> list[F.Column]:
+    """Two 64-bit hashes that tell rows apart. Hashing skips NULLs, so their places are hashed too."""
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+    return [F.xxhash64(F.lit(seed), nulls, *df.columns).alias(f"_digest{seed}") for seed in (1, 2)]
+
+
 def check_primary_keys(db) -> DataFrame:
     """Keys held by more than one stored row: how many rows, and how many distinct rows.
 
-    Keys are counted first from the key columns alone; only rows of keys held more than once are
-    then compared in full, so the full-row shuffle covers the repeats, not the table. Keys with
-    NULL parts are matched NULL-safely, as values.
+    Each table is read once: rows are counted per key and row digest, then per key, so only keys
+    and digests are shuffled. Keys with NULL parts are grouped as values.
     """
     out = []
     for name in db.frames:
         t = TABLES[name]
         df = db[name]
-        repeated = df.groupBy(*t.key).agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
-        keys = repeated.select(*[F.col(k).alias(f"_k_{k}") for k in t.key])
-        same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(keys[f"_k_{k}"]) for k in t.key])
-        rows = df.join(keys, same, "left_semi")
-        distinct_rows = rows.distinct().groupBy(*t.key).agg(F.count("*").alias("distinct_rows"))
-        pair = reduce(lambda a, b: a & b, [repeated[k].eqNullSafe(distinct_rows[k]) for k in t.key])
-        per_key = repeated.join(distinct_rows, pair).select(
-            *[repeated[k] for k in t.key], repeated["rows"].cast("bigint").alias("rows"), "distinct_rows"
-        )
-        out.append(per_key.select(
+        rows = df.select(*t.key, *_row_digest(df)).groupBy(*t.key, "_digest1", "_digest2").agg(F.count("*").alias("_copies"))
+        per_key = rows.groupBy(*t.key).agg(F.sum("_copies").alias("rows"), F.count("*").alias("distinct_rows"))
+        out.append(per_key.where(F.col("rows") > 1).select(
             F.lit(name).alias("table_name"), row_key(df.schema, t.key).alias("row_key"), "rows", "distinct_rows"
         ))
     return _union(out)
@@ -128,24 +126,20 @@ def check_unique(db) -> DataFrame:
 def check_foreign_keys(db) -> DataFrame:
     """Non-NULL references without a parent row, on every reference among the given tables.
 
-    The referencing values are reduced to distinct values before the anti join, so a hot parent
-    (one item with a large share of all bids) is combined map-side first.
+    One anti join per reference reads only the key columns of both sides. Neither side is aggregated
+    before it, so adaptive execution can split the rows of a hot parent.
     """
     out = []
     for ref in carried_references(list(db.frames)):
         if ref.column == "shipping_address_id":
             continue
-        child = db[ref.child]
-        parents = db[ref.parent].select(F.col(ref.parent_column).alias("_parent")).distinct()
-        missing = (
-            child.where(F.col(ref.column).isNotNull()).select(F.col(ref.column).alias("_parent")).distinct()
-            .join(parents, "_parent", "left_anti")
-        )
-        t = TABLES[ref.child]
-        rows = child.join(missing, child[ref.column] == missing["_parent"], "left_semi")
-        out.append(rows.select(
-            F.lit(ref.child).alias("table_name"), F.lit(f"fk:{ref.column}").alias("rule"),
-            row_key(child.schema, t.key).alias("row_key"),
+        child, t = db[ref.child], TABLES[ref.child]
+        parents = db[ref.parent].select(F.col(ref.parent_column).alias("_parent"))
+        missing = child.where(F.col(ref.column).isNotNull()).select(
+            F.col(ref.column).alias("_parent"), row_key(child.schema, t.key).alias("row_key")
+        ).join(parents, "_parent", "left_anti")
+        out.append(missing.select(
+            F.lit(ref.child).alias("table_name"), F.lit(f"fk:{ref.column}").alias("rule"), "row_key"
         ).distinct())
     return _union(out)
 

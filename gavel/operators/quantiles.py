@@ -1,11 +1,10 @@
 """Exact nearest-rank quantiles per group without collecting a group into one task.
 
 For quantile q of a group of n values, the answer is the value at 1-based position ceil(q * n)
-in ascending order. Selection runs in two passes of partial aggregates: first the counts of
-values per (group, bucket) over B equal-width buckets of the group's range, whose running sums
-(at most B rows per group) locate the bucket holding the target position; then the counts of
-distinct values inside only those buckets, whose running sums pick the value. No pass sorts or
-holds a whole group. Groups may hold NULL keys: they are matched through a JSON key of the group.
+in ascending order. A quantile sketch per group first gives two borders around each position, a small
+share of the group apart. One pass then counts the values below the lower border, and another
+ranks the distinct values between the borders. Borders follow the data, so a long tail doesn't crowd
+them. Groups may hold NULL keys: they are matched through a JSON key of the group.
 """
 
 from __future__ import annotations
@@ -15,50 +14,41 @@ from pyspark.sql import functions as F
 
 from gavel.sources.tables import ensure_checkpoint_dir
 
-BUCKETS = 1024
+ACCURACY = 10_000
 
 
 def exact_quantiles(df: DataFrame, group: list[str], value: str, quantiles: dict[str, float],
-                    buckets: int = BUCKETS) -> DataFrame:
+                    margin: float = 0.001) -> DataFrame:
     """One row per group: the group columns, n (count of non-NULL values) and one column per
-    entry of `quantiles` (name -> q) holding the value at position ceil(q * n)."""
+    entry of `quantiles` (name -> q) holding the value at position ceil(q * n). The borders lie `margin`
+    of the group to each side; the sketch errs by a tenth of that at most."""
     ensure_checkpoint_dir(df.sparkSession)
     # Read by three passes below; materialized once so the input's own plan runs once.
     v = df.where(F.col(value).isNotNull()).select(
-        F.to_json(F.struct(*group)).alias("_g"), *group, F.col(value).alias("_v")
+        F.to_json(F.struct(*group)).alias("_g"), *group, F.col(value).alias("_v"), F.col(value).cast("double").alias("_d")
     ).checkpoint()
-    stats = v.groupBy("_g", *group).agg(
-        F.count("*").alias("n"), F.min(F.col("_v").cast("double")).alias("_lo"),
-        F.max(F.col("_v").cast("double")).alias("_hi"),
+    names = list(quantiles)
+    asked = [min(1.0, max(0.0, q + side)) for q in quantiles.values() for side in (-margin, margin)]
+    borders = v.groupBy("_g", *group).agg(
+        F.count("*").alias("n"), F.min("_d").alias("_min"), F.max("_d").alias("_max"),
+        F.percentile_approx("_d", asked, ACCURACY).alias("_b"),
     )
-    width = F.col("_hi") - F.col("_lo")
-    bucket_expr = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("_v").cast("double") - F.col("_lo")) / width * buckets), F.lit(buckets - 1))
-    ).cast("int")
-    vb = v.select("_g", "_v").join(stats.select("_g", "_lo", "_hi"), "_g").withColumn("_b", bucket_expr)
-    per_bucket = vb.groupBy("_g", "_b").agg(F.count("*").alias("_c"))
-    w = Window.partitionBy("_g").orderBy("_b")
-    per_bucket = per_bucket.withColumn("_through", F.sum("_c").over(w)).withColumn(
-        "_before", F.col("_through") - F.col("_c")
+    ends = []
+    for i in range(len(names)):
+        low = F.col("_min") if asked[2 * i] == 0 else F.col("_b")[2 * i]
+        high = F.col("_max") if asked[2 * i + 1] == 1 else F.col("_b")[2 * i + 1]
+        ends += [low.alias(f"_low{i}"), high.alias(f"_high{i}")]
+    placed = v.select("_g", "_v", "_d").join(borders.select("_g", *ends), "_g")
+    below = placed.groupBy("_g").agg(*(F.count_if(F.col("_d") < F.col(f"_low{i}")).alias(f"_below{i}") for i in range(len(names))))
+    inside = placed.select("_g", "_v", F.explode(F.array_compact(F.array(*(
+        F.when(F.col("_d").between(F.col(f"_low{i}"), F.col(f"_high{i}")), F.lit(i)) for i in range(len(names))
+    )))).alias("_q")).groupBy("_g", "_q", "_v").agg(F.count("*").alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy("_g", "_q").orderBy("_v"))
+    wanted = borders.join(below, "_g").select("_g", F.inline(F.array(*(
+        F.struct(F.lit(i).alias("_q"), (F.ceil(F.lit(q) * F.col("n")) - F.col(f"_below{i}")).alias("_rank"))
+        for i, q in enumerate(quantiles.values())
+    ))))
+    picked = inside.withColumn("_upto", upto).join(wanted, ["_g", "_q"]).where("_upto >= _rank").groupBy("_g").agg(
+        *(F.min(F.when(F.col("_q") == i, F.col("_v"))).alias(name) for i, name in enumerate(names))
     )
-    targets = stats.select(
-        "_g",
-        F.explode(F.array(*[
-            F.struct(F.lit(name).alias("_q"), F.ceil(F.lit(q) * F.col("n")).cast("bigint").alias("_r"))
-            for name, q in quantiles.items()
-        ])).alias("_t"),
-    ).select("_g", "_t._q", "_t._r")
-    located = targets.join(per_bucket, "_g").where(
-        (F.col("_before") < F.col("_r")) & (F.col("_r") <= F.col("_through"))
-    ).select("_g", "_q", "_b", (F.col("_r") - F.col("_before")).alias("_rr"))
-    wanted = located.select("_g", "_b").distinct()
-    inside = vb.join(wanted, ["_g", "_b"], "left_semi").groupBy("_g", "_b", "_v").agg(F.count("*").alias("_c"))
-    wv = Window.partitionBy("_g", "_b").orderBy("_v")
-    inside = inside.withColumn("_through", F.sum("_c").over(wv)).withColumn(
-        "_before", F.col("_through") - F.col("_c")
-    )
-    picked = located.join(inside, ["_g", "_b"]).where(
-        (F.col("_before") < F.col("_rr")) & (F.col("_rr") <= F.col("_through"))
-    ).select("_g", "_q", "_v")
-    wide = picked.groupBy("_g").pivot("_q", list(quantiles)).agg(F.first("_v"))
-    return stats.select("_g", *group, "n").join(wide, "_g", "left").drop("_g")
+    return borders.select("_g", *group, "n").join(picked, "_g", "left").drop("_g")

@@ -1,51 +1,36 @@
 """Approximate aggregates and sampling, each in one pass with mergeable partial state.
 
-Distinct counts use HyperLogLog++ (approx_count_distinct), quantiles use Spark's
-Greenwald-Khanna based percentile_approx, and heavy hitters use Misra-Gries summaries built per
-partition and merged by summing (Agarwal et al., "Mergeable Summaries", PODS 2012): with k
-counters per partition the summed estimate undercounts any item by at most N / (k + 1).
+Distinct counts use HyperLogLog sketches, quantiles use percentile_approx and heavy hitters use
+approx_top_k: Spark's own aggregates, which combine where the data is read.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gavel.functions.columns import utc_date
 from gavel.operators.auctions import distinct_bids
-from gavel.sources.tables import ensure_checkpoint_dir
 
 
-def distinct_per_group(df: DataFrame, group, value: str, rsd: float, exact_below: int = 1_000) -> DataFrame:
-    """Distinct values per group: a HyperLogLog++ estimate, replaced by the exact count for
-    groups whose estimate is under exact_below.
+def distinct_per_group(df: DataFrame, group: str, value: str, precision: int) -> DataFrame:
+    """group, estimate: distinct values per group, from a sketch of up to 2**precision registers.
 
-    Spark's HLL++ has no sparse mode, so at small counts two values can share a register and the
-    estimate is off by one, which is a large relative error. Small groups are therefore counted
-    exactly, by (group, value) and then by group; large, hot groups never enter that path, so it
-    stays balanced, and their sketches keep relative error near rsd.
+    A sketch holds a list of hashes while a group has few values, so small groups are small and counted
+    all but exactly; the relative standard error of large ones is 1.04 / sqrt(2**precision).
     """
-    keys = [group] if isinstance(group, str) else list(group)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        df.join(small, keys, "left_semi").groupBy(*keys, value).agg(F.lit(1).alias("_one"))
-        .groupBy(*keys).agg(F.count("*").alias("_exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("estimate")
+    return df.groupBy(group).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)).cast("double").alias("estimate")
     )
 
 
-def approx_distinct_bidders(bid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return distinct_per_group(bid, "item_id", "bidder_id", rsd).withColumnRenamed("estimate", "bidders_est")
+def approx_distinct_bidders(bid: DataFrame, precision: int = 14) -> DataFrame:
+    return distinct_per_group(bid, "item_id", "bidder_id", precision).withColumnRenamed("estimate", "bidders_est")
 
 
-def approx_daily_active_viewers(viewed_items: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_daily_active_viewers(viewed_items: DataFrame, precision: int = 17) -> DataFrame:
     days = viewed_items.select(utc_date("save_date").alias("day"), "user_id")
-    return distinct_per_group(days, "day", "user_id", rsd).withColumnRenamed("estimate", "viewers_est")
+    return distinct_per_group(days, "day", "user_id", precision).withColumnRenamed("estimate", "viewers_est")
 
 
 def approx_bid_quantiles(bid: DataFrame, item: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -58,49 +43,19 @@ def approx_bid_quantiles(bid: DataFrame, item: DataFrame, accuracy: int = 10_000
     )
 
 
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("item_id", T.LongType()), T.StructField("count", T.LongType()),
-    T.StructField("is_total", T.BooleanType()),
-])
-
-
-def _misra_gries(k: int):
-    def summarise(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counts = batch["item_id"].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"item_id": counters.index.astype("int64"), "count": counters.values.astype("int64")})
-        out["is_total"] = False
-        yield out
-        yield pd.DataFrame({"item_id": [None], "count": [total], "is_total": [True]}).astype(
-            {"item_id": "Int64", "count": "int64"}
-        )
-    return summarise
-
-
-def approx_top_viewed_items(viewed_items: DataFrame, share: float = 0.001, counters: int = 10_000) -> DataFrame:
-    """Items holding at least `share` of all views (distinct views with an item), one pass.
-
-    Each partition keeps at most `counters` counters; the estimate undercounts by at most
-    N / (counters + 1), so returning items whose estimate reaches share * N - N / (counters + 1)
-    keeps every true heavy hitter and nothing below that bound.
+def approx_top_viewed_items(viewed_items: DataFrame, share: float = 0.001, counters: int = 98_304) -> DataFrame:
+    """Items holding at least ``share`` of all views (distinct views with an item), in one pass.
+
+    The summary keeps at most ``counters`` items. An estimate is never below the true count and at most
+    3.5 / counters of all views above it, so no item with the full share is missed.
     """
-    ensure_checkpoint_dir(viewed_items.sparkSession)
     views = viewed_items.where(F.col("item_id").isNotNull()).select("viewed_item_id", "item_id").dropDuplicates(
         ["viewed_item_id"]
-    ).select("item_id")
-    summary = views.mapInPandas(_misra_gries(counters), SUMMARY_SCHEMA)
-    merged = summary.groupBy("is_total", "item_id").agg(F.sum("count").alias("est")).checkpoint()
-    total = merged.where("is_total").agg(F.sum("est")).first()[0] or 0
-    slack = 1.0 / (counters + 1)
-    return merged.where(~F.col("is_total") & (F.col("est") >= F.lit((share - slack) * total))).select(
-        "item_id", F.col("est").cast("bigint").alias("views_est")
+    )
+    most = int(2 / share)
+    top = views.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(item_id, {most}, {max(counters, most)})").alias("top"))
+    return top.select("n", F.inline("top")).where(F.col("count") >= share * F.col("n")).select(
+        F.col("item").alias("item_id"), F.col("count").cast("bigint").alias("views_est")
     )
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.columns import clock, format_period, instant, money, seconds_between
-from gavel.operators.auctions import apply_bids, auction_outcomes, distinct_bids, join_items
+from gavel.operators.auctions import apply_bids, auction_outcomes, distinct_bids, initialize_prices, join_items
 from gavel.operators.carts import cart_lines
 from gavel.operators.hierarchy import with_root_category
 from gavel.operators.quantiles import exact_quantiles
-from gavel.operators.sequences import previous_in_order
+from gavel.operators.sequences import previous_in_order, running_max_before
 from gavel.plans.reports import distinct_orders, distinct_views
 from gavel.sources.tables import ensure_checkpoint_dir
 
@@ -160,7 +160,9 @@ def message_threads(message: DataFrame) -> DataFrame:
         F.count_if(F.col("sender_id") == F.col("user_b")).alias("messages_ba"),
         F.min("sent_time").alias("first_time"), F.max("sent_time").alias("last_time"),
     )
-    med = exact_quantiles(replies, ["user_a", "user_b"], "delay", {"median_reply_s": 0.5})
+    med = replies.groupBy("user_a", "user_b").agg(
+        F.count("*").alias("n"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_reply_s")
+    )
     return stats.join(med, ["user_a", "user_b"], "left").select(
         "user_a", "user_b", "messages_ab", "messages_ba", "first_time", "last_time",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("replies"),
@@ -238,3 +240,57 @@ def category_sell_through(item: DataFrame, bid: DataFrame, category: DataFrame)
         "root_category_id", "closed", "sold", (F.col("sold").cast("double") / F.col("closed")).alias("sell_through"),
         F.col("median_price_ratio").cast("double").alias("median_price_ratio"),
     )
+
+
+def cart_price_check(cart_item: DataFrame, item: DataFrame, bid: DataFrame) -> DataFrame:
+    """Each cart line's frozen price against the listing's price when the line was added.
+
+    The listing's price is its initial price or, if higher, the highest bid above 0 placed up to then,
+    whether or not the auction was open. Lines of unknown items are left out. Bids and lines form one
+    sequence per item, so the highest bid so far is a running maximum that a hot item spreads over days.
+    """
+    lines = cart_lines(cart_item).select("cart_id", "item_id", "added_at", "price_at_addition", "desired_quantity")
+    events = bid.where(F.col("bid_amount") > 0).select(
+        "item_id", F.col("bid_time").alias("at"), F.lit(0).alias("kind"), "bid_amount", F.lit(None).cast("bigint").alias("cart_id"),
+        F.lit(None).cast("decimal(12,2)").alias("price_at_addition"),
+    ).unionByName(lines.select(
+        "item_id", F.col("added_at").alias("at"), F.lit(1).alias("kind"), F.lit(None).cast("decimal(12,2)").alias("bid_amount"),
+        "cart_id", "price_at_addition",
+    ))
+    highest = running_max_before(events, "item_id", ["at", "kind"], "bid_amount", "at", out="highest").where("kind = 1")
+    start = initialize_prices(item).select("item_id", F.col("current_price").alias("initial"))
+    return highest.join(start, "item_id").select(
+        "cart_id", "item_id", F.col("at").alias("added_at"), "price_at_addition",
+        F.greatest("initial", "highest").cast("decimal(12,2)").alias("listing_price"),
+    ).withColumn("difference", (F.col("price_at_addition") - F.col("listing_price")).cast("decimal(13,2)"))
+
+
+def sales_mart(customer_order: DataFrame, cart_item: DataFrame, item: DataFrame, category: DataFrame,
+               discount_code: DataFrame, payable: DataFrame) -> DataFrame:
+    """One row per ordered line: buyer, seller, top category, and the line's share of the order's discount.
+
+    payable: order_id and discount, as order_payable gives them. The discount is shared over the lines it
+    applies to (all, or those of the coupon's item) in proportion to their value. A line gets what the
+    rounded-down discount of all lines up to it exceeds that of those before it, so shares are whole cents that
+    add up exactly. Lines of unknown items stay, without seller and category.
+    """
+    orders = distinct_orders(customer_order, "cart_id", "buyer_id", "order_date", "coupon_id", "order_status")
+    codes = discount_code.select("coupon_id", F.col("item_id").alias("_only")).dropDuplicates(["coupon_id"])
+    granted = payable.select("order_id", F.col("discount").alias("_granted"))
+    lines = orders.join(codes, "coupon_id", "left").join(granted, "order_id", "left").join(cart_lines(cart_item), "cart_id")
+    applies = F.col("_only").isNull() | (F.col("_only") == F.col("item_id"))
+    order = Window.partitionBy("order_id")
+    cents = F.when(applies, F.col("line_value") * 100).otherwise(0).cast("decimal(38,0)")
+    upto = order.orderBy("item_id", "added_at", "desired_quantity", "price_at_addition").rowsBetween(Window.unboundedPreceding, 0)
+    shared = lines.withColumn("_cents", cents).withColumns({"_upto": F.sum("_cents").over(upto), "_all": F.sum("_cents").over(order)})
+
+    def given(part: str) -> str:
+        return f"cast({part} as decimal(19,0)) * cast(_granted * 100 as decimal(18,0)) div cast(_all as decimal(19,0))"
+
+    share = F.when((F.col("_granted") > 0) & (F.col("_cents") > 0), F.expr(f"({given('_upto')}) - ({given('(_upto - _cents)')})")).otherwise(0)
+    items = with_root_category(item.select("item_id", "seller_id", "category_id"), category).select("item_id", "seller_id", "root_category_id")
+    return shared.withColumn("discount", money(share.cast("decimal(20,0)") / 100)).join(items, "item_id", "left").select(
+        "order_id", "item_id", "added_at", "order_date", "order_status", "buyer_id", "seller_id", "root_category_id",
+        F.col("desired_quantity").cast("int").alias("quantity"), money("line_value").alias("gross"), "discount",
+        money(F.col("line_value") - F.col("discount")).alias("net"),
+    )

@@ -7,6 +7,7 @@ a new folder under the session's shared folder (spark.checkpoint.dir) and return
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,17 @@ from gavel.operators import auctions, carts, coupons, graphs, ingest, models, qu
 from gavel.operators.hierarchy import category_rollup as _category_rollup
 from gavel.operators.sessions import sessionize
 from gavel.plans import analytics as A
+from gavel.plans import incremental
 from gavel.plans import reports as R
 from gavel.plans.nightly import nightly_refresh as _nightly_refresh
 from gavel.schema import CARRIED, ENUMS, ROW_RULES
 from gavel.sources.tables import load_snapshot, new_output_path, scan_table, write_table
 
 
+def today() -> dt.date:
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [scan_table(spark, root, n) for n in names]
 
@@ -65,8 +71,8 @@ def auctions_ending_soonest(spark, root):
     return R.auctions_ending_soonest(*_t(spark, root, "item", "bid"))
 
 
-def bid_history(spark, root):
-    return R.bid_history(*_t(spark, root, "bid"))
+def bid_history(spark, root, item_id=1):
+    return R.bid_history(*_t(spark, root, "bid"), item_id)
 
 
 def top_items_by_bid(spark, root):
@@ -77,24 +83,25 @@ def active_carts(spark, root):
     return carts.active_carts(*_t(spark, root, "cart"))
 
 
-def cart_total(spark, root):
-    return R.cart_total(*_t(spark, root, "cart", "cart_item"))
+def cart_total(spark, root, cart_id=1):
+    return R.cart_total(*_t(spark, root, "cart", "cart_item"), cart_id)
 
 
 def shipment_progress(spark, root):
     return R.shipment_progress(*_t(spark, root, "customer_order", "shipping"))
 
 
-def recent_buyers(spark, root):
-    return R.recent_buyers(*_t(spark, root, "customer_order"))
+def recent_buyers(spark, root, as_of=None, days=30):
+    """Counts orders since ``days`` before as_of (today, UTC, by default)."""
+    return R.recent_buyers(*_t(spark, root, "customer_order"), as_of or today(), days)
 
 
 def monthly_paid_revenue(spark, root):
     return R.monthly_paid_revenue(*_t(spark, root, "payment_transaction"))
 
 
-def coupon_status(spark, root):
-    return R.coupon_status(*_t(spark, root, "discount_code"))
+def coupon_status(spark, root, coupon_id=1):
+    return R.coupon_status(*_t(spark, root, "discount_code"), coupon_id)
 
 
 def coupons_by_usage(spark, root):
@@ -137,8 +144,9 @@ def buyer_loyalty(spark, root):
     return R.buyer_loyalty(*_t(spark, root, "customer_order", "cart_item"))
 
 
-def daily_bid_activity(spark, root):
-    return R.daily_bid_activity(*_t(spark, root, "bid"))
+def daily_bid_activity(spark, root, as_of=None, days=7):
+    """Covers the days since ``days`` before as_of (today, UTC, by default)."""
+    return R.daily_bid_activity(*_t(spark, root, "bid"), as_of or today(), days)
 
 
 def bargains_by_user(spark, root):
@@ -392,9 +400,9 @@ def view_sessions_batch(spark, root):
     return sessionize(R.distinct_views(*_t(spark, root, "viewed_items")))
 
 
-def nightly_refresh(spark, root):
-    """Ingest, prices, coupons, audits and reports for the clock date 2025-12-31."""
-    return _nightly_refresh(spark, root, as_of="2025-12-31")
+def nightly_refresh(spark, root, as_of=None):
+    """Ingest, prices, coupons, audits and reports for a clock date (today, UTC, by default)."""
+    return _nightly_refresh(spark, root, as_of=as_of or today())
 
 
 def bidder_win_rates(spark, root):
@@ -403,3 +411,24 @@ def bidder_win_rates(spark, root):
 
 def category_sell_through(spark, root):
     return A.category_sell_through(*_t(spark, root, "item", "bid", "category"))
+
+
+def cart_price_check(spark, root):
+    return A.cart_price_check(*_t(spark, root, "cart_item", "item", "bid"))
+
+
+def sales_mart(spark, root):
+    """Writes the mart as a stored table and returns it."""
+    mart = A.sales_mart(*_t(spark, root, "customer_order", "cart_item", "item", "category", "discount_code"), order_payable(spark, root))
+    return write_table(mart, new_output_path(spark, "sales_mart"))
+
+
+def incremental_load(spark, root, first_day=None):
+    """Starts a store with all that arrived before first_day (today, UTC, by default) and loads every day
+    from then on. Returns what each day added and changed. ``incremental.load_day`` loads a single day."""
+    first_day = dt.date.fromisoformat(first_day) if isinstance(first_day, str) else first_day or today()
+    store = new_output_path(spark, "incremental_load")
+    incremental.start_store(spark, root, store, first_day)
+    for day in incremental.arrival_days(spark, root, first_day):
+        incremental.load_day(spark, root, store, day)
+    return incremental.load_log(spark, store, first_day)

@@ -24,7 +24,7 @@ from gavel.schema import CARRIED
 from gavel.sources.tables import load_snapshot, new_output_path, scan_table, write_table
 
 
-def nightly_refresh(spark: SparkSession, root: str, as_of: str = "2025-12-31", out: str | None = None) -> DataFrame:
+def nightly_refresh(spark: SparkSession, root: str, as_of, out: str | None = None) -> DataFrame:
     """Returns one row per written table: step, name, rows and path."""
     out = out or new_output_path(spark, "nightly_refresh")
     written = []

@@ -141,15 +141,15 @@ def test_heavy_hitters_within_bounds(spark):
         if c < 0.0009 * n:
             assert item not in got
     for item, est in got.items():
-        assert exact[item] - 0.0001 * n <= est <= exact[item]
-    # With few counters the summaries prune, and the estimate undercounts by at most N / (k + 1).
-    k = 50
+        assert exact[item] <= est <= exact[item] + 0.0001 * n
+    # With few counters the summary prunes, and the estimate overcounts by at most 3.5 N / k.
+    k = 200
     few = {r.item_id: r.views_est for r in sketches.approx_top_viewed_items(df, share=0.05, counters=k).collect()}
     for item, c in exact.items():
         if c >= 0.05 * n:
             assert item in few
     for item, est in few.items():
-        assert exact[item] - n / (k + 1) <= est <= exact[item]
+        assert exact[item] <= est <= exact[item] + 3.5 * n / k
 
 
 def test_sample_keeps_every_item_and_is_repeatable(spark):

@@ -18,7 +18,7 @@ BATCH_REPORTS = [
     "coupon_effectiveness", "check_foreign_keys", "check_primary_keys", "check_unique", "bid_increments",
     "auction_outcomes", "out_of_window_bids", "self_bids", "conversion_funnel", "seller_sales_summary",
     "buyer_cohort_retention", "user_last_activity", "approx_distinct_bidders", "sample_bids_by_item",
-    "bidder_win_rates", "category_sell_through",
+    "bidder_win_rates", "category_sell_through", "cart_price_check",
 ]
 
 

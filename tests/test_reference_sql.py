@@ -13,6 +13,10 @@ from compare import duck, duck_columns, duck_rows, spark_rows
 # SQL files that state some columns of a job whose other columns are free text.
 PARTIAL = {"validate_coupons_verdicts": "validate_coupons"}
 
+# Arguments with which a job answers the question that its SQL states.
+CLOCK = {"as_of": "2025-12-31"}
+ARGUMENTS = {"recent_buyers": CLOCK, "daily_bid_activity": CLOCK}
+
 CASES = sorted(n for n in reference_sql() if hasattr(jobs, n) or n in PARTIAL)
 FOLDERS = ["sf0.01", "odd"]
 
@@ -33,7 +37,7 @@ def con(folder):
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_reference_sql(spark, folder, con, name):
     sql = reference_sql()[name]
-    df = getattr(jobs, PARTIAL.get(name, name))(spark, folder)
+    df = getattr(jobs, PARTIAL.get(name, name))(spark, folder, **ARGUMENTS.get(name, {}))
     if name in PARTIAL:
         df = df.select(*duck_columns(con, sql))
     assert df.columns == duck_columns(con, sql)
