@@ -387,7 +387,10 @@ def final_price_model(spark, root):
 
 def item_recommendations(spark, root):
     viewed_items, bid, cart_item, cart, item = _t(spark, root, "viewed_items", "bid", "cart_item", "cart", "item")
-    return models.item_recommendations(models.interactions(viewed_items, bid, cart_item, cart), item)
+    listings = auctions.apply_bids(item, bid, auctions.highest_bids(bid)).select(
+        "item_id", "category_id", (F.col("status") == "active").alias("is_open"))
+    feedback = models.interactions(viewed_items, bid, cart_item, cart)
+    return models.item_recommendations(feedback, listings, A.co_viewed_items(viewed_items))
 
 
 def user_segments(spark, root):

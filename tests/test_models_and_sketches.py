@@ -94,6 +94,8 @@ def test_recommendations_are_unseen_and_k_per_user(spark, sf001):
 
     seen = interactions(viewed_items, bid, cart_item, cart).select("user_id", "item_id")
     assert recs.join(seen, ["user_id", "item_id"]).count() == 0
+    listings = jobs.apply_bids(spark, sf001)
+    assert recs.join(listings.where("status = 'active'"), "item_id", "left_anti").isEmpty()
     per = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.count_distinct("item_id").alias("d"))
     assert per.where((F.col("n") != 10) | (F.col("d") != 10)).count() == 0
 
