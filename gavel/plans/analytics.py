@@ -170,36 +170,27 @@ def message_threads(message: DataFrame) -> DataFrame:
     )
 
 
-def co_viewed_items(viewed_items: DataFrame, min_users: int = 3, blocks: int = 16,
-                    heavy_items: int = 1_000) -> DataFrame:
+def co_viewed_items(viewed_items: DataFrame, min_users: int = 3, block_items: int = 1_000) -> DataFrame:
     """Pairs of items viewed by at least min_users common users, item_a < item_b.
 
-    Only items with at least min_users viewers can qualify, so the rest are dropped first. Users
-    with up to heavy_items distinct items are self-joined on user_id. The rows of heavier users
-    are split by (user, block of item_a, block of item_b), each side replicated once per block of
-    the other side, so the pairs of one very active user are produced by blocks * blocks tasks
-    instead of one; only those users pay for the replication.
+    Only items with at least min_users viewers can qualify, so the rest are dropped first. Each
+    user's items are dealt over blocks of about block_items, and each pair of blocks is a key of
+    the join: a very active user's pairs spread over many tasks, while most users have one block.
     """
     seen = distinct_views(viewed_items).where(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
     popular = seen.groupBy("item_id").agg(F.count("*").alias("_n")).where(F.col("_n") >= min_users).select("item_id")
     s = seen.join(popular, "item_id", "left_semi")
-    breadth = s.groupBy("user_id").agg((F.count("*") > heavy_items).alias("_heavy"))
-    s = s.join(breadth, "user_id")
-    light = s.where(~F.col("_heavy"))
-    light_pairs = light.select("user_id", F.col("item_id").alias("item_a")).join(
-        light.select("user_id", F.col("item_id").alias("item_b")), "user_id"
-    ).where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
-    heavy = s.where(F.col("_heavy")).withColumn("_blk", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
-    others = F.array(*[F.lit(i) for i in range(blocks)])
-    left = heavy.select("user_id", F.col("item_id").alias("item_a"), F.col("_blk").alias("_ba"), F.explode(others).alias("_bb"))
-    right = heavy.select("user_id", F.col("item_id").alias("item_b"), F.col("_blk").alias("_bb"), F.explode(others).alias("_ba"))
-    heavy_pairs = left.join(right, ["user_id", "_ba", "_bb"]).where(F.col("item_a") < F.col("item_b")).select(
-        "item_a", "item_b")
-    pairs = light_pairs.unionByName(heavy_pairs)
+    blocks = s.groupBy("user_id").agg(F.ceil(F.count("*") / block_items).alias("_blocks"))
+    s = s.join(blocks, "user_id").select(
+        "user_id", "item_id", F.pmod(F.xxhash64("item_id"), F.col("_blocks")).alias("_own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_other"),
+    )
+    left = s.select("user_id", F.col("item_id").alias("item_a"), F.col("_own").alias("_a"), F.col("_other").alias("_b"))
+    right = s.select("user_id", F.col("item_id").alias("item_b"), F.col("_other").alias("_a"), F.col("_own").alias("_b"))
+    pairs = left.join(right, ["user_id", "_a", "_b"]).where(F.col("item_a") < F.col("item_b"))
     return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("users")).where(F.col("users") >= min_users)
 
 
-
 def bidder_win_rates(item: DataFrame, bid: DataFrame, as_of="2026-01-01T00:00:00+00:00") -> DataFrame:
     """Per bidder with a valid bid on an auction closed by as_of: auctions entered, auctions won
     (the winner as auction_outcomes decides it), the win rate and the total of winning amounts."""

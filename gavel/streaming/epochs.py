@@ -43,8 +43,25 @@ def latest(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_m.{c}").alias(c) for c in others])
 
 
-def latest_group(df: DataFrame, group: list[str]) -> DataFrame:
-    """Rows of each group from the largest epoch holding that group (for results written as
-    whole groups, such as all sessions of a user)."""
-    last = df.groupBy(*group).agg(F.max("epoch").alias("_last"))
-    return df.join(last, group).where(F.col("epoch") == F.col("_last")).drop("_last", "epoch")
+def state_before(spark: SparkSession, root: str, schema: T.StructType, keys: list[str], epoch_id: int, whole_every: int) -> DataFrame:
+    """Per key, the latest row written before this micro-batch.
+
+    Every ``whole_every`` batches the table is also written whole to ``<root>_whole``, one row per key and
+    ordered by the first key. A batch reads the last whole table and the epochs since, so its work
+    doesn't grow with the age of the stream. A replayed batch reads and writes the same again.
+    """
+    start = epoch_id - epoch_id % whole_every
+    if start and start == epoch_id:
+        rows = latest(_epochs_between(spark, root, schema, start - whole_every, start), keys)
+        write_epoch(rows.repartitionByRange(keys[0]).sortWithinPartitions(keys[0]), f"{root}_whole", start - 1)
+    return latest(_epochs_between(spark, root, schema, start, epoch_id), keys)
+
+
+def _epochs_between(spark: SparkSession, root: str, schema: T.StructType, start: int, end: int) -> DataFrame:
+    """The whole table as of epoch ``start``, if there is one, and the rows of epochs start to end - 1."""
+    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    rows = spark.createDataFrame([], full)
+    for base, epochs in ((f"{root}_whole", [start - 1] if start else []), (root, range(start, end))):
+        if epochs:
+            rows = rows.unionByName(spark.read.schema(full).option("basePath", base).parquet(*(f"{base}/epoch={e}" for e in epochs)))
+    return rows

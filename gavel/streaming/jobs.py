@@ -26,7 +26,7 @@ from gavel.operators.carts import cart_values
 from gavel.operators.sessions import SESSION_GAP_SECONDS, sessionize
 from gavel.schema import TABLES
 from gavel.sources.tables import ensure_checkpoint_dir
-from gavel.streaming.epochs import latest, latest_group, read_epochs, write_epoch
+from gavel.streaming.epochs import latest, read_epochs, state_before, write_epoch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -247,19 +247,20 @@ SESSION_SCHEMA = T.StructType([
     T.StructField("session_end", T.TimestampType()), T.StructField("views", T.LongType()),
     T.StructField("items", T.LongType()),
 ])
+SESSION_KEYS = ["session_end", "user_id", "session_start"]
 
 
 def start_view_sessions(views: DataFrame, out: str, checkpoint: str, trigger=None,
-                        gap_seconds: int = SESSION_GAP_SECONDS) -> list[StreamingQuery]:
+                        gap_seconds: int = SESSION_GAP_SECONDS, whole_every: int = 20) -> list[StreamingQuery]:
     """Sessions that late views can merge.
 
     Each micro-batch keeps its new distinct views in a store partitioned by day (a repeat shares
     its original's day, so only the touched days are compared). For every user it touched, the
     stored sessions ending or starting within the gap of the batch's new views are the only ones
     that can change: their span together with the new views is re-sessionized from the store
-    (read only for those days), the user's other sessions are carried over, and the user's
-    sessions are written whole to the epoch. Work per batch follows the affected sessions, not
-    the users' histories.
+    (read only for those days). The epoch gets these sessions alone; one that was merged away is
+    written with 0 views. Sessions that ended before the batch's oldest view are not read, and
+    every ``whole_every`` batches the table of sessions is written whole (see ``state_before``).
     """
     spark = views.sparkSession
     store = f"{out}/views"
@@ -276,11 +277,12 @@ def start_view_sessions(views: DataFrame, out: str, checkpoint: str, trigger=Non
                     partition_by=["day"])
         new = read_epochs(spark, store, VIEW_SCHEMA, through=epoch_id).where(F.col("epoch") == epoch_id)
         spans = new.groupBy("user_id").agg(F.min("save_date").alias("_t0"), F.max("save_date").alias("_t1"))
-        old = latest_group(read_epochs(spark, sessions, SESSION_SCHEMA, before=epoch_id), ["user_id"]).join(
-            spans, "user_id")
+        oldest = new.agg(F.unix_micros(F.min("save_date"))).first()[0]
+        old = state_before(spark, sessions, SESSION_SCHEMA, SESSION_KEYS, epoch_id, whole_every).where(
+            F.col("session_end") >= F.timestamp_micros(F.lit(oldest).cast("long")) - gap)
         near = (F.col("session_end") >= F.col("_t0") - gap) & (F.col("session_start") <= F.col("_t1") + gap)
-        touched = old.where(near).groupBy("user_id").agg(
-            F.min("session_start").alias("_s"), F.max("session_end").alias("_e"))
+        old = old.where("views > 0").join(spans, "user_id").where(near).select(*SESSION_SCHEMA.names).checkpoint()
+        touched = old.groupBy("user_id").agg(F.min("session_start").alias("_s"), F.max("session_end").alias("_e"))
         bounds = spans.join(touched, "user_id", "left").select(
             "user_id", F.least("_t0", F.coalesce("_s", "_t0")).alias("_lo"),
             F.greatest("_t1", F.coalesce("_e", "_t1")).alias("_hi"),
@@ -291,14 +293,17 @@ def start_view_sessions(views: DataFrame, out: str, checkpoint: str, trigger=Non
             stored = stored.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
         span_views = stored.join(bounds, "user_id").where(F.col("save_date").between(F.col("_lo"), F.col("_hi")))
         redone = sessionize(span_views.select("viewed_item_id", "user_id", "item_id", "save_date"), gap_seconds)
-        kept = old.where(~near).select(*SESSION_SCHEMA.names)
-        write_epoch(kept.unionByName(redone.select(*SESSION_SCHEMA.names)), sessions, epoch_id)
+        before = old.withColumns({"views": F.lit(0).cast("long"), "items": F.lit(0).cast("long")})
+        changed = before.unionByName(redone.select(*SESSION_SCHEMA.names)).groupBy(*SESSION_KEYS).agg(
+            F.max("views").alias("views"), F.max("items").alias("items"))
+        write_epoch(changed, sessions, epoch_id)
 
     return [_start(views, "append", handle, f"{checkpoint}/sessions", trigger)]
 
 
 def view_sessions_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_group(read_epochs(spark, f"{out}/sessions", SESSION_SCHEMA), ["user_id"])
+    found = latest(read_epochs(spark, f"{out}/sessions", SESSION_SCHEMA), SESSION_KEYS)
+    return found.where("views > 0").select(*SESSION_SCHEMA.names)
 
 
 # ---- coupon redemptions --------------------------------------------------------------------
@@ -312,9 +317,9 @@ USES_SCHEMA = T.StructType([T.StructField("coupon_id", T.LongType()), T.StructFi
 
 
 def start_coupon_redemptions(orders: DataFrame, cart_item: DataFrame, discount_code: DataFrame, out: str,
-                             checkpoint: str, trigger=None) -> list[StreamingQuery]:
-    """Verdicts for orders as they arrive. The uses per coupon are a table written every
-    micro-batch; a batch reads the uses and the judged order ids of earlier batches only, so a
+                             checkpoint: str, trigger=None, whole_every: int = 20) -> list[StreamingQuery]:
+    """Verdicts for orders as they arrive. The uses per coupon are a table whose changed rows are
+    written every micro-batch, and which is written whole every ``whole_every`` batches; a batch reads the uses and the judged order ids of earlier batches only, so a
     replayed batch reproduces its own output. Verdicts are stored by UTC day of order_date: a
     repeated order has its original's day, so a batch compares its orders only with the verdicts
     of the days it holds. Within a batch, attempts are ordered by (order_date, order_id), as in
@@ -330,7 +335,7 @@ def start_coupon_redemptions(orders: DataFrame, cart_item: DataFrame, discount_c
         judged = read_epochs(spark, f"{out}/verdicts", VERDICT_SCHEMA, before=epoch_id).where(
             F.col("day").isin(days)).select("order_id")
         fresh = incoming.join(judged, "order_id", "left_anti")
-        uses = latest(read_epochs(spark, f"{out}/uses", USES_SCHEMA, before=epoch_id), ["coupon_id"])
+        uses = state_before(spark, f"{out}/uses", USES_SCHEMA, ["coupon_id"], epoch_id, whole_every)
         codes = discount_code.join(uses.withColumnRenamed("usage_count", "_used"), "coupon_id", "left").withColumn(
             "usage_count", F.coalesce("_used", F.col("usage_count"))
         ).drop("_used")

@@ -109,8 +109,8 @@ def test_every_user_gets_one_segment(spark, sf001):
 
 def test_co_views_same_for_light_and_blocked_users(spark, sf001):
     views = scan_table(spark, sf001, "viewed_items")
-    plain = sorted(map(tuple, co_viewed_items(views, heavy_items=10 ** 9).collect()))
-    blocked = sorted(map(tuple, co_viewed_items(views, heavy_items=3).collect()))
+    plain = sorted(map(tuple, co_viewed_items(views, block_items=10 ** 9).collect()))
+    blocked = sorted(map(tuple, co_viewed_items(views, block_items=3).collect()))
     assert plain == blocked and plain
 
 

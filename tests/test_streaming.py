@@ -65,10 +65,10 @@ def test_coupon_limit_holds_across_micro_batches_and_restarts(spark):
     runs = feed(spark, "customer_order", batches)
     source, root = next(runs)
     out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
-    S.run_to_end(S.start_coupon_redemptions(S.table_stream(spark, source, "customer_order"), lines, codes, out, checkpoint))
+    S.run_to_end(S.start_coupon_redemptions(S.table_stream(spark, source, "customer_order"), lines, codes, out, checkpoint, whole_every=2))
     for source, _ in runs:
         pass
-    S.run_to_end(S.start_coupon_redemptions(S.table_stream(spark, source, "customer_order"), lines, codes, out, checkpoint))
+    S.run_to_end(S.start_coupon_redemptions(S.table_stream(spark, source, "customer_order"), lines, codes, out, checkpoint, whole_every=2))
     got = {r.order_id: r.verdict for r in S.coupon_redemptions_result(spark, out).collect()}
     assert got == {1: "accepted", 2: "below_minimum", 3: "accepted", 4: "limit_reached", 5: "no_coupon"}
     all_orders = frame(spark, "customer_order", [r for b in batches for r in b])
@@ -90,10 +90,10 @@ def test_late_view_merges_sessions_and_others_stay(spark):
     runs = feed(spark, "viewed_items", batches)
     source, root = next(runs)
     out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
-    S.run_to_end(S.start_view_sessions(S.table_stream(spark, source, "viewed_items"), out, checkpoint))
+    S.run_to_end(S.start_view_sessions(S.table_stream(spark, source, "viewed_items"), out, checkpoint, whole_every=2))
     for source, _ in runs:
         pass
-    S.run_to_end(S.start_view_sessions(S.table_stream(spark, source, "viewed_items"), out, checkpoint))
+    S.run_to_end(S.start_view_sessions(S.table_stream(spark, source, "viewed_items"), out, checkpoint, whole_every=2))
     got = sorted(map(tuple, S.view_sessions_result(spark, out).collect()))
     rows = {r[0]: r for b in batches for r in b}.values()
     want = sorted(map(tuple, sessionize(frame(spark, "viewed_items", list(rows))).select(
