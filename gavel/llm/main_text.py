@@ -3,7 +3,8 @@
 Parser events are gathered into lines, one per block of the page, each with its text and number of
 tags. The ratio of text to tags, smoothed along the page with a Gaussian, tells prose from menus and
 lists of links: lines at or above the page's mean form the content clusters. The article, or else
-the box, that holds such lines is the main region and is kept whole, short lines included. Parts
+the smallest box that holds all such lines, is the main region and is kept whole, short lines and
+the boxes within it included. Parts
 that say what they are (navigation, page headers and footers, sidebars, forms, notices, adverts,
 comments) never count as content.
 """
@@ -49,7 +50,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, int, bool]] = []
         self.text: list[str] = []
-        self.tags = self.boxes = 0
+        self.tags = 0
+        self.around = [0]  # the next larger box of each box
         self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, True)]  # tag, box, region, content?
 
     def end_line(self) -> None:
@@ -85,8 +87,9 @@ class _Lines(HTMLParser):
             tag in HIDDEN or tag == "header" and not region or "hidden" in named or tag not in ("html", "body") and PARTS & set(_WORD.findall(said))
         )
         if content and tag in BOXES:
-            self.boxes += 1
-            box, region = self.boxes, self.boxes if tag in REGIONS and not region else region
+            self.around.append(box)
+            box = len(self.around) - 1
+            region = box if tag in REGIONS and not region else region
         if not content and self.open[-1][3]:
             self.end_line()
         self.open.append((tag, box, region, content))
@@ -120,6 +123,19 @@ def smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return np.convolve(np.pad(values, reach, mode="edge"), weights / weights.sum(), "valid")
 
 
+def boxes_within_common(boxes: set[int], around: list[int]) -> set[int]:
+    """The smallest box that holds all the given ones, and every box in it. A box has a larger number than those around it."""
+    boxes = set(boxes)
+    while len(boxes) > 1:
+        inner = max(boxes)
+        boxes.remove(inner)
+        boxes.add(around[inner])
+    for box in range(min(boxes) + 1, len(around)):
+        if around[box] in boxes:
+            boxes.add(box)
+    return boxes
+
+
 def main_text(html: str | None) -> str:
     """Text of the page's article: blocks in page order joined by one space, white space within a
     block turned into one space. Null, empty and text-free pages give an empty string."""
@@ -134,7 +150,7 @@ def main_text(html: str | None) -> str:
     content = np.array([x[4] for x in lines])
     chosen = content & (ratio >= min(ratio.mean(), ratio[content].max()))
     regions = {x[3] for x, own in zip(lines, chosen) if own and x[3]}
-    boxes = {x[2] for x, own in zip(lines, chosen) if own}
+    boxes = boxes_within_common({x[2] for x, own in zip(lines, chosen) if own}, parser.around)
     return " ".join(text for text, _, box, region, own in lines if own and (region in regions if regions else box in boxes))
 
 

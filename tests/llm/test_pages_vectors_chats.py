@@ -5,7 +5,7 @@ import json
 import numpy as np
 
 from gavel.llm.hashing_index import nearest_vectors
-from gavel.llm.main_text import extract_main_text
+from gavel.llm.main_text import extract_main_text, main_text
 from gavel.llm.resharding import min_cost_transfers, reshard
 from gavel.llm.tool_calls import canonical_json, link_tool_calls, schema_error
 
@@ -24,6 +24,14 @@ def test_main_text(spark):
     assert found == {i: (text, len(text)) for i, text in enumerate(PAGES.values())}
 
 
+def test_short_parts_of_a_plain_box_stay():
+    long = [f"<p>{PROSE * 5}</p>"] * 10
+    parts = "<ul><li>One</li></ul><table><tr><td>Two</table><blockquote>Three</blockquote><div><h2>Four</h2></div>"
+    html = f"<div><a>Home</a></div><div>{''.join(long)}{parts}{''.join(long)}</div><div><a>Legal</a></div>"
+    prose = " ".join([PROSE * 5] * 10)
+    assert main_text(html) == f"{prose} One Two Three Four {prose}"
+
+
 def test_transfers_move_the_fewest_bytes():
     sizes, capacities = [10, 20, 5], [8, 8, 8, 11]
     moves = min_cost_transfers(sizes, capacities)
