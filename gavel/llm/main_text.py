@@ -6,7 +6,7 @@ lists of links: lines at or above the page's mean form the content clusters. The
 the smallest box that holds all such lines, is the main region and is kept whole, short lines and
 the boxes within it included. Parts
 that say what they are (navigation, page headers and footers, sidebars, forms, notices, adverts,
-comments) never count as content.
+comments) don't count as content, unless a form or a name encloses most of the page's prose.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ BOXES = frozenset(
     " table ul".split()
 )
 HIDDEN = frozenset(
-    "aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg template"
+    "aside audio button canvas dialog footer head iframe menu nav noscript object script select style svg template"
     " textarea title video".split()
 )
 #: Words in class, id or role that name a part which isn't the article.
@@ -40,24 +40,45 @@ PARTS = frozenset(
     " notification pagination popup promo promotion related replies reply respond search share sharing sidebar signup"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
-_WORD = re.compile(r"[A-Za-z]+")
+#: Words that leave the meaning of a part's name as it is, as in site-footer or comment-list.
+PLAIN = frozenset(
+    "area bar block body box button buttons container form item items link links list main page post posts primary"
+    " secondary section site slot top wrapper".split()
+)
+REPLIES = frozenset("comment comments disqus replies reply respond".split())
+_WORD = re.compile(r"[a-z]+")
+
+
+def part_words(names: str) -> set[str]:
+    """Words of PARTS in those names that say nothing else: site-footer names a footer, has-sidebar no sidebar."""
+    found = set()
+    for name in names.lower().split():
+        words = set(_WORD.findall(name))
+        if words <= PARTS | PLAIN:
+            found |= words & PARTS
+    return found
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, box, region, content?) per line."""
+    """Collects (text, tags, box, region, part) per line.
+
+    ``part`` is the innermost form or named part around the line, 0 outside of all, or -1 where the
+    line is never content.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int, bool]] = []
+        self.lines: list[tuple[str, int, int, int, int]] = []
         self.text: list[str] = []
         self.tags = 0
         self.around = [0]  # the next larger box of each box
-        self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, True)]  # tag, box, region, content?
+        self.parts = [(0, False)]  # the next larger part of each part, and whether it holds comments
+        self.open: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]  # tag, box, region, part
 
-    def end_line(self) -> None:
+    def end_line(self, place: tuple[str, int, int, int] | None = None) -> None:
         text = " ".join("".join(self.text).split())
         if text or self.tags:
-            self.lines.append((text, self.tags, *self.open[-1][1:]))
+            self.lines.append((text, self.tags, *(place or self.open[-1])[1:]))
         self.text, self.tags = [], 0
 
     def close_to(self, tags: frozenset | set, through: frozenset) -> None:
@@ -80,19 +101,22 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        _, box, region, content = self.open[-1]
+        _, box, region, part = self.open[-1]
         named = dict(attrs)
-        said = " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()
-        content = content and not (
-            tag in HIDDEN or tag == "header" and not region or "hidden" in named or tag not in ("html", "body") and PARTS & set(_WORD.findall(said))
-        )
-        if content and tag in BOXES:
+        if tag in HIDDEN or tag == "header" and not region or "hidden" in named:
+            part = -1
+        elif part >= 0 and tag not in ("html", "body"):
+            words = part_words(" ".join(named.get(k) or "" for k in ("class", "id", "role")))
+            if words or tag == "form":
+                self.parts.append((part, self.parts[part][1] or bool(words & REPLIES)))
+                part = len(self.parts) - 1
+        if part >= 0 and tag in BOXES:
             self.around.append(box)
             box = len(self.around) - 1
             region = box if tag in REGIONS and not region else region
-        if not content and self.open[-1][3]:
+        if part != self.open[-1][3]:
             self.end_line()
-        self.open.append((tag, box, region, content))
+        self.open.append((tag, box, region, part))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -103,9 +127,10 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        if tag not in INLINE or not self.open[-1][3]:
-            self.end_line()
+        place = self.open[-1]
         self.close_to({tag}, frozenset() if tag in BOXES or tag in HIDDEN else BOXES)
+        if tag not in INLINE or self.open[-1][3] != place[3]:
+            self.end_line(place)
 
     def handle_data(self, data):
         self.text.append(data)
@@ -136,6 +161,25 @@ def boxes_within_common(boxes: set[int], around: list[int]) -> set[int]:
     return boxes
 
 
+def content_parts(lines: list[tuple[str, int, int, int, int]], parts: list[tuple[int, bool]]) -> set[int]:
+    """The part that holds most of the page's prose, and those around it.
+
+    Comments may outweigh the article, so they count only where a page has nothing else.
+    """
+    lines = [x for x in lines if x[4] >= 0]
+    lines = [x for x in lines if not parts[x[4]][1]] or lines
+    mean = sum(len(text) / max(tags, 1) for text, tags, *_ in lines) / max(len(lines), 1)
+    prose = {0: 0}
+    for text, tags, _, _, part in lines:
+        if len(text) / max(tags, 1) >= mean:
+            prose[part] = prose.get(part, 0) + len(text)
+    part, found = max(prose, key=prose.get), {0}
+    while part:
+        found.add(part)
+        part = parts[part][0]
+    return found
+
+
 def main_text(html: str | None) -> str:
     """Text of the page's article: blocks in page order joined by one space, white space within a
     block turned into one space. Null, empty and text-free pages give an empty string."""
@@ -144,6 +188,8 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_line()
     lines = [x for x in parser.lines if x[0]]
+    shown = content_parts(lines, parser.parts)
+    lines = [(*x, part in shown) for *x, part in lines]
     if not any(content for *_, content in lines):
         return ""
     ratio = smooth(np.array([len(text) / max(tags, 1) if content else 0.0 for text, tags, _, _, content in lines]))

@@ -32,6 +32,19 @@ def test_short_parts_of_a_plain_box_stay():
     assert main_text(html) == f"{prose} One Two Three Four {prose}"
 
 
+def test_names_and_forms_around_the_article_do_not_hide_it():
+    article = f"<p>{PROSE * 4} <b>All</b> of it.</p><p>Short.</p>"
+    text = f"{PROSE * 4} All of it. Short."
+    aside = f"<div class='site-footer'>{PROSE}</div><ol class='comment-list'><li>{PROSE * 9}</li></ol>"
+    for page in (
+        "<div class='content has-sidebar'>{}</div>", "<article class='post comments-open'>{}</article>", "<form>{}</form>",
+        "<div class='modal'><form id=page>{}</form></div>", "<div class=widget><div>{}</div></div>",
+    ):
+        assert main_text(page.format(article + aside)) == text, page
+        assert main_text(page.format(article) + aside) == text, page
+    assert main_text(f"<div>{article}</div><form>Name <b>Mail</b></form>{aside}") == text
+
+
 def test_transfers_move_the_fewest_bytes():
     sizes, capacities = [10, 20, 5], [8, 8, 8, 11]
     moves = min_cost_transfers(sizes, capacities)
