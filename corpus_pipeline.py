@@ -7,7 +7,7 @@ stays, passages repeated across documents are cut out, and what is left is packe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavel.llm.byte_bpe import read_ranks
@@ -26,13 +26,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates, and one row of each document."""
     kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    return docs.join(kept, "doc_id", "left_semi").withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages that occur more than once out of the texts; n_chars follows the text."""
+    """Cuts passages that occur more than once out of the texts; n_chars follows the text. Documents need distinct ids."""
     texts = drop_repeated_passages(docs).select("doc_id", "text", F.length("text").cast("long").alias("n_chars"))
     return docs.drop("text", "n_chars").join(texts, "doc_id").select(*docs.columns)
 
