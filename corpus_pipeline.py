@@ -20,8 +20,14 @@ from gavel.sources.tables import new_output_path, write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rejects documents whose quality score, learned from ``labels``, is below the bound."""
+    """Rejects documents whose quality score, learned from ``labels``, is below the bound.
+
+    Where the labels teach no rule (none fits a document, or all say the same), nothing tells good texts from bad
+    ones, and all documents stay.
+    """
     model = fit_rules(docs, table(spark, sf_dir, "labels"))
+    if not model.rules:
+        return docs
     return score_documents(docs, model).where(F.col("quality_score") >= GOOD).select(*docs.columns)
 
 

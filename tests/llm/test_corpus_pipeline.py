@@ -1,5 +1,7 @@
 """Stages from documents to sequences on small made-up rows."""
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -10,3 +12,10 @@ def test_a_repeated_row_keeps_its_text_once(spark):
     kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
     found = corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()
     assert sorted(map(tuple, found)) == sorted(rows[:2])
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(99, 1), (98, 0)]])
+def test_all_documents_stay_without_a_label_to_learn_from(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, "A clean text."), (2, None)], "doc_id long, text string")
+    assert corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == 2
