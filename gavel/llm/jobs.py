@@ -14,8 +14,9 @@ from gavel.llm.jaccard_join import near_duplicates
 from gavel.llm.main_text import extract_main_text
 from gavel.llm.packing import pack_documents
 from gavel.llm.quality_rules import fit_rules, score_documents
-from gavel.llm.resharding import reshard
+from gavel.llm.resharding import write_affected_shards
 from gavel.llm.substring_dedup import drop_repeated_passages
+from gavel.sources.tables import new_output_path
 
 GOOD = 0.7
 
@@ -31,7 +32,7 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents over 24 shards of nearly equal bytes, moved from 16 with the fewest bytes."""
-    return reshard(table(spark, folder, "documents")).select(
+    return write_affected_shards(table(spark, folder, "documents"), new_output_path(spark, "shards")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
     )
 

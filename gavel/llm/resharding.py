@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavel.sources.tables import write_table
+
 BLOCKS = 64
 PARTS = 16
 
@@ -107,21 +109,21 @@ def place_blocks(blocks: dict[tuple, int], moves: dict[tuple[int, int], int], sh
     return place
 
 
-def reshard(documents: DataFrame, shards: int = 24, old_shards: int = 16) -> DataFrame:
-    """Spreads documents over ``shards`` shards of nearly equal bytes, moving the fewest.
+def _measures() -> list[Column]:
+    """A text's UTF-8 bytes plus 8, and its checksum."""
+    return [
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+    ]
 
-    documents (doc_id, text[, shard]) -> doc_id, size, text_crc32, old_shard, shard, slot. Where
-    the input has no column ``shard``, documents are taken to lie in ``old_shards`` shards by
-    their text's checksum. ``size`` is the text's UTF-8 bytes (null: none) plus 8; ``slot`` numbers
-    a shard's documents from 0 without gaps. Equal texts of one present shard stay together unless
-    they outweigh a whole new shard. Other columns are ignored; repeated rows each get a slot.
-    """
+
+def _place(documents: DataFrame, shards: int, old_shards: int) -> tuple[DataFrame, list[int]]:
+    """Every document (``row``) with its block and new shard, and the shards that gain or lose a document."""
     spark = documents.sparkSession
-    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    size, crc = _measures()
     present = F.col("shard").cast("int") if "shard" in documents.columns else (crc % old_shards).cast("int")
     rows = documents.select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
-        crc.alias("text_crc32"), present.alias("old_shard"),
+        "doc_id", size, crc, present.alias("old_shard"), F.struct(*documents.columns).alias("row"),
     ).withColumns({
         "block": F.pmod(F.xxhash64("text_crc32"), F.lit(BLOCKS)).cast("int"),
         "part": F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"),
@@ -147,28 +149,44 @@ def reshard(documents: DataFrame, shards: int = 24, old_shards: int = 16) -> Dat
         table.append((*key, j, offset[j]))
         offset[j] += r["n"]
     moved = spark.createDataFrame(table, "old_shard int, block int, part int, shard int, first long")
-    order = Window.partitionBy("old_shard", "block", "part").orderBy("doc_id", "text_crc32", "size")
-    return (
-        rows.withColumn("place", F.row_number().over(order))
-        .join(F.broadcast(moved), ["old_shard", "block", "part"])
-        .select("doc_id", "size", "text_crc32", "old_shard", "shard", (F.col("first") + F.col("place") - 1).alias("slot"))
-    )
+    changed = {k for i, _, _, j, _ in table if i != j for k in (i, j) if k < shards}
+    return rows.join(F.broadcast(moved), ["old_shard", "block", "part"]), sorted(changed)
+
+
+def _with_slots(placed: DataFrame) -> DataFrame:
+    order = Window.partitionBy("shard", "part", "old_shard", "block").orderBy("doc_id", "text_crc32", "size")
+    return placed.withColumn("slot", F.col("first") + F.row_number().over(order) - 1)
+
+
+COLUMNS = ["doc_id", "size", "text_crc32", "old_shard", "shard", "slot"]
+
+
+def reshard(documents: DataFrame, shards: int = 24, old_shards: int = 16) -> DataFrame:
+    """Spreads documents over ``shards`` shards of nearly equal bytes, moving the fewest.
+
+    documents (doc_id, text[, shard]) -> doc_id, size, text_crc32, old_shard, shard, slot. Where
+    the input has no column ``shard``, documents are taken to lie in ``old_shards`` shards by
+    their text's checksum. ``size`` is the text's UTF-8 bytes (null: none) plus 8; ``slot`` numbers
+    a shard's documents from 0 without gaps. Equal texts of one present shard stay together unless
+    they outweigh a whole new shard. Other columns are ignored; repeated rows each get a slot.
+    """
+    return _with_slots(_place(documents, shards, old_shards)[0]).select(*COLUMNS)
 
 
-def write_affected_shards(documents: DataFrame, placement: DataFrame, path: str) -> DataFrame:
-    """Writes anew, under the new folder ``path``, the shards that gain or lose a document.
+def write_affected_shards(documents: DataFrame, path: str, shards: int = 24, old_shards: int = 16) -> DataFrame:
+    """Places documents as ``reshard`` does and writes anew, under the new folder ``path``, the shards
+    that gain or lose a document.
 
-    documents (doc_id, ...), placement of ``reshard`` -> shard, path of its files (null: the shard
-    is untouched and its present files stay). Documents need distinct ids.
+    Files lie in a folder per shard and hold all columns of the documents, their slot and their old
+    shard. Returns the columns of ``reshard``, read from the files for the shards written; the
+    others keep their present files. The texts are moved once, to the tasks that write them.
     """
-    changed = placement.where(F.col("shard") != F.col("old_shard")).select(
-        F.explode(F.array("shard", "old_shard")).alias("shard")
-    ).distinct()
-    target = placement.select("doc_id", "shard").join(F.broadcast(changed), "shard")
-    (
-        documents.drop("shard").join(target, "doc_id").repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
-        .write.mode("errorifexists").partitionBy("shard").parquet(path)
-    )
-    return placement.select("shard").distinct().join(changed.withColumn("new", F.lit(True)), "shard", "left").select(
-        "shard", F.when(F.col("new"), F.concat(F.lit(f"{path}/shard="), F.col("shard").cast("string"))).alias("path")
-    )
+    placed, changed = _place(documents, shards, old_shards)
+    affected = F.col("shard").isin(changed)
+    kept = _with_slots(placed).where(~affected).select(*COLUMNS)
+    if not changed:
+        return kept
+    own = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("slot", "old_shard", "shard")]
+    moved = _with_slots(placed.where(affected).repartition("shard", "part")).select(*own, "old_shard", "slot", "shard")
+    written = write_table(moved, path, ["shard"]).select("doc_id", *_measures(), "old_shard", "shard", "slot")
+    return written if len(changed) == shards else written.unionByName(kept)

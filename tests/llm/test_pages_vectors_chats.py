@@ -6,7 +6,7 @@ import numpy as np
 
 from gavel.llm.hashing_index import nearest_vectors
 from gavel.llm.main_text import extract_main_text, main_text
-from gavel.llm.resharding import min_cost_transfers, reshard
+from gavel.llm.resharding import min_cost_transfers, reshard, write_affected_shards
 from gavel.llm.tool_calls import canonical_json, link_tool_calls, schema_error
 
 PROSE = "The river rose in the night and took the old bridge with it."
@@ -64,6 +64,20 @@ def test_shards_are_even_and_slots_gapless(spark, odd_documents, no_documents):
     assert reshard(no_documents).count() == 0
 
 
+def test_affected_shards_are_written_whole(spark, odd_documents, tmp_path):
+    docs = odd_documents.union(odd_documents)
+    found = write_affected_shards(docs, f"{tmp_path}/new", 3, 2)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, reshard(docs, 3, 2).collect()))
+    files = spark.read.parquet(f"{tmp_path}/new")
+    assert files.select(docs.columns).exceptAll(docs).isEmpty()
+    places = reshard(docs, 3, 2).join(files.select("shard").distinct(), "shard").select("doc_id", "shard", "slot")
+    assert sorted(map(tuple, files.select("doc_id", "shard", "slot").collect())) == sorted(map(tuple, places.collect()))
+    # Only shards 0 and 1 exchange a document; shard 2 keeps its files.
+    uneven = spark.createDataFrame([(i, "x" * 92, s) for i, s in enumerate([0] * 30 + [1] * 10 + [2] * 20)], "doc_id long, text string, shard int")
+    assert write_affected_shards(uneven, f"{tmp_path}/some", 3).count() == 60
+    assert {r.shard for r in spark.read.parquet(f"{tmp_path}/some").select("shard").distinct().collect()} == {0, 1}
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(3000, 16)).astype("float32")
