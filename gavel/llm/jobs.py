@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.llm.best_fit import best_fit_documents
 from gavel.llm.byte_bpe import encode_documents, read_ranks
+from gavel.llm.filter_audit import audit_filters
 from gavel.llm.fingerprints import fingerprint_edits
 from gavel.llm.hashing_index import nearest_vectors
 from gavel.llm.jaccard_join import near_duplicates
@@ -16,6 +18,7 @@ from gavel.llm.packing import pack_documents
 from gavel.llm.quality_rules import fit_rules, score_documents
 from gavel.llm.resharding import write_affected_shards
 from gavel.llm.substring_dedup import drop_repeated_passages
+from gavel.llm.vector_codes import compress_vectors
 from gavel.sources.tables import new_output_path
 
 GOOD = 0.7
@@ -77,3 +80,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     return pack_documents(table(spark, folder, "documents"), read_ranks(vocabulary("byte_bpe_50k.tiktoken")))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every language, in all 120 orders."""
+    return audit_filters(spark, f"{folder.rstrip('/')}/documents.parquet", table(spark, folder, "labels"))
+
+
+def best_fit_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in as few training sequences of 1,024 tokens as possible, cutting only longer ones."""
+    return best_fit_documents(table(spark, folder, "documents"), read_ranks(vocabulary("byte_bpe_50k.tiktoken")))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in four bytes, with what that loses per vector and label."""
+    return compress_vectors(table(spark, folder, "embeddings"))

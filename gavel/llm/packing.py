@@ -53,10 +53,11 @@ def pack_histogram(counts: dict[int, int], capacity: int) -> Counter:
     return sum(packs.values(), Counter())
 
 
-def token_pieces(documents: DataFrame, ranks: dict[bytes, int], length: int = 1024, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
+def token_pieces(documents: DataFrame, ranks: dict[bytes, int], length: int = 1024, end_id: int = 0, keep_ids: bool = False, short_first: bool = False) -> DataFrame:
     """Cuts tokenised texts: documents (doc_id, text) -> doc_id, start, length, ids_crc32,
     doc_tokens[, ids], one row per piece. ``ranks`` is a byte-level BPE vocabulary; ``end_id``
-    follows each document's ids. Names of special tokens are ordinary text."""
+    follows each document's ids. Names of special tokens are ordinary text. The last piece of a document may be
+    short, or the first one with ``short_first``."""
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
     schema = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long" + ", ids array<int>" * keep_ids
     end = np.array([end_id], "<u4").tobytes()
@@ -69,8 +70,10 @@ def token_pieces(documents: DataFrame, ranks: dict[bytes, int], length: int = 10
                 out = []
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     ids = array("I", encode(text or "")).tobytes() + end
-                    for at in range(0, len(ids), 4 * length):
-                        piece = ids[at : at + 4 * length]
+                    spare = -len(ids) % (4 * length) if short_first else 0
+                    for end_at in range(4 * length - spare, len(ids) + 4 * length, 4 * length):
+                        at = max(0, end_at - 4 * length)
+                        piece = ids[at:end_at]
                         row = (doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
                         out.append(row + (memoryview(piece).cast("I").tolist(),) if keep_ids else row)
                 kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
