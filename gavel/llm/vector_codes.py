@@ -25,16 +25,19 @@ SCALE = 1024
 class CellCache:
     """Finds the nearest of a part's codebook entries (rows of integers); ties go to the first."""
 
-    def __init__(self, entries: np.ndarray, step: int = 64, cells: int = 1 << 17):
+    def __init__(self, entries: np.ndarray, step: int = 32, cells: int = 1 << 17):
         self.entries, self.step, self.limit, self.known = entries, step, cells, {}
 
     def _learn(self, cells: np.ndarray) -> None:
-        for chunk in np.array_split(cells, -(-len(cells) // 256)):
-            low = chunk[:, None] * self.step
-            below, above = self.entries - low, self.entries - (low + self.step - 1)
-            near = np.maximum(np.maximum(-below, above), 0)
-            far = np.maximum(np.abs(below), np.abs(above))
-            near, far = (near * near).sum(axis=2), (far * far).sum(axis=2)
+        for chunk in np.array_split(cells, -(-len(cells) // 1024)):
+            near = far = 0
+            # Cells share their few coordinates on an axis, so its share of the bounds is worked out once for each.
+            for axis, entry in zip(chunk.T, self.entries.T):
+                at, cell = np.unique(axis, return_inverse=True)
+                below = entry - at[:, None] * self.step
+                above = below - (self.step - 1)
+                near = near + (np.maximum(np.maximum(-below, above), 0) ** 2)[cell]
+                far = far + (np.maximum(np.abs(below), np.abs(above)) ** 2)[cell]
             left = np.packbits(near <= far.min(axis=1, keepdims=True), axis=1)
             self.known.update(zip(map(bytes, chunk), left))
 
