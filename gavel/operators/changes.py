@@ -176,7 +176,8 @@ def rekey_cascade(db: Snapshot, mapping: DataFrame) -> tuple[Snapshot, DataFrame
     """Change primary keys and carry them along references that follow key changes.
 
     mapping: table_name, old_key, new_key. A key is blocked when a reference that does not follow
-    key changes points at it, or when its new value already exists in its table.
+    key changes points at it, when its new value already exists in its table, or when several keys
+    would get the same new value.
     """
     refs = _references(db)
     checks = []
@@ -185,12 +186,13 @@ def rekey_cascade(db: Snapshot, mapping: DataFrame) -> tuple[Snapshot, DataFrame
         key = _single_key(table)
         existing = db[table].select(F.col(key).alias("_existing")).distinct()
         collide = m.join(existing, m.new_key == existing._existing, "left_semi").select("old_key")
+        shared = m.join(m.groupBy("new_key").agg(F.count("*").alias("_n")).where("_n > 1"), "new_key", "left_semi").select("old_key")
         pinned = [
             db[r.child].where(F.col(r.column).isNotNull()).select(F.col(r.column).alias("old_key")).distinct()
             .join(m.select("old_key"), "old_key", "left_semi")
             for r in refs if r.parent == table and not r.follows_key_change
         ]
-        blocked = reduce(DataFrame.unionByName, [collide, *pinned]).distinct().withColumn("_blocked", F.lit(True))
+        blocked = reduce(DataFrame.unionByName, [collide, shared, *pinned]).distinct().withColumn("_blocked", F.lit(True))
         checks.append(
             m.join(blocked, "old_key", "left").select(
                 F.lit(table).alias("table_name"), "old_key", "new_key",
@@ -199,6 +201,12 @@ def rekey_cascade(db: Snapshot, mapping: DataFrame) -> tuple[Snapshot, DataFrame
         )
     ensure_checkpoint_dir(mapping.sparkSession)
     verdicts = reduce(DataFrame.unionByName, checks).checkpoint()
+    return _move_keys(db, verdicts), verdicts
+
+
+def _move_keys(db: Snapshot, verdicts: DataFrame) -> Snapshot:
+    """The tables with all applied key changes made at once, in keys and in the references that follow them."""
+    refs = _references(db)
     applied = verdicts.where(F.col("status") == "applied")
     new_frames = {}
     for table in db.frames:
@@ -214,4 +222,41 @@ def rekey_cascade(db: Snapshot, mapping: DataFrame) -> tuple[Snapshot, DataFrame
                 column, F.coalesce(f"_n{i}", column)
             ).drop(f"_o{i}", f"_n{i}")
         new_frames[table] = df.select(*db[table].columns)
-    return Snapshot(new_frames), verdicts
+    return Snapshot(new_frames)
+
+
+def rekey_permutation(db: Snapshot, mapping: DataFrame) -> tuple[Snapshot, DataFrame]:
+    """Changes primary keys like ``rekey_cascade``, but a key may take the place of one that moves away.
+
+    So keys can be swapped or shifted. A key whose new place is held by a blocked one is blocked too. That
+    passes along chains of keys, however long, in steps that double: each key looks at the one whose place it
+    needs, then at the one two places on, then four, until no further key is blocked.
+    """
+    refs, spark = _references(db), mapping.sparkSession
+    ensure_checkpoint_dir(spark)
+    moves = []
+    for table in sorted(db.frames):
+        m = mapping.where(F.col("table_name") == table).select("old_key", "new_key").distinct()
+        stored = db[table].select(F.col(_single_key(table)).alias("new_key")).distinct().withColumn("_held", F.lit(True))
+        leaving = m.select(F.col("old_key").alias("new_key"), F.lit(True).alias("_leaving")).distinct()
+        once = lambda by: m.groupBy(by).agg((F.count("*") > 1).alias(f"_{by}_shared"))
+        m = m.join(stored, "new_key", "left").join(leaving, "new_key", "left").join(once("new_key"), "new_key").join(once("old_key"), "old_key")
+        blocked = F.col("_new_key_shared") | F.col("_old_key_shared") | (F.col("_held").isNotNull() & F.col("_leaving").isNull())
+        for i, r in enumerate(r for r in refs if r.parent == table and not r.follows_key_change):
+            used = db[r.child].select(F.col(r.column).alias("old_key"), F.lit(True).alias(f"_used{i}")).distinct()
+            m = m.join(used, "old_key", "left")
+            blocked = blocked | F.col(f"_used{i}").isNotNull()
+        moves.append(m.select(F.lit(table).alias("table_name"), "old_key", "new_key", blocked.alias("blocked"),
+                              F.when(F.col("_held"), F.col("new_key")).alias("needs")))
+    moves = reduce(DataFrame.unionByName, moves).checkpoint()
+    count = moves.where("blocked").count()
+    while count:
+        ahead = moves.groupBy("table_name", F.col("old_key").alias("needs")).agg(F.max("blocked").alias("_blocked"), F.max("needs").alias("_needs"))
+        moves = moves.join(ahead, ["table_name", "needs"], "left").select(
+            "table_name", "old_key", "new_key", (F.col("blocked") | F.coalesce("_blocked", F.lit(False))).alias("blocked"), F.col("_needs").alias("needs")
+        ).checkpoint()
+        before, count = count, moves.where("blocked").count()
+        if count == before:
+            break
+    verdicts = moves.select("table_name", "old_key", "new_key", F.when(F.col("blocked"), "blocked").otherwise("applied").alias("status"))
+    return _move_keys(db, verdicts), verdicts

@@ -175,13 +175,13 @@ def order_payable(customer_order: DataFrame, cart_item: DataFrame, discount_code
         "coupon_id", F.col("item_id").alias("coupon_item"), "discount_type", "discount_value"
     ).dropDuplicates(["coupon_id"])
     accepted = verdicts.where(F.col("verdict") == "accepted").select("order_id", F.lit(True).alias("accepted"))
-    lines = cart_lines(cart_item).select("cart_id", F.col("item_id").alias("line_item"), "line_value")
-    o = orders.join(coupons, "coupon_id", "left").join(accepted, "order_id", "left")
-    per_order = o.join(lines, "cart_id", "left").groupBy(
-        "order_id", "coupon_item", "discount_type", "discount_value", "accepted"
-    ).agg(
-        money(F.coalesce(F.sum("line_value"), F.lit(0))).alias("subtotal"),
-        money(F.coalesce(F.sum(F.when(F.col("line_item") == F.col("coupon_item"), F.col("line_value"))), F.lit(0))).alias("item_base"),
+    # Lines are summed per cart and item before they meet orders; only a coupon bound to an item needs that item's sum.
+    goods = cart_values(cart_item).select("cart_id", F.col("value").alias("subtotal"))
+    per_item = cart_lines(cart_item).groupBy("cart_id", F.col("item_id").alias("coupon_item")).agg(money(F.sum("line_value")).alias("item_base"))
+    per_order = (
+        orders.join(coupons, "coupon_id", "left").join(accepted, "order_id", "left")
+        .join(goods, "cart_id", "left").join(per_item, ["cart_id", "coupon_item"], "left")
+        .withColumns({c: money(F.coalesce(c, F.lit(0))) for c in ("subtotal", "item_base")})
     )
     base = F.when(F.col("coupon_item").isNull(), F.col("subtotal")).otherwise(F.col("item_base"))
     raw = (

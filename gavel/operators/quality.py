@@ -17,17 +17,17 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from gavel.functions.columns import row_key
-from gavel.schema import ENUMS, ROW_RULES, TABLES, carried_references
+from gavel.schema import ENUMS, ROW_RULES, TABLES, Snapshot, carried_references
 
-def _failures(name: str, df: DataFrame, flagged: list[tuple[str, object]]) -> DataFrame | None:
-    """One scan of df: rule names whose condition holds, exploded, distinct."""
+def failures(name: str, df: DataFrame, flagged: list[tuple[str, object]], *kept: str) -> DataFrame | None:
+    """One scan of df: rule names whose condition holds, exploded, distinct. ``kept`` columns come last."""
     if not flagged:
         return None
     t = TABLES[name]
     rules = F.array(*[F.when(cond, F.lit(rule)) for rule, cond in flagged])
     return (
-        df.select(row_key(df.schema, t.key).alias("row_key"), F.explode(F.array_compact(rules)).alias("rule"))
-        .select(F.lit(name).alias("table_name"), "rule", "row_key")
+        df.select(row_key(df.schema, t.key).alias("row_key"), F.explode(F.array_compact(rules)).alias("rule"), *kept)
+        .select(F.lit(name).alias("table_name"), "rule", "row_key", *kept)
         .distinct()
     )
 
@@ -40,26 +40,26 @@ def _union(frames) -> DataFrame:
     return out
 
 
+def required_rules(name: str) -> list[tuple[str, F.Column]]:
+    return [(f"not_null:{c.name}", F.col(c.name).isNull()) for c in TABLES[name].columns if c.required]
+
+
+def domain_rules(name: str) -> list[tuple[str, F.Column]]:
+    return [(f"enum:{column}", ~F.col(column).isin(*values)) for (table, column), values in ENUMS.items() if table == name]
+
+
+def row_rules(name: str) -> list[tuple[str, F.Column]]:
+    return [(rule, ~F.expr(predicate)) for table, rule, predicate in ROW_RULES if table == name]
+
+
 def check_not_null(db) -> DataFrame:
     """Required columns holding NULL, key columns included."""
-    out = []
-    for name in db.frames:
-        t = TABLES[name]
-        df = db[name]
-        out.append(_failures(name, df, [(f"not_null:{c.name}", F.col(c.name).isNull()) for c in t.columns if c.required]))
-    return _union(out)
+    return _union([failures(name, db[name], required_rules(name)) for name in db.frames])
 
 
 def check_enums(db) -> DataFrame:
     """State and kind values outside their declared domains; exact, case-sensitive; NULL passes."""
-    out = []
-    for name in db.frames:
-        rules = [
-            (f"enum:{col}", ~F.col(col).isin(*values))
-            for (table, col), values in ENUMS.items() if table == name
-        ]
-        out.append(_failures(name, db[name], rules))
-    return _union(out)
+    return _union([failures(name, db[name], domain_rules(name)) for name in db.frames])
 
 
 def check_type_bounds(db) -> DataFrame:
@@ -68,19 +68,29 @@ def check_type_bounds(db) -> DataFrame:
     for name in db.frames:
         t = TABLES[name]
         rules = [(f"length:{c.name}", F.char_length(c.name) > c.bound) for c in t.columns if c.bound]
-        out.append(_failures(name, db[name], rules))
+        out.append(failures(name, db[name], rules))
     return _union(out)
 
 
-def check_row_rules(db) -> DataFrame:
-    """Declared row checks that evaluate to false (NULL passes)."""
+def check_number_bounds(db) -> DataFrame:
+    """Numbers too large for their column's declared type, in tables read as they were delivered.
+
+    rule is 'range:' and the column. Decimals with more places than declared only lose those places and pass,
+    as do NULL and columns that a table lacks.
+    """
     out = []
     for name in db.frames:
-        rules = [(rule, ~F.expr(pred)) for table, rule, pred in ROW_RULES if table == name]
-        out.append(_failures(name, db[name], rules))
+        df = db[name]
+        numbers = [c for c in TABLES[name].columns if isinstance(c.dtype, T.NumericType) and c.name in df.columns]
+        out.append(failures(name, df, [(f"range:{c.name}", F.col(c.name).isNotNull() & F.col(c.name).try_cast(c.dtype).isNull()) for c in numbers]))
     return _union(out)
 
 
+def check_row_rules(db) -> DataFrame:
+    """Declared row checks that evaluate to false (NULL passes)."""
+    return _union([failures(name, db[name], row_rules(name)) for name in db.frames])
+
+
 def _row_digest(df: DataFrame) -> list[F.Column]:
     """Two 64-bit hashes that tell rows apart. Hashing skips NULLs, so their places are hashed too."""
     nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
@@ -123,6 +133,15 @@ def check_unique(db) -> DataFrame:
     return _union(out)
 
 
+def check_wallets_and_addresses(db) -> DataFrame:
+    """Audits addresses, the wallets' ledger and shipments' addresses, with user_account and payment_transaction
+    as parents: dangling references, kinds and states outside their domains, amounts not above 0, and users
+    with several wallets."""
+    ledger = Snapshot({"wallet_transaction": db["wallet_transaction"]})
+    wallets = Snapshot({"wallet": db["wallet_transaction"].select("wallet_id", "user_id").distinct()})
+    return _union([check_foreign_keys(db), check_enums(ledger), check_row_rules(ledger), check_unique(wallets)])
+
+
 def check_foreign_keys(db) -> DataFrame:
     """Non-NULL references without a parent row, on every reference among the given tables.
 
@@ -131,8 +150,6 @@ def check_foreign_keys(db) -> DataFrame:
     """
     out = []
     for ref in carried_references(list(db.frames)):
-        if ref.column == "shipping_address_id":
-            continue
         child, t = db[ref.child], TABLES[ref.child]
         parents = db[ref.parent].select(F.col(ref.parent_column).alias("_parent"))
         missing = child.where(F.col(ref.column).isNotNull()).select(

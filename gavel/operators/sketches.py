@@ -81,3 +81,43 @@ def sample_bids_by_item(bid: DataFrame, fraction: float = 0.01, seed: int = 17,
     rank = F.row_number().over(Window.partitionBy("item_id", "_bucket").orderBy("_u", "bid_id"))
     taken = b.join(counts, b["item_id"].eqNullSafe(counts["_item"]) & (b["_bucket"] == counts["_bucket"])).drop(counts["_bucket"])
     return taken.withColumn("_rank", rank).where("_rank <= _wanted").select(*cols)
+
+
+LEVELS = 12
+NOMINAL = 14  # 2**14 entries: a standard error of 0.8%
+
+
+def audience_sketches(viewed_items: DataFrame, bid: DataFrame) -> DataFrame:
+    """Sketches of the users who viewed and who bid, for every day and every aligned run of 2, 4, 8, ... days.
+
+    level, block, viewers, bidders: block b of a level covers the 2**level days from day b * 2**level after
+    1970-01-01 (UTC). Two sketches a day are made from the rows, and all others from those.
+    """
+    day = lambda time: F.unix_date(utc_date(time)).cast("bigint").alias("block")
+    viewed = viewed_items.groupBy(day("save_date")).agg(F.theta_sketch_agg("user_id", NOMINAL).alias("viewers"))
+    placed = bid.groupBy(day("bid_time")).agg(F.theta_sketch_agg("bidder_id", NOMINAL).alias("bidders"))
+    days = viewed.join(placed, "block", "full").where("block IS NOT NULL")
+    runs = days.select(F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"), "*")
+    return runs.groupBy("level", F.expr("block div shiftleft(1L, level)").alias("block")).agg(
+        *(F.theta_union_agg(c, NOMINAL).alias(c) for c in ("viewers", "bidders")))
+
+
+def viewers_in_range(sketches: DataFrame, spans: tuple[int, ...] = (7, 28, 91, 364)) -> DataFrame:
+    """For every day with a view and every span of days up to it: day, span_days, viewers_est, bidding_viewers_est.
+
+    A range is put together from the longest aligned runs of days inside it, at most two of each length.
+    """
+    asked = sketches.where((F.col("level") == 0) & (F.theta_sketch_estimate("viewers") > 0)).select(
+        F.col("block").alias("last"), F.explode(F.array(*map(F.lit, spans))).alias("span_days"))
+    size = F.expr("shiftleft(1L, level)")
+    runs = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")).withColumns({
+        # The blocks of this level that lie inside the range are low to high - 1. Those that have no partner there are needed.
+        "low": F.ceil((F.col("last") - F.col("span_days") + 1) / size), "high": F.floor((F.col("last") + 1) / size),
+    }).where("low < high").select("last", "span_days", "level", F.explode(F.array_compact(F.array(
+        F.when(F.col("low") % 2 == 1, F.col("low")), F.when(F.col("high") % 2 == 1, F.col("high") - 1)))).alias("block"))
+    whole = runs.join(sketches, ["level", "block"]).groupBy("last", "span_days").agg(
+        *(F.theta_union_agg(c, NOMINAL).alias(c) for c in ("viewers", "bidders")))
+    both = F.theta_sketch_estimate(F.theta_intersection("viewers", "bidders"))
+    return whole.select(
+        F.date_from_unix_date(F.col("last").cast("int")).alias("day"), "span_days",
+        F.theta_sketch_estimate("viewers").cast("double").alias("viewers_est"), F.coalesce(both, F.lit(0)).cast("double").alias("bidding_viewers_est"))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from gavel.functions.columns import utc_date
 from gavel.operators import coupons
 from gavel.operators.auctions import ITEM_COLUMNS, apply_bids, highest_bids
-from gavel.schema import TABLES
+from gavel.schema import CARRIED, TABLES, Snapshot
 from gavel.sources.tables import scan_table
 
 ARRIVAL = {
@@ -123,6 +123,13 @@ def load_log(spark: SparkSession, store: str, first_day: dt.date) -> DataFrame:
     return out
 
 
+def arrived(spark: SparkSession, source: str, first_day: dt.date) -> Snapshot:
+    """All tables with the load_day on which each distinct row arrives; the day before first_day holds all that is there from the start."""
+    start = F.lit(first_day - dt.timedelta(days=1))
+    day = lambda name: F.greatest(utc_date(ARRIVAL[name]), start) if name in ARRIVAL else start
+    return Snapshot({name: scan_table(spark, source, name).distinct().withColumn("load_day", day(name)) for name in CARRIED})
+
+
 def arrival_days(spark: SparkSession, source: str, first_day: dt.date) -> list[dt.date]:
     """The days from ``first_day`` on, in order, on which any row arrived."""
     days = None

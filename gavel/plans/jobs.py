@@ -13,15 +13,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.operators import auctions, carts, coupons, graphs, ingest, models, quality, sketches
+from gavel.operators import auctions, carts, checkout, coupons, graphs, ingest, models, quality, sketches, violations, wallets
 from gavel.operators.hierarchy import category_rollup as _category_rollup
 from gavel.operators.sessions import sessionize
+from gavel.operators.spelling import similar_accounts as _similar_accounts
 from gavel.plans import analytics as A
 from gavel.plans import incremental
 from gavel.plans import reports as R
 from gavel.plans.nightly import nightly_refresh as _nightly_refresh
-from gavel.schema import CARRIED, ENUMS, ROW_RULES
-from gavel.sources.tables import load_snapshot, new_output_path, scan_table, write_table
+from gavel.schema import CARRIED, ENUMS, ROW_RULES, Snapshot
+from gavel.sources.tables import load_snapshot, new_output_path, scan_table, table_path, write_table
 
 
 def today() -> dt.date:
@@ -282,6 +283,78 @@ def duplicate_accounts(spark, root):
     return quality.duplicate_accounts(*_t(spark, root, "user_account"))
 
 
+def check_number_bounds(spark, root):
+    """Reads the numbers as they were delivered; under the declared types those out of range would be lost."""
+    return quality.check_number_bounds(Snapshot({n: spark.read.parquet(table_path(root, n)) for n in CARRIED}))
+
+
+def check_wallets_and_addresses(spark, root):
+    return quality.check_wallets_and_addresses(
+        _db(spark, root, ["address", "wallet_transaction", "shipping", "user_account", "payment_transaction"]))
+
+
+def similar_accounts(spark, root):
+    return _similar_accounts(*_t(spark, root, "user_account"))
+
+
+def audit_changes(spark, root, first_day=None):
+    """Violations that each daily load from first_day on (today, UTC, by default) opens and closes. The signed
+    changes and the violations left open are written as stored tables."""
+    first_day = dt.date.fromisoformat(first_day) if isinstance(first_day, str) else first_day or today()
+    out = new_output_path(spark, "audit_changes")
+    signed = write_table(violations.signed_violations(incremental.arrived(spark, root, first_day)), f"{out}/signed")
+    write_table(violations.current_violations(signed), f"{out}/current")
+    return violations.violation_changes(signed, first_day)
+
+
+# ---- wallets and checkout ---------------------------------------------------------------------
+
+def wallet_net_flow(spark, root):
+    return R.wallet_net_flow(*_t(spark, root, "wallet_transaction"))
+
+
+def wallet_overdrafts(spark, root):
+    return wallets.wallet_overdrafts(*_t(spark, root, "wallet_transaction"))
+
+
+def top_wallets(spark, root):
+    """By the balance that the ledger leaves."""
+    return R.top_wallets(wallets.wallets(*_t(spark, root, "wallet_transaction")))
+
+
+def seller_payouts(spark, root):
+    """Writes the shares as a stored table and returns them."""
+    shares = wallets.seller_payouts(*_t(spark, root, "customer_order", "cart_item", "item", "payment_transaction"))
+    return write_table(shares, new_output_path(spark, "seller_payouts"))
+
+
+def inventory_locations(spark, root):
+    (address,) = _t(spark, root, "address")
+    return R.inventory_locations(R.stock_locations(address), address)
+
+
+def revalidate_order_updates(spark, root):
+    """Judges the log of updates with the coupon counters as they stand once all orders are placed."""
+    customer_order, cart_item, shipping, discount_code, order_updates = _t(
+        spark, root, "customer_order", "cart_item", "shipping", "discount_code", "order_updates")
+    placed = coupons.validate_coupons(customer_order, cart_item, discount_code)
+    after_placing = coupons.coupons_after_usage(discount_code, coupons.update_coupon_usage(discount_code, placed))
+    return coupons.revalidate_order_updates(
+        order_updates.dropDuplicates(["update_id"]), customer_order, cart_item, shipping, after_placing)
+
+
+def checkout_carts(spark, root):
+    """Buys the requested carts, writes the tables that change as a new snapshot and returns every request's outcome."""
+    names = ["cart", "cart_item", "customer_order", "discount_code", "shipping", "payment_transaction", "address", "wallet_transaction"]
+    db = _db(spark, root, names)
+    db = db.replace(wallet=wallets.wallets(db["wallet_transaction"]))
+    new_db, summary = checkout.checkout_carts(db, *_t(spark, root, "checkout_requests"))
+    out = new_output_path(spark, "checkout_carts")
+    for name in ("cart", "customer_order", "shipping", "payment_transaction", "discount_code", "wallet_transaction"):
+        write_table(new_db[name], f"{out}/{name}.parquet")
+    return write_table(summary, f"{out}/outcomes")
+
+
 # ---- ingest and snapshots -------------------------------------------------------------------
 
 def ingest_raw_tables(spark, root):
@@ -368,6 +441,12 @@ def approx_daily_active_viewers(spark, root):
     return sketches.approx_daily_active_viewers(*_t(spark, root, "viewed_items"))
 
 
+def viewers_in_range(spark, root):
+    """Stores sketches that answer any other range of days too, and returns the usual ranges."""
+    stored = write_table(sketches.audience_sketches(*_t(spark, root, "viewed_items", "bid")), new_output_path(spark, "audience_sketches"))
+    return sketches.viewers_in_range(stored)
+
+
 def sample_bids_by_item(spark, root):
     return sketches.sample_bids_by_item(*_t(spark, root, "bid"))
 

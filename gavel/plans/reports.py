@@ -137,8 +137,13 @@ def orders_per_coupon(customer_order: DataFrame, discount_code: DataFrame) -> Da
     )
 
 
+def stock_locations(address: DataFrame) -> DataFrame:
+    """inventory_id, address_id of every stock location that an address lists."""
+    return address.select(F.explode("inventory_ids").alias("inventory_id"), "address_id").distinct()
+
+
 def inventory_locations(inventory: DataFrame, address: DataFrame) -> DataFrame:
-    return inventory.join(address.select("address_id", "city", "street"), "address_id").select(
+    return inventory.join(address.select("address_id", "city", "street").distinct(), "address_id").select(
         "inventory_id", "city", "street"
     )
 

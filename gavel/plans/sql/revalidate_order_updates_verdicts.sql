@@ -18,13 +18,12 @@ verdicts AS (
 acc AS (SELECT coupon_id, count(*) AS n FROM verdicts WHERE verdict = 'accepted' GROUP BY coupon_id),
 codes AS (SELECT d.coupon_id, d.expiration_date, d.min_order_amount, d.usage_limit,
             d.usage_count + coalesce(acc.n, 0) AS used FROM discount_code d LEFT JOIN acc USING (coupon_id)),
-sh AS (SELECT order_id, count(*) AS n, max(shipping_cost) AS cost, max(shipping_date) AS last_ship FROM shipping GROUP BY order_id),
-upd AS (SELECT o.order_id AS update_id, o.order_id, o.coupon_id,
-          greatest(o.order_date, coalesce(sh.last_ship, o.order_date)) AS update_time,
+sh AS (SELECT order_id, count(*) AS n, max(shipping_cost) AS cost FROM shipping GROUP BY order_id),
+upd AS (SELECT u.update_id, o.order_id, o.coupon_id, u.update_time,
           g.goods + CASE WHEN sh.n IS NULL THEN 0 WHEN sh.n = 1 THEN coalesce(sh.cost, 0) END AS total,
           coalesce(sh.n, 0) >= 2 AS ambiguous
-        FROM o LEFT JOIN goods g USING (cart_id) LEFT JOIN sh USING (order_id)
-        WHERE o.order_status <> 'pending' AND o.coupon_id IS NOT NULL),
+        FROM (SELECT DISTINCT update_id, order_id, update_time FROM order_updates) u JOIN o USING (order_id)
+        LEFT JOIN goods g USING (cart_id) LEFT JOIN sh USING (order_id) WHERE o.coupon_id IS NOT NULL),
 uj AS (SELECT upd.*, c.coupon_id AS known, c.expiration_date, c.min_order_amount, c.usage_limit, c.used
        FROM upd LEFT JOIN codes c USING (coupon_id)),
 up AS (SELECT *, CASE WHEN ambiguous THEN 'ambiguous_shipping'

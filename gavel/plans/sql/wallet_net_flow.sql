@@ -1,9 +1,4 @@
-WITH e AS (SELECT * FROM events WHERE event_type = 'purchase' AND value > 0),
-t AS (SELECT DISTINCT event_id AS wallet_tx_id, user_id AS wallet_id,
-        ['deposit', 'payment', 'refund'][event_id % 3 + 1] AS tx_type, value::DECIMAL(12,2) AS amount,
-        ['pending', 'completed', 'failed'][CAST(json_extract_string(props, '$.k') AS INTEGER) % 3 + 1] AS status
-      FROM e),
-c AS (SELECT * FROM t WHERE status = 'completed')
+WITH c AS (SELECT DISTINCT wallet_tx_id, wallet_id, tx_type, amount FROM wallet_transaction WHERE status = 'completed')
 SELECT wallet_id, count(*)::BIGINT AS transactions,
   sum(CASE WHEN tx_type = 'deposit' THEN amount ELSE 0 END)::DECIMAL(38,2) AS deposits,
   sum(CASE WHEN tx_type = 'refund' THEN amount ELSE 0 END)::DECIMAL(38,2) AS refunds,

@@ -80,6 +80,7 @@ TABLES: dict[str, Table] = {
             _c("address_id", LONG), _c("user_id", LONG), _c("street", STR, bound=255),
             _c("city", STR, bound=100), _c("state", STR, False, 100), _c("zip_code", STR, bound=20),
             _c("country", STR, bound=100), _c("is_inventory", BOOL, default=False),
+            _c("inventory_ids", T.ArrayType(LONG), False),
         ), ("address_id",), (), True, False),
         Table("category", (
             _c("category_id", LONG), _c("category_name", STR, bound=120),
@@ -148,7 +149,7 @@ TABLES: dict[str, Table] = {
             _c("payment_date", TS, default=NOW), _c("payment_status", STR, default="pending"),
         ), ("payment_id",), (), True),
         Table("wallet_transaction", (
-            _c("wallet_tx_id", LONG), _c("wallet_id", LONG), _c("tx_type", STR),
+            _c("wallet_tx_id", LONG), _c("wallet_id", LONG), _c("user_id", LONG), _c("tx_type", STR),
             _c("amount", MONEY), _c("payment_id", LONG, False), _c("tx_time", TS, default=NOW),
             _c("status", STR, default="pending"), _c("description", STR, False),
         ), ("wallet_tx_id",), (), True, False),
@@ -162,10 +163,17 @@ TABLES: dict[str, Table] = {
             _c("viewed_item_id", LONG), _c("user_id", LONG), _c("item_id", LONG, False),
             _c("save_date", TS, default=NOW),
         ), ("viewed_item_id",), (), True),
+        Table("checkout_requests", (
+            _c("request_id", LONG), _c("cart_id", LONG), _c("requested_at", TS), _c("coupon_id", LONG, False),
+            _c("shipping_address_id", LONG), _c("shipping_method", STR, False, 60), _c("shipping_cost", DEC10, False),
+        ), ("request_id",), (), False, False),
+        Table("order_updates", (
+            _c("update_id", LONG), _c("order_id", LONG), _c("update_time", TS), _c("order_status", STR),
+        ), ("update_id",), (), False, False),
     ]
 }
 
-# The twelve tables the raw marketplace feed carries.
+# The twelve tables that the nightly load carries and audits as a whole.
 CARRIED = [name for name, t in TABLES.items() if t.carried]
 
 # Enum domains, values in declared order: (table, column) -> allowed values.
@@ -241,6 +249,7 @@ REFERENCES: list[Reference] = [
     Reference("customer_order", "coupon_id", "discount_code", "coupon_id", "set_null", True),
     Reference("payment_transaction", "order_id", "customer_order", "order_id", "cascade"),
     Reference("wallet_transaction", "wallet_id", "wallet", "wallet_id", "cascade"),
+    Reference("wallet_transaction", "user_id", "user_account", "user_id", "cascade"),
     Reference("wallet_transaction", "payment_id", "payment_transaction", "payment_id", "set_null", True),
     Reference("shipping", "order_id", "customer_order", "order_id", "cascade"),
     Reference("shipping", "shipping_address_id", "address", "address_id", "restrict"),

@@ -9,15 +9,16 @@ import os
 
 import duckdb
 
-from gavel.schema import CARRIED
+from gavel.schema import TABLES
 
 
 def duck(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in CARRIED:
+    for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -29,7 +29,7 @@ def build(spark) -> Snapshot:
         for i in range(1, 9)
     ]
     address = [
-        (aid, owner, f"street {aid}", f"city {aid}", None, "00000", "Testland", aid in (2, 4, 5))
+        (aid, owner, f"street {aid}", f"city {aid}", None, "00000", "Testland", aid in (2, 4, 5), None)
         for aid, owner in zip(range(1, 11), [1, 1, 2, 2, 3, 4, 5, 6, 7, 8])
     ]
     wallet = [(u, u, D(b) * M, T) for u, b in zip(range(1, 9), [50, 60, 30, 20, 10, 40, 25, 15])]
@@ -51,7 +51,7 @@ def build(spark) -> Snapshot:
     orders = [(1, 1, 4, ts(10, 1), 1, "pending")]
     shipping = [(1, 1, 6, "post", D("150000.00"), None, None, None, "pending")]
     payments = [(1, 1, D(10_050_000), ts(10, 2), "paid")]
-    ledger = [(1, 4, "payment", D(10_050_000), 1, ts(10, 2), "completed", "order 1")]
+    ledger = [(1, 4, 4, "payment", D(10_050_000), 1, ts(10, 2), "completed", "order 1")]
     messages = [(1, 4, 1, "is it still for sale?", T, "sent"), (2, 1, 4, "yes it is", T, "sent")]
     data = dict(
         category=cats, user_account=users, address=address, wallet=wallet, seller_profile=profiles,

@@ -11,7 +11,7 @@ from gavel.plans.reference_sql import reference_sql
 from compare import duck, duck_columns, duck_rows, spark_rows
 
 # SQL files that state some columns of a job whose other columns are free text.
-PARTIAL = {"validate_coupons_verdicts": "validate_coupons"}
+PARTIAL = {"validate_coupons_verdicts": "validate_coupons", "revalidate_order_updates_verdicts": "revalidate_order_updates"}
 
 # Arguments with which a job answers the question that its SQL states.
 CLOCK = {"as_of": "2025-12-31"}
