@@ -16,8 +16,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.sources.tables import new_output_path, write_table
-
 BLANKS = r"[\x20\x09-\x0D]+"
 LANES = (1 << 32) + 1
 BITS = 128
@@ -95,29 +93,42 @@ def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = 3) ->
     )
 
 
-def with_next_text(documents: DataFrame, rows_per_group: int = 500) -> DataFrame:
-    """doc_id, text, next_text: the text of the document with the next smaller id; the smallest id is
-    followed by the largest.
+def id_ranges(documents: DataFrame, rows_per_range: int = 500, cuts: int = 256, most: int = 400) -> Column:
+    """Number of the range that a doc_id falls in: about ``rows_per_range`` rows each, ``cuts * most`` ranges at most.
 
-    Ids are cut into ranges that hold about ``rows_per_group`` rows where ids are spread evenly. The
-    largest id of each range also joins the range above it, so that one window per range suffices.
+    Quantiles cut the ids into parts with as many rows each, however far some ids lie from the rest, and each
+    part is cut into ranges of equal width.
+    """
+    edges, n = documents.agg(F.percentile_approx("doc_id", [k / cuts for k in range(cuts + 1)], 10 * cuts), F.count("*")).first()
+    edges = sorted(set(edges or [0]))
+    split = min(most, n // (rows_per_range * cuts) + 1)
+    part = F.greatest(F.lit(1), F.size(F.filter(F.array(*map(F.lit, edges)), lambda edge: edge <= F.col("doc_id"))))
+    spans = F.array(*(F.struct(F.lit(low).alias("low"), F.lit(max(1, high - low)).alias("width")) for low, high in zip(edges, [*edges[1:], edges[-1] + 1])))
+    within = (F.col("doc_id").cast("double") - spans[part - 1]["low"]) / spans[part - 1]["width"]
+    return (part * split + F.greatest(F.lit(0), F.least(F.floor(within * split), F.lit(split - 1)))).cast("int")
+
+
+def with_next_text(documents: DataFrame) -> DataFrame:
+    """range, again, doc_id, text, next_text: each text with that of the document with the next smaller id; the
+    smallest id is followed by the largest.
+
+    A text moves once, to the range of its id. The largest id of each range also goes to the range above it, at its
+    end (``again`` is 1 there), so rows of a range have their next text beside them. The list of those ids is
+    short and goes to every task. Of rows that share an id the last text in order stays.
     """
     documents = documents.select("doc_id", "text")
-    low, high, n = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * rows_per_group // max(n, 1))
-    group = F.floor((F.col("doc_id") - F.lit(low or 0)) / width).cast("long")
-    tops = documents.select("doc_id", group.alias("group")).groupBy("group").agg(F.max("doc_id").alias("doc_id"))
-    above = Window.orderBy("group")
-    tops = tops.select("doc_id", F.lead("group").over(above).alias("above"), F.min("group").over(Window.partitionBy()).alias("lowest"))
-    tops = tops.select("doc_id", F.coalesce("above", "lowest").alias("above"))
-    placed = documents.join(tops, "doc_id", "left").select(
-        "doc_id", "text", F.inline(F.array_compact(F.array(
-            F.struct(group.alias("group"), F.lit(0).alias("again")),
-            F.when(F.col("above").isNotNull(), F.struct(F.col("above").alias("group"), F.lit(1).alias("again"))),
-        )))
-    )
-    order = Window.partitionBy("group").orderBy("again", F.desc("doc_id"), "text")
-    return placed.withColumn("next_text", F.lead("text").over(order)).where("again = 0").select("doc_id", "text", "next_text")
+    number = id_ranges(documents)
+    tops = documents.groupBy(number.alias("range")).agg(F.max("doc_id").alias("doc_id"))
+    above, lowest = F.lead("range").over(Window.orderBy("range")), F.min("range").over(Window.partitionBy())
+    tops = F.broadcast(tops.select("doc_id", F.coalesce(above, lowest).alias("above")))
+    placed = documents.join(tops, "doc_id", "left").select("doc_id", "text", F.inline(F.array_compact(F.array(
+        F.struct(number.alias("range"), F.lit(0).alias("again")),
+        F.when(F.col("above").isNotNull(), F.struct(F.col("above").alias("range"), F.lit(1).alias("again"))),
+    ))))
+    order = Window.partitionBy("range").orderBy("again", F.desc("doc_id"), "text")
+    following = F.lead(F.struct("again", "doc_id")).over(order)
+    return placed.withColumns({"next_text": F.lead("text").over(order), "following": following}).where(
+        ~F.col("following").eqNullSafe(F.struct("again", "doc_id"))).drop("following")
 
 
 def fingerprint_edits(documents: DataFrame) -> DataFrame:
@@ -127,24 +138,26 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
     near_edited, near_next. The edit replaces the last half of a text (rounded down, in code
     points) by as many from the start of the next document's, or all it has. ``near_*`` is the
     share of equal bits with the edited text's and the next document's fingerprint. Null texts
-    count as empty. Documents need distinct ids; fully repeated rows give one row. Other columns
-    are ignored.
+    count as empty. Rows that share an id give one row, with the last of their texts in order. Other
+    columns are ignored.
+
+    Everything after the texts' one move happens within their range, so no votes or fingerprints move.
     """
     texts = with_next_text(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     half = F.floor(F.length("text") / 2).cast("int")
-    keys = ["doc_id", "n_chars", "own", "next", "edited_sha256", "edited"]
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
+    keys = ["range", "again", "doc_id", "n_chars", "edited_sha256"]
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
     both = texts.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.xxhash64("text").alias("own"), F.xxhash64("next_text").alias("next"),
-        F.sha2(edited, 256).alias("edited_sha256"), F.posexplode(F.array("text", edited)).alias("edited", "text"),
+        "range", "again", "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
+        F.posexplode(F.array("text", edited)).alias("edited", "text"),
     )
-    prints = simhash(both, keys)
-    pair = write_table(prints.groupBy(*keys[:-1]).agg(*(
+    pair = simhash(both, [*keys, "edited"]).groupBy(*keys).agg(*(
         F.max(F.when(F.col("edited") == n, F.col(code))).alias(f"{code}{n}") for n in (0, 1) for code in ("a", "b")
-    )), new_output_path(documents.sparkSession, "fingerprints"))
-    following = pair.groupBy(F.col("own").alias("next")).agg(F.max("a0").alias("a2"), F.max("b0").alias("b2"))
+    ))
+    order = Window.partitionBy("range").orderBy("again", F.desc("doc_id"))
+    following = pair.withColumns({f"{code}2": F.lead(f"{code}0").over(order) for code in ("a", "b")}).where("again = 0")
     a0, b0, a1, b1, a2, b2 = map(F.col, ("a0", "b0", "a1", "b1", "a2", "b2"))
-    return pair.join(following, "next").select(
+    return following.select(
         "doc_id", "n_chars", "edited_sha256", as_text(a0, b0).alias("fingerprint"), as_text(a1, b1).alias("edited_fingerprint"),
         (1 - apart(a0, b0, a1, b1) / BITS).alias("near_edited"), (1 - apart(a0, b0, a2, b2) / BITS).alias("near_next"),
     )

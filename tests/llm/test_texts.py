@@ -9,7 +9,7 @@ import numpy as np
 import tiktoken
 
 from gavel.llm.byte_bpe import PATTERN, encode_documents
-from gavel.llm.fingerprints import fingerprint_edits, near_fingerprints
+from gavel.llm.fingerprints import fingerprint_edits, id_ranges, near_fingerprints, with_next_text
 from gavel.llm.jaccard_join import near_duplicates
 from gavel.llm.packing import pack_documents, pack_histogram
 from gavel.llm.quality_rules import fit_rules, score_documents
@@ -109,9 +109,20 @@ def test_fingerprints_follow_texts(odd_documents, odd_texts, no_documents):
         assert r.near_edited == apart(r.fingerprint, r.edited_fingerprint)
         assert r.near_next == apart(r.fingerprint, found[following].fingerprint)
     assert found[10].fingerprint == found[11].fingerprint and found[1].fingerprint == "0" * 32
+    assert sorted(fingerprint_edits(odd_documents.union(odd_documents)).collect()) == sorted(found.values())
     assert fingerprint_edits(no_documents).count() == 0
 
 
+def test_ranges_of_ids_stay_even_beside_far_ids(spark):
+    ids = spark.range(20_000).union(spark.createDataFrame([(2**61,), (-(2**61),), (10**12,)], "id long")).withColumnRenamed("id", "doc_id")
+    sizes = [r["count"] for r in ids.groupBy(id_ranges(ids, rows_per_range=20)).count().collect()]
+    assert max(sizes) < 200 and len(sizes) > 250
+    texts = ids.where("doc_id % 50 = 0").selectExpr("doc_id", "concat('text ', doc_id) text")
+    order = [r.doc_id for r in texts.orderBy("doc_id", ascending=False).collect()]
+    found = {r.doc_id: r.next_text for r in with_next_text(texts).where("again = 0").collect()}
+    assert found == {i: f"text {j}" for i, j in zip(order, order[1:] + order[:1])}
+
+
 def test_block_tables_find_all_near_fingerprints(spark):
     rng = np.random.default_rng(1)
     base = rng.integers(-(2**63), 2**63, (40, 2))
