@@ -12,6 +12,8 @@ comments) don't count as content, unless a form or a name encloses most of the p
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from heapq import heapify, heappop, heappush
 from html.parser import HTMLParser
 
 import numpy as np
@@ -43,19 +45,22 @@ PARTS = frozenset(
 #: Words that leave the meaning of a part's name as it is, as in site-footer or comment-list.
 PLAIN = frozenset(
     "area bar block body box button buttons container form item items link links list main page post posts primary"
-    " secondary section site slot top wrapper".split()
+    " policy secondary section site slot top unit wrapper".split()
 )
+#: Words before a part's name that say whether the page has it, as in has-sidebar.
+STATES = frozenset("has hide is no show with without".split())
 REPLIES = frozenset("comment comments disqus replies reply respond".split())
-_WORD = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 def part_words(names: str) -> set[str]:
-    """Words of PARTS in those names that say nothing else: site-footer names a footer, has-sidebar no sidebar."""
+    """Words of PARTS in the names of parts. A name is one if it ends in such a word or has only plain ones
+    besides: entry-footer, commentList and ad-unit name parts, has-sidebar and comments-open don't."""
     found = set()
-    for name in names.lower().split():
-        words = set(_WORD.findall(name))
-        if words <= PARTS | PLAIN:
-            found |= words & PARTS
+    for name in names.split():
+        words = [word.lower() for word in _WORD.findall(name)]
+        if words and words[0] not in STATES and (words[-1] in PARTS or PARTS | PLAIN >= set(words)):
+            found |= PARTS & set(words)
     return found
 
 
@@ -74,6 +79,8 @@ class _Lines(HTMLParser):
         self.around = [0]  # the next larger box of each box
         self.parts = [(0, False)]  # the next larger part of each part, and whether it holds comments
         self.open: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]  # tag, box, region, part
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
+        self.boxes = [0]  # where boxes stand
 
     def end_line(self, place: tuple[str, int, int, int] | None = None) -> None:
         text = " ".join("".join(self.text).split())
@@ -81,23 +88,24 @@ class _Lines(HTMLParser):
             self.lines.append((text, self.tags, *(place or self.open[-1])[1:]))
         self.text, self.tags = [], 0
 
-    def close_to(self, tags: frozenset | set, through: frozenset) -> None:
-        """Closes the innermost open element named in ``tags``, not looking beyond ``through``."""
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] in tags:
-                del self.open[k:]
-                return
-            if self.open[k][0] in through:
-                return
+    def close_to(self, *tags: str, beyond_boxes: bool = False) -> None:
+        """Closes the innermost open element named in ``tags``, if need be together with boxes opened in it."""
+        at = max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+        if at and (beyond_boxes or at >= self.boxes[-1]):
+            for tag, *_ in self.open[at:]:
+                self.places[tag].pop()
+                if tag in BOXES:
+                    self.boxes.pop()
+            del self.open[at:]
 
     def handle_starttag(self, tag, attrs):
         inline = tag in INLINE
         if not inline:
             self.end_line()
             if tag not in VOID:
-                self.close_to({"p"}, BOXES)
+                self.close_to("p")
                 if tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
-                    self.close_to({tag}, BOXES)
+                    self.close_to(tag)
         self.tags += 1
         if tag in VOID:
             return
@@ -116,6 +124,9 @@ class _Lines(HTMLParser):
             region = box if tag in REGIONS and not region else region
         if part != self.open[-1][3]:
             self.end_line()
+        self.places[tag].append(len(self.open))
+        if tag in BOXES:
+            self.boxes.append(len(self.open))
         self.open.append((tag, box, region, part))
 
     def handle_startendtag(self, tag, attrs):
@@ -128,7 +139,7 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         place = self.open[-1]
-        self.close_to({tag}, frozenset() if tag in BOXES or tag in HIDDEN else BOXES)
+        self.close_to(tag, beyond_boxes=tag in BOXES or tag in HIDDEN)
         if tag not in INLINE or self.open[-1][3] != place[3]:
             self.end_line(place)
 
@@ -150,12 +161,15 @@ def smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
 
 def boxes_within_common(boxes: set[int], around: list[int]) -> set[int]:
     """The smallest box that holds all the given ones, and every box in it. A box has a larger number than those around it."""
-    boxes = set(boxes)
-    while len(boxes) > 1:
-        inner = max(boxes)
-        boxes.remove(inner)
-        boxes.add(around[inner])
-    for box in range(min(boxes) + 1, len(around)):
+    known, inner = set(boxes), [-box for box in boxes]
+    heapify(inner)
+    while len(inner) > 1:
+        outer = around[-heappop(inner)]
+        if outer not in known:
+            known.add(outer)
+            heappush(inner, -outer)
+    boxes = {-inner[0]}
+    for box in range(-inner[0] + 1, len(around)):
         if around[box] in boxes:
             boxes.add(box)
     return boxes
