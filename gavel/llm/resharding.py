@@ -117,13 +117,14 @@ def _measures() -> list[Column]:
     ]
 
 
-def _place(documents: DataFrame, shards: int, old_shards: int) -> tuple[DataFrame, list[int]]:
+def _place(documents: DataFrame, shards: int, old_shards: int, present: str | None) -> tuple[DataFrame, list[int]]:
     """Every document (``row``) with its block and new shard, and the shards that gain or lose a document."""
     spark = documents.sparkSession
     size, crc = _measures()
-    present = F.col("shard").cast("int") if "shard" in documents.columns else (crc % old_shards).cast("int")
+    lies_in = (crc % old_shards).cast("int")
+    lies_in = F.coalesce(F.col(present).try_cast("int"), lies_in) if present else lies_in
     rows = documents.select(
-        "doc_id", size, crc, present.alias("old_shard"), F.struct(*documents.columns).alias("row"),
+        "doc_id", size, crc, lies_in.alias("old_shard"), F.struct(*documents.columns).alias("row"),
     ).withColumns({
         "block": F.pmod(F.xxhash64("text_crc32"), F.lit(BLOCKS)).cast("int"),
         "part": F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"),
@@ -161,32 +162,32 @@ def _with_slots(placed: DataFrame) -> DataFrame:
 COLUMNS = ["doc_id", "size", "text_crc32", "old_shard", "shard", "slot"]
 
 
-def reshard(documents: DataFrame, shards: int = 24, old_shards: int = 16) -> DataFrame:
+def reshard(documents: DataFrame, shards: int = 24, old_shards: int = 16, present: str | None = None) -> DataFrame:
     """Spreads documents over ``shards`` shards of nearly equal bytes, moving the fewest.
 
-    documents (doc_id, text[, shard]) -> doc_id, size, text_crc32, old_shard, shard, slot. Where
-    the input has no column ``shard``, documents are taken to lie in ``old_shards`` shards by
-    their text's checksum. ``size`` is the text's UTF-8 bytes (null: none) plus 8; ``slot`` numbers
+    documents (doc_id, text) -> doc_id, size, text_crc32, old_shard, shard, slot. ``present`` names the
+    column with each document's present shard. Without it, or where it holds no number, documents are taken
+    to lie in ``old_shards`` shards by their text's checksum. ``size`` is the text's UTF-8 bytes (null: none) plus 8; ``slot`` numbers
     a shard's documents from 0 without gaps. Equal texts of one present shard stay together unless
     they outweigh a whole new shard. Other columns are ignored; repeated rows each get a slot.
     """
-    return _with_slots(_place(documents, shards, old_shards)[0]).select(*COLUMNS)
+    return _with_slots(_place(documents, shards, old_shards, present)[0]).select(*COLUMNS)
 
 
-def write_affected_shards(documents: DataFrame, path: str, shards: int = 24, old_shards: int = 16) -> DataFrame:
+def write_affected_shards(documents: DataFrame, path: str, shards: int = 24, old_shards: int = 16, present: str | None = None) -> DataFrame:
     """Places documents as ``reshard`` does and writes anew, under the new folder ``path``, the shards
     that gain or lose a document.
 
     Files lie in a folder per shard and hold all columns of the documents, their slot and their old
-    shard. Returns the columns of ``reshard``, read from the files for the shards written; the
+    shard. Columns of the documents with these names are written with ``document_`` before them. Returns the columns of ``reshard``, read from the files for the shards written; the
     others keep their present files. The texts are moved once, to the tasks that write them.
     """
-    placed, changed = _place(documents, shards, old_shards)
+    placed, changed = _place(documents, shards, old_shards, present)
     affected = F.col("shard").isin(changed)
     kept = _with_slots(placed).where(~affected).select(*COLUMNS)
     if not changed:
         return kept
-    own = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("slot", "old_shard", "shard")]
+    own = [F.col("row")[c].alias(f"document_{c}" if c in ("slot", "old_shard", "shard") else c) for c in documents.columns]
     moved = _with_slots(placed.where(affected).repartition("shard", "part")).select(*own, "old_shard", "slot", "shard")
     written = write_table(moved, path, ["shard"]).select("doc_id", *_measures(), "old_shard", "shard", "slot")
     return written if len(changed) == shards else written.unionByName(kept)
