@@ -67,34 +67,39 @@ def token_pieces(documents: DataFrame, ranks: dict[bytes, int], length: int = 10
         for batch in batches:
             for i, j in slices(batch.column(1)):
                 part = batch.slice(i, j - i)
-                out = []
+                out, held = [], []
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     ids = array("I", encode(text or "")).tobytes() + end
                     spare = -len(ids) % (4 * length) if short_first else 0
                     for end_at in range(4 * length - spare, len(ids) + 4 * length, 4 * length):
                         at = max(0, end_at - 4 * length)
                         piece = ids[at:end_at]
-                        row = (doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                        out.append(row + (memoryview(piece).cast("I").tolist(),) if keep_ids else row)
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"][: 5 + keep_ids]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+                        out.append((doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
+                    held.append(ids)
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+                columns = [pa.array(c, k) for c, k in zip(zip(*out), kinds)]
+                if keep_ids:
+                    ends = np.cumsum([0, *(row[2] for row in out)], dtype=np.int32)
+                    columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(held), "<i4")))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"][: 5 + keep_ids])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
 
 
-def pack_documents(documents: DataFrame, ranks: dict[bytes, int], length: int = 1024, groups: int = 64, keep_ids: bool = False) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks: dict[bytes, int], length: int = 1024, group_rows: int = 1 << 16, keep_ids: bool = False) -> DataFrame:
     """Packs all documents into sequences of at most ``length`` tokens.
 
     documents (doc_id, text) -> doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset
     [, ids], one row per piece. A null or empty text is its end token alone. Other columns are
     ignored; repeated rows are packed each. An empty table gives no rows. Sequences are numbered
-    from 0 without gaps and filled from offset 0. ``groups`` splits the numbering of one length's
-    pieces over that many tasks.
+    from 0 without gaps and filled from offset 0. Pieces of one length are numbered in groups of about
+    ``group_rows``, so a task's share doesn't grow with the table.
     """
     spark = documents.sparkSession
     pieces = write_table(token_pieces(documents, ranks, length, keep_ids=keep_ids), new_output_path(spark, "token_pieces"))
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int"))
+    groups = {row["length"]: -(-row["count"] // group_rows) for row in pieces.groupBy("length").count().collect()}
+    split = F.array(*(F.lit(groups.get(own, 1)) for own in range(1, length + 1)))
+    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), split[F.col("length") - 1]).cast("int"))
     counted = pieces.groupBy("length", "part").agg(F.count("*").alias("n")).collect()
     counts, first = Counter(), []
     for row in sorted(counted, key=lambda r: (r["length"], r["part"])):

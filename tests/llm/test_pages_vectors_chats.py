@@ -1,6 +1,7 @@
 """Page text, shards, vectors and tool calls on small made-up rows."""
 
 import json
+import time
 
 import numpy as np
 
@@ -45,6 +46,25 @@ def test_names_and_forms_around_the_article_do_not_hide_it():
     assert main_text(f"<div>{article}</div><form>Name <b>Mail</b></form>{aside}") == text
 
 
+def test_named_parts_are_left_out_in_any_spelling():
+    article = f"<p>{PROSE * 3}</p>"
+    for name in ("reader-comments", "article-comments", "commentList", "right-sidebar", "entry-footer", "global-nav", "ad-unit", "cookie-policy", "siteFooter"):
+        assert main_text(f"<article>{article}<div class='{name}'><p>{PROSE * 2}</p></div></article>") == PROSE * 3, name
+    for name in ("has-sidebar", "comments-open", "no-comments", "loading", "showNav"):
+        assert main_text(f"<article>{article}<div class='{name}'><p>{PROSE * 2}</p></div></article>") == f"{PROSE * 3} {PROSE * 2}", name
+
+
+def test_page_time_grows_with_its_length():
+    pages = [lambda n: "<b>" * n + "</i>" * n, lambda n: "<i><div>" + "<b>" * n + "</i>" * n, lambda n: f"<div>{PROSE}" * n, lambda n: f"<div>{PROSE}</div>" * n]
+    for page in pages:
+        took = []
+        for n in (4_000, 32_000):
+            began = time.process_time()
+            main_text(page(n))
+            took.append(time.process_time() - began)
+        assert took[1] < 24 * took[0] + 0.2  # eight times as long; squared growth would take 64 times
+
+
 def test_transfers_move_the_fewest_bytes():
     sizes, capacities = [10, 20, 5], [8, 8, 8, 11]
     moves = min_cost_transfers(sizes, capacities)
@@ -64,6 +84,14 @@ def test_shards_are_even_and_slots_gapless(spark, odd_documents, no_documents):
     assert reshard(no_documents).count() == 0
 
 
+def test_columns_named_like_shards_do_no_harm(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}", [None, "x", "3"][i % 3], "own", 5) for i in range(90)], "doc_id long, text string, shard string, slot string, old_shard int")
+    want = sorted(map(tuple, reshard(docs.select("doc_id", "text"), 3).collect()))
+    assert sorted(map(tuple, write_affected_shards(docs, f"{tmp_path}/a", 3).collect())) == want
+    assert {r.document_slot for r in spark.read.parquet(f"{tmp_path}/a").collect()} == {"own"}
+    assert reshard(docs, 3, present="shard").where("old_shard = 3").count() >= 30
+
+
 def test_affected_shards_are_written_whole(spark, odd_documents, tmp_path):
     docs = odd_documents.union(odd_documents)
     found = write_affected_shards(docs, f"{tmp_path}/new", 3, 2)
@@ -74,7 +102,7 @@ def test_affected_shards_are_written_whole(spark, odd_documents, tmp_path):
     assert sorted(map(tuple, files.select("doc_id", "shard", "slot").collect())) == sorted(map(tuple, places.collect()))
     # Only shards 0 and 1 exchange a document; shard 2 keeps its files.
     uneven = spark.createDataFrame([(i, "x" * 92, s) for i, s in enumerate([0] * 30 + [1] * 10 + [2] * 20)], "doc_id long, text string, shard int")
-    assert write_affected_shards(uneven, f"{tmp_path}/some", 3).count() == 60
+    assert write_affected_shards(uneven, f"{tmp_path}/some", 3, present="shard").count() == 60
     assert {r.shard for r in spark.read.parquet(f"{tmp_path}/some").select("shard").distinct().collect()} == {0, 1}
 
 
@@ -106,14 +134,18 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, 3, "call", '{"a": 2.0}', "y", "add"), (1, 2, "result", "2", "y", None), (1, 4, "call", '{"a": 9}', "y", "add"),
         (1, 5, "call", "{", "bad", "add"), (1, 5, "call", "{}", "gone", "add"), (1, 5, "call", '{"a": 1}', "late", "add"),
         (1, 6, "result", "?", "nobody", None), (1, 7, "call", '{"a": "$q"}', "p", "add"), (1, 7, "call", '{"a": "$p"}', "q", "add"),
-        (1, 8, "call", "{}", "t", "none"), (None, None, None, None, None, None),
+        (1, 8, "call", "{}", "t", "none"), (None, None, None, None, None, None), (None, 1, "call", "{}", "z", "add"),
+        (2, 1, "call", '{"a": "$5"}', "price", "add"), (2, 1, "call", '{"a": "\\ud800"}', "half", "add"), (2, 1, "call", "[" * 100_000, "deep", "add"),
+        (2, 1, "call", '{"a": NaN}', "nan", "add"), (2, 1, "call", '{"a": 1e999}', "huge", "add"),
     ], "conv_id long, turn int, role string, text string, call_id string, name string")
     rows = link_tool_calls(events, tools).collect()
-    assert len(rows) == 14
+    assert len(rows) == 20
     chat = sorted((r for r in rows if r.conv_id == 1), key=lambda r: (r.at, r.step, r.turn))
     place = {(r.role, r.call_id): k for k, r in enumerate(chat) if r.status == "ok"}
     assert place["call", "y"] < place["result", "y"] < place["call", "x"] < place["result", "x"]
     status = {(r.call_id, r.turn): r.status for r in rows if r.role in ("call", "result")}
+    assert status["price", 1] == "arguments.a is not of type number" and status["z", 1] == "no chat"
+    assert {status[k, 1] for k in ("half", "deep", "nan", "huge")} == {"invalid JSON"}
     assert status["y", 4] == "repeated id" and status["bad", 5] == "invalid JSON" and status["gone", 5] == "arguments.a is missing"
     assert status["late", 5] == "no result" and status["nobody", 6] == "no call" and status["t", 8] == "unknown tool"
     assert status["p", 7] == status["q", 7] == "cycle"
@@ -125,4 +157,5 @@ def test_schemas_and_canonical_json():
     schema = {"type": "object", "properties": {"n": {"type": "integer", "minimum": 1}, "s": {"enum": ["a"]}}, "additionalProperties": False}
     assert schema_error({"n": 1, "s": "a"}, schema) is None
     assert schema_error({"n": 0}, schema) and schema_error({"n": True}, schema) and schema_error({"s": "b"}, schema) and schema_error({"z": 1}, schema)
+    assert schema_error(None, {"type": ["string", "null"]}) is None and schema_error(1, {"type": ["string", "null"]}) == "arguments is not of type string or null"
     assert canonical_json({"b": 1.0, "a": ["é", None]}) == '{"a":["é",null],"b":1}'
