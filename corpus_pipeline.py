@@ -45,8 +45,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document's tokens in training sequences of 1,024."""
-    return pack_documents(docs, read_ranks(vocabulary("byte_bpe_50k.tiktoken")))
+    """Places every document's token ids in training sequences of 1,024."""
+    return pack_documents(docs, read_ranks(vocabulary("byte_bpe_50k.tiktoken")), keep_ids=True)
 
 
 STAGES = [
