@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from gavel.operators import models
 from gavel.plans import jobs
 from gavel.plans.analytics import co_viewed_items
 from gavel.sources.tables import scan_table
@@ -131,3 +132,14 @@ def test_distinct_estimates_on_the_odd_tables(spark, data_dir):
         F.count_distinct("user_id").alias("n")).collect()}
     assert set(days) == set(want)
     assert all(abs(days[d] - want[d]) <= 0.02 * want[d] for d in want)
+
+
+def test_busy_users_with_large_ids_get_recommendations(spark):
+    users = (5_000_000_000, 7_000_000_000_000)
+    feedback = spark.createDataFrame([(u, 10**11 + i, 1.0 + i % 3) for u in users for i in range(300)], "user_id bigint, item_id bigint, strength double")
+    none = spark.createDataFrame([], "item_a bigint, item_b bigint, users bigint")
+    for listings, left in ((600, 10), (304, 4), (300, 0)):
+        items = spark.createDataFrame([(10**11 + i, 1, True) for i in range(listings)], "item_id bigint, category_id bigint, is_open boolean")
+        found = models.item_recommendations(feedback, items, none).collect()
+        assert sorted((r.user_id, r["rank"]) for r in found) == [(u, k + 1) for u in users for k in range(left)]
+        assert all(r.item_id >= 10**11 + 300 for r in found)
