@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.operators import auctions, carts, checkout, coupons, graphs, ingest, models, quality, sketches, violations, wallets
+from gavel.operators.coupon_auction import coupon_assignment as _coupon_assignment
 from gavel.operators.hierarchy import category_rollup as _category_rollup
 from gavel.operators.sessions import sessionize
 from gavel.operators.spelling import similar_accounts as _similar_accounts
@@ -240,6 +241,10 @@ def payment_reconciliation(spark, root):
     return coupons.payment_reconciliation(payable, *_t(spark, root, "payment_transaction"))
 
 
+def coupon_assignment(spark, root):
+    return _coupon_assignment(*_t(spark, root, "customer_order", "cart_item", "discount_code"))
+
+
 def coupon_effectiveness(spark, root):
     payable, verdicts = _payable(spark, root)
     return coupons.coupon_effectiveness(*_t(spark, root, "discount_code"), verdicts, payable)
