@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.functions.columns import clock, format_period, instant, money, seconds_between
+from gavel.functions.columns import clock, format_period, instant, money, seconds_between, utc_date
 from gavel.operators.auctions import apply_bids, auction_outcomes, distinct_bids, initialize_prices, join_items
 from gavel.operators.carts import cart_lines
 from gavel.operators.hierarchy import with_root_category
@@ -285,3 +285,26 @@ def sales_mart(customer_order: DataFrame, cart_item: DataFrame, item: DataFrame,
         F.col("desired_quantity").cast("int").alias("quantity"), money("line_value").alias("gross"), "discount",
         money(F.col("line_value") - F.col("discount")).alias("net"),
     )
+
+
+def category_demand_forecast(bid: DataFrame, item: DataFrame, category: DataFrame, first_day, days: int = 28, history: int = 56) -> DataFrame:
+    """Daily bids per top-level category from first_day on: root_category_id, day, bids, forecast.
+
+    The forecast is the median of the ``history`` days before first_day, days without bids included. Hot auctions
+    draw bursts of bids that pull a mean up for weeks; a median leaves them out. Rows exist for categories with a bid
+    before first_day; ``bids`` is what came, 0 if nothing did.
+    """
+    first_day = F.to_date(F.lit(first_day))
+    placed = distinct_bids(bid, "item_id", "bid_amount", "bid_time").where("bid_amount > 0").groupBy("item_id", utc_date("bid_time").alias("day")).agg(F.count("*").alias("n"))
+    rooted = with_root_category(item.select("item_id", "category_id").dropDuplicates(["item_id"]), category).select("item_id", "root_category_id")
+    daily = placed.join(rooted, "item_id").groupBy("root_category_id", "day").agg(F.sum("n").alias("bids"))
+    recent = F.collect_list(F.when(F.col("day") >= F.date_sub(first_day, history), F.col("bids")))
+    usual = daily.where(F.col("day") < first_day).groupBy("root_category_id").agg(recent.alias("counts"))
+    counts = F.sort_array(F.concat("counts", F.array_repeat(F.lit(0).cast("bigint"), F.lit(history) - F.size("counts"))))
+    median = (counts[(history - 1) // 2] + counts[history // 2]) / 2.0
+    ahead = usual.select(
+        F.col("root_category_id").alias("root"), median.cast("double").alias("forecast"),
+        F.explode(F.sequence(first_day, F.date_add(first_day, days - 1))).alias("day"))
+    came = daily.withColumnRenamed("day", "_day")
+    return ahead.join(came, F.col("root").eqNullSafe(F.col("root_category_id")) & (F.col("day") == F.col("_day")), "left").select(
+        F.col("root").alias("root_category_id"), "day", F.coalesce("bids", F.lit(0)).cast("bigint").alias("bids"), "forecast")

@@ -406,6 +406,11 @@ def final_price_percentiles(spark, root):
     return A.final_price_percentiles(*_t(spark, root, "item", "bid", "category"))
 
 
+def category_demand_forecast(spark, root, first_day=None):
+    """Covers four weeks from first_day (today, UTC, by default)."""
+    return A.category_demand_forecast(*_t(spark, root, "bid", "item", "category"), first_day or today())
+
+
 def top_bidders_per_category(spark, root):
     return A.top_bidders_per_category(*_t(spark, root, "bid", "item", "category"))
 
