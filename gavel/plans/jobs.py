@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gavel.operators import auctions, carts, checkout, coupons, graphs, ingest, models, quality, sketches, violations, wallets
 from gavel.operators.coupon_auction import coupon_assignment as _coupon_assignment
 from gavel.operators.hierarchy import category_rollup as _category_rollup
+from gavel.operators.search import listing_search as _listing_search
 from gavel.operators.sessions import sessionize
 from gavel.operators.spelling import similar_accounts as _similar_accounts
 from gavel.plans import analytics as A
@@ -482,6 +483,11 @@ def item_recommendations(spark, root):
     return models.item_recommendations(feedback, listings, A.co_viewed_items(viewed_items))
 
 
+def listing_search(spark, root):
+    """The ten listings that match each category's name and description best."""
+    return _listing_search(*_t(spark, root, "item", "category"))
+
+
 def user_segments(spark, root):
     return models.user_segments(models.user_activity_features(
         *_t(spark, root, "user_account", "customer_order", "cart_item", "bid", "viewed_items", "message")))
