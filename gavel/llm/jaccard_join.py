@@ -4,7 +4,7 @@ Documents with equal sets are one class, so a group of copies weighs as much as
 that share a pair of minimum hashes fall into a common bucket (24 pairs: two sets with a similarity of
 0.75 miss all of them about twice in a billion). A bucket's members are first compared with its first one,
 which settles nearly all groups in linear work. Where a bucket still holds documents that aren't linked, it is
-cut into tiles of bounded size, and a tile compares sets whose sizes allow the similarity: hashed
+cut into tiles of bounded size in order of set size. Only tiles whose sizes allow the similarity meet: hashed
 bitmaps bound the overlap from above by counting bits, and only pairs that pass are intersected
 exactly. At first each group proposes just its closest pair to another group, which joins large groups
 in a few rounds of linear size; once that finds no more links, all pairs that still pass are intersected.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.llm.words import gram_hash, mix, running_total, slices, words_of
@@ -139,18 +139,34 @@ def close_pairs(sizes: np.ndarray, maps: list[bytes], groups: np.ndarray, sides:
     return pairs[:2]
 
 
-def _tile_pairs(rows: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """rows (key, doc_id, component, n_shingles, bits) -> candidate pairs of different components in a bucket."""
-    counts = rows.groupBy("key").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    tiles = rows.join(counts, "key").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tiles = tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+def size_tiles(rows: DataFrame, percent: int, tile_rows: int) -> DataFrame:
+    """Deals each bucket's rows (key, doc_id, n_shingles, ...) to tiles of about ``tile_rows`` in order of set size.
+
+    Adds part, the row's own tile, and low and high, a pair of tiles to compare; a row is repeated for each pair
+    that its tile is in. Tiles too far apart in size to hold a link make no pair.
+    """
+    sizes = rows.groupBy("key", "n_shingles").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("key").orderBy("n_shingles")) - F.col("n")
+    place = F.col("before") + F.pmod(F.xxhash64("doc_id"), F.col("n"))
+    dealt = rows.join(sizes.withColumn("before", before), ["key", "n_shingles"])
+    dealt = dealt.withColumn("part", F.floor(place / tile_rows).cast("int")).drop("n", "before")
+    dealt = write_table(dealt, new_output_path(rows.sparkSession, "tiles"))
+    spans = dealt.groupBy("key", "part").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    lower = spans.select("key", F.col("part").alias("low"), "most")
+    higher = spans.select("key", F.col("part").alias("high"), "least")
+    pairs = lower.join(higher, "key").where((F.col("low") <= F.col("high")) & (100 * F.col("most") >= percent * F.col("least")))
+    return dealt.join(pairs.select("key", "low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("part")), ["key", "part"])
+
+
+def _tile_pairs(rows: DataFrame, sets: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """rows (key, doc_id, component, n_shingles) -> candidate pairs of different components in a bucket."""
 
     def compare(tile: pa.Table) -> pa.Table:
         sizes, groups, sides, ids = (tile[c].to_numpy() for c in ("n_shingles", "component", "part", "doc_id"))
         src, dst = close_pairs(sizes, tile["bits"].to_pylist(), groups, sides, percent, closest)
         return pa.table({"src": np.maximum(ids[src], ids[dst]), "dst": np.minimum(ids[src], ids[dst])})
 
+    tiles = size_tiles(rows, percent, TILE_ROWS).join(sets.select("doc_id", "bits"), "doc_id")
     found = tiles.select("key", "low", "high", "part", "doc_id", "component", "n_shingles", "bits").groupBy("key", "low", "high")
     return found.applyInArrow(compare, "src long, dst long").distinct()
 
@@ -190,8 +206,8 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 75) -> Data
         same = [F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.bit_xor(F.xxhash64("doc_id")).alias("c")]
         ends = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), *same)
         chosen = ends.where("x != y").groupBy("n", "a", "b", "c").agg(F.min("key").alias("key")).select("key")
-        unsettled = placed.join(chosen, "key", "left_semi").join(sets.select("doc_id", "bits"), "doc_id")
-        more = stored(_linked(_tile_pairs(unsettled, percent, closest), sets, percent), "links")
+        unsettled = placed.join(chosen, "key", "left_semi")
+        more = stored(_linked(_tile_pairs(unsettled, sets, percent, closest), sets, percent), "links")
         links = links.unionByName(more)
         if not closest:
             break

@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import tiktoken
 
+from gavel.llm import jaccard_join
 from gavel.llm.byte_bpe import PATTERN, encode_documents
 from gavel.llm.fingerprints import fingerprint_edits, id_ranges, near_fingerprints, with_next_text
-from gavel.llm.jaccard_join import near_duplicates
+from gavel.llm.jaccard_join import near_duplicates, size_tiles
 from gavel.llm.packing import pack_documents, pack_histogram
 from gavel.llm.quality_rules import fit_rules, score_documents
 from gavel.llm.substring_dedup import drop_repeated_passages
@@ -97,6 +98,39 @@ def test_near_duplicates_equal_brute_force(odd_documents, odd_texts, no_document
     assert near_duplicates(no_documents).count() == 0
 
 
+def test_tiles_meet_where_sizes_allow_a_link(spark):
+    every = [5] * 40 + [6, 7, 8] * 10 + list(range(10, 200, 3))
+    sizes = {1: every, 2: every[:75]}
+    rows = [(key, i, n) for key in sizes for i, n in enumerate(sizes[key])]
+    tiles = defaultdict(list)
+    for r in size_tiles(spark.createDataFrame(rows, "key long, doc_id long, n_shingles long"), 75, 16).collect():
+        tiles[r.key, r.low, r.high].append(r)
+    met = [(key, a.doc_id, b.doc_id) for (key, low, high), own in tiles.items() for a in own for b in own
+           if a.doc_id < b.doc_id and (low == high or a.part != b.part)]
+    assert len(met) == len(set(met))
+    assert set(met) >= {(key, a, b) for key, own in sizes.items() for a, m in enumerate(own) for b, n in enumerate(own)
+                        if a < b and 100 * min(m, n) >= 75 * max(m, n)}
+    for (_, low, high), own in tiles.items():
+        assert 100 * max(r.n_shingles for r in own if r.part == low) >= 75 * min(r.n_shingles for r in own if r.part == high)
+    parts = 1 + max(high for key, _, high in tiles if key == 1)
+    assert sum(key == 1 for key, *_ in tiles) < parts * (parts + 1) / 2
+
+
+def test_near_duplicates_over_small_tiles(spark, monkeypatch):
+    """Many texts with one opening, and a chain of texts each linked only to the next, in tiles of few rows."""
+    monkeypatch.setattr(jaccard_join, "TILE_ROWS", 4)
+    vocabulary = [f"w{i}" for i in range(400)]
+    texts = {i: vocabulary[6 * i : 6 * i + 64] for i in range(50)} | {100 + i: vocabulary[: 5 + 9 * i] for i in range(30)}
+    sets = {i: {tuple(own[k : k + 5]) for k in range(len(own) - 4)} for i, own in texts.items()}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group = {i: i for i in sets}
+    for _ in sets:
+        for a, b in linked:
+            group[a] = group[b] = min(group[a], group[b])
+    found = near_duplicates(spark.createDataFrame([(i, " ".join(own)) for i, own in texts.items()], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == group
+
+
 def test_fingerprints_follow_texts(odd_documents, odd_texts, no_documents):
     found = {r.doc_id: r for r in fingerprint_edits(odd_documents).collect()}
     order = sorted(odd_texts, reverse=True)
