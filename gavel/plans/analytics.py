@@ -143,7 +143,10 @@ def top_bidders_per_category(bid: DataFrame, item: DataFrame, category: DataFram
     )
 
 
-def message_threads(message: DataFrame) -> DataFrame:
+def message_threads(message: DataFrame, one_task: int = 1_000_000) -> DataFrame:
+    """Per pair of users: messages each way, first and last time, replies and their median delay (lower median).
+
+    Threads of more than ``one_task`` messages don't have their delays gathered in a single task."""
     ensure_checkpoint_dir(message.sparkSession)
     m = message.select("message_id", "sender_id", "receiver_id", "sent_time").dropDuplicates(["message_id"]).where(
         F.col("sender_id") != F.col("receiver_id")
@@ -160,9 +163,15 @@ def message_threads(message: DataFrame) -> DataFrame:
         F.count_if(F.col("sender_id") == F.col("user_b")).alias("messages_ba"),
         F.min("sent_time").alias("first_time"), F.max("sent_time").alias("last_time"),
     )
-    med = replies.groupBy("user_a", "user_b").agg(
-        F.count("*").alias("n"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_reply_s")
-    )
+    pair = ["user_a", "user_b"]
+    median = lambda df: df.groupBy(*pair).agg(
+        F.count("*").alias("n"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_reply_s"))
+    busy = stats.where(F.col("messages_ab") + F.col("messages_ba") > one_task).select(*pair)
+    if busy.isEmpty():
+        med = median(replies)
+    else:
+        med = median(replies.join(busy, pair, "left_anti")).unionByName(
+            exact_quantiles(replies.join(busy, pair, "left_semi"), pair, "delay", {"median_reply_s": 0.5}))
     return stats.join(med, ["user_a", "user_b"], "left").select(
         "user_a", "user_b", "messages_ab", "messages_ba", "first_time", "last_time",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("replies"),

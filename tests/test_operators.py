@@ -14,6 +14,7 @@ from gavel.operators import graphs, sketches
 from gavel.operators.quantiles import exact_quantiles
 from gavel.operators.sequences import previous_in_order, rank_within_limit, running_max_before
 from gavel.operators.sessions import sessionize
+from gavel.plans.analytics import message_threads
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2025, 3, 1, tzinfo=UTC)
@@ -209,3 +210,11 @@ def test_sessions_equal_brute_force(spark):
         for r in sessionize(df).collect()
     )
     assert got == _sessions(views)
+
+
+def test_median_delay_of_busy_threads(spark):
+    rnd = random.Random(5)
+    rows = [(i, *rnd.choice([(1, 2), (2, 1), (1, 2), (3, 2), (2, 3), (4, 5)]), BASE + dt.timedelta(seconds=rnd.randrange(10**6))) for i in range(600)]
+    message = spark.createDataFrame(rows, "message_id long, sender_id long, receiver_id long, sent_time timestamp")
+    want = sorted(message_threads(message).collect())
+    assert sorted(message_threads(message, one_task=150).collect()) == want and len(want) == 3
