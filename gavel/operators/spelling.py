@@ -62,9 +62,13 @@ def similar_accounts(user_account: DataFrame) -> DataFrame:
     """
     held = user_account.select(letters_only("username").alias("name"), "user_id").where("name <> ''").distinct()
     users = held.groupBy("name").agg(F.sort_array(F.collect_list("user_id")).alias("users"))
-    keys = held.select("name").distinct().mapInPandas(_keyed, "key string, name string")
+    # A name has about a hundred keys. Spark's estimate, made from the names, doesn't see that: it would put all names
+    # in one task and broadcast their keys.
+    tasks = int(user_account.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = held.select("name").repartition(tasks, "name").distinct().mapInPandas(_keyed, "key string, name string")
     keys = keys.select(F.xxhash64("key").alias("key"), "name")
-    pairs = keys.withColumnRenamed("name", "name_a").join(keys.withColumnRenamed("name", "name_b"), "key").where("name_a < name_b")
+    pairs = keys.withColumnRenamed("name", "name_a").join(
+        keys.withColumnRenamed("name", "name_b").hint("merge"), "key").where("name_a < name_b")
     apart = pairs.withColumn("distance", F.levenshtein("name_a", "name_b", EDITS)).where("distance >= 0").select("name_a", "name_b", "distance").distinct()
     near = apart.join(users.select(F.col("name").alias("name_a"), F.col("users").alias("users_a")), "name_a").join(
         users.select(F.col("name").alias("name_b"), F.col("users").alias("users_b")), "name_b")

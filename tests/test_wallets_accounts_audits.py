@@ -4,6 +4,7 @@ versions on small made-up rows and on whole tables."""
 import datetime as dt
 import os
 import random
+import re
 import unicodedata
 from collections import defaultdict
 from decimal import Decimal
@@ -90,6 +91,16 @@ def test_similar_accounts_equal_brute_force(spark):
     assert len(spelling_keys("x" * 5000 + "y")) < 100  # a long name stays cheap
 
 
+def test_spelling_keys_are_never_broadcast(spark):
+    # Names are made up for the test.
+    users = [(i, f"{'abcdefghij'[i % 10]}user{'klmnopqrst'[i // 10]}", None, "h", "F", "L", None, T, None) for i in range(100)]
+    found = similar_accounts(frame(spark, "user_account", users))
+    assert found.count() == 100 * 99 // 2
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search(r"SortMergeJoin.*\[key#", plan) and not re.search(r"BroadcastHashJoin \[key#", plan)
+
+
 def test_keys_that_would_become_one_are_blocked(spark):
     db = scenario.build(spark)
     mapping = spark.createDataFrame([("category", 1, 9), ("category", 2, 9), ("category", 3, 10)], "table_name string, old_key bigint, new_key bigint")
