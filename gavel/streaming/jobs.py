@@ -6,8 +6,8 @@ rows each micro-batch changed to an epoch table (see epochs.py). ``start_*`` fun
 started queries; ``*_result`` functions read the current result table back as a batch frame.
 
 No job uses a watermark: the feeds deliver some rows hours late, and none may be dropped. Where a
-result needs exact distinct counts, a separate deduplicating stream keyed by (group, value) feeds
-a count, so state stays keyed and distributed instead of holding sets per group.
+result needs exact distinct counts per window, the distinct rows are kept in a stored table instead
+of Spark's state, which would hold every row in memory.
 """
 
 from __future__ import annotations
@@ -125,36 +125,50 @@ def monthly_revenue_result(spark: SparkSession, out: str) -> DataFrame:
 
 HOUR_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("bids", T.LongType()), T.StructField("top_amount", T.DecimalType(12, 2)),
+    T.StructField("bids", T.LongType()), T.StructField("bidders", T.LongType()),
+    T.StructField("top_amount", T.DecimalType(12, 2)),
 ])
-HOUR_BIDDERS_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("bidders", T.LongType())])
+
+def _keep_windows(events: DataFrame, time: str, count_windows, store: str, result: str):
+    """Handler of micro-batches of ``events``, whose first column is their id, that keeps windows of up to an hour current.
+
+    New distinct events go to ``store``. A batch can only change windows near its own times, so it reads the stored
+    events around these alone (Parquet's statistics rule out the rest) and writes the changed windows anew.
+    ``count_windows`` takes the events, with ``_new`` telling those of the batch, and returns the windows and ``_new``.
+    """
+    spark, schema, key = events.sparkSession, events.schema, events.columns[0]
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        fresh = batch.where(F.col(time).isNotNull()).dropDuplicates([key])
+        first, last = batch.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+        around = [F.timestamp_micros(F.lit(t).cast("long")) for t in (first, last)]
+        hour = F.expr("INTERVAL 1 HOUR")
+        near = read_epochs(spark, store, schema, before=epoch_id).where(F.col(time).between(around[0] - hour, around[1] + hour))
+        write_epoch(fresh.join(near.select(key), key, "left_anti"), store, epoch_id)
+        new = read_epochs(spark, store, schema, through=epoch_id).where(F.col("epoch") == epoch_id)
+        both = near.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+        write_epoch(count_windows(both).where("_new").drop("_new"), result, epoch_id)
+
+    return handle
 
 
 def start_hourly_bid_volume(bids: DataFrame, out: str, checkpoint: str, trigger=None) -> list[StreamingQuery]:
-    """Tumbling UTC hours on bid_time: bids and top amount from one deduplicated stream, distinct
-    bidders from a second stream deduplicated on (hour, bidder)."""
-    volume = (
-        bids.select("bid_id", "bid_time", "bid_amount").dropDuplicates(["bid_id"])
-        .groupBy(F.window("bid_time", "1 hour")).agg(F.count("*").alias("bids"), F.max("bid_amount").alias("top_amount"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "bids", "top_amount")
-    )
-    bidders = (
-        bids.select(F.window("bid_time", "1 hour").start.alias("window_start"), "bidder_id")
-        .dropDuplicates(["window_start", "bidder_id"])
-        .groupBy("window_start").agg(F.count("*").alias("bidders"))
-    )
-    return [
-        _start(volume, "update", lambda b, e: write_epoch(b, f"{out}/hours", e), f"{checkpoint}/hours", trigger),
-        _start(bidders, "update", lambda b, e: write_epoch(b, f"{out}/hour_bidders", e), f"{checkpoint}/hour_bidders", trigger),
-    ]
+    """Tumbling UTC hours on bid_time: distinct bids, distinct bidders and the top amount."""
+    events = bids.select("bid_id", "bidder_id", "bid_amount", "bid_time")
+
+    def count_windows(rows: DataFrame) -> DataFrame:
+        each = rows.groupBy(F.window("bid_time", "1 hour").alias("w"), "bidder_id").agg(
+            F.count("*").alias("n"), F.max("bid_amount").alias("top"), F.max("_new").alias("_new"))
+        return each.groupBy("w").agg(
+            F.sum("n").alias("bids"), F.count("*").alias("bidders"), F.max("top").alias("top_amount"), F.max("_new").alias("_new"),
+        ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "bids", "bidders", "top_amount", "_new")
+
+    handle = _keep_windows(events, "bid_time", count_windows, f"{out}/bids", f"{out}/hours")
+    return [_start(events, "append", handle, f"{checkpoint}/hours", trigger)]
 
 
 def hourly_bid_volume_result(spark: SparkSession, out: str) -> DataFrame:
-    hours = latest(read_epochs(spark, f"{out}/hours", HOUR_SCHEMA), ["window_start"])
-    who = latest(read_epochs(spark, f"{out}/hour_bidders", HOUR_BIDDERS_SCHEMA), ["window_start"])
-    return hours.join(who, "window_start", "left").select(
-        "window_start", "window_end", "bids", F.coalesce("bidders", F.lit(0)).alias("bidders"), "top_amount"
-    )
+    return latest(read_epochs(spark, f"{out}/hours", HOUR_SCHEMA), ["window_start"]).select(*HOUR_SCHEMA.names)
 
 
 SLIDE_SCHEMA = T.StructType([
