@@ -128,6 +128,11 @@ HOUR_SCHEMA = T.StructType([
     T.StructField("bids", T.LongType()), T.StructField("bidders", T.LongType()),
     T.StructField("top_amount", T.DecimalType(12, 2)),
 ])
+SLIDE_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("item_id", T.LongType()),
+    T.StructField("views", T.LongType()), T.StructField("viewers", T.LongType()),
+])
+
 
 def _keep_windows(events: DataFrame, time: str, count_windows, store: str, result: str):
     """Handler of micro-batches of ``events``, whose first column is their id, that keeps windows of up to an hour current.
@@ -171,42 +176,22 @@ def hourly_bid_volume_result(spark: SparkSession, out: str) -> DataFrame:
     return latest(read_epochs(spark, f"{out}/hours", HOUR_SCHEMA), ["window_start"]).select(*HOUR_SCHEMA.names)
 
 
-SLIDE_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("item_id", T.LongType()),
-    T.StructField("views", T.LongType()),
-])
-SLIDE_VIEWERS_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("item_id", T.LongType()),
-    T.StructField("viewers", T.LongType()),
-])
+def start_sliding_item_views(views: DataFrame, out: str, checkpoint: str, trigger=None) -> list[StreamingQuery]:
+    """One-hour windows sliding every 15 minutes: distinct views and viewers per item."""
+    events = views.where(F.col("item_id").isNotNull()).select("viewed_item_id", "user_id", "item_id", "save_date")
 
+    def count_windows(rows: DataFrame) -> DataFrame:
+        each = rows.groupBy(F.window("save_date", "1 hour", "15 minutes").start.alias("window_start"), "item_id", "user_id").agg(
+            F.count("*").alias("n"), F.max("_new").alias("_new"))
+        return each.groupBy("window_start", "item_id").agg(
+            F.sum("n").alias("views"), F.count("*").alias("viewers"), F.max("_new").alias("_new"))
 
-def start_sliding_item_views(views: DataFrame, out: str, checkpoint: str, trigger=None) -> list[StreamingQuery]:
-    """One-hour windows sliding every 15 minutes: views per item, and distinct viewers from a
-    stream deduplicated on (window, item, user)."""
-    seen = views.where(F.col("item_id").isNotNull())
-    counts = (
-        seen.select("viewed_item_id", "item_id", "save_date").dropDuplicates(["viewed_item_id"])
-        .groupBy(F.window("save_date", "1 hour", "15 minutes"), "item_id").agg(F.count("*").alias("views"))
-        .select(F.col("window.start").alias("window_start"), "item_id", "views")
-    )
-    viewers = (
-        seen.select(F.window("save_date", "1 hour", "15 minutes").start.alias("window_start"), "item_id", "user_id")
-        .dropDuplicates(["window_start", "item_id", "user_id"])
-        .groupBy("window_start", "item_id").agg(F.count("*").alias("viewers"))
-    )
-    return [
-        _start(counts, "update", lambda b, e: write_epoch(b, f"{out}/views", e), f"{checkpoint}/views", trigger),
-        _start(viewers, "update", lambda b, e: write_epoch(b, f"{out}/viewers", e), f"{checkpoint}/viewers", trigger),
-    ]
+    handle = _keep_windows(events, "save_date", count_windows, f"{out}/seen", f"{out}/views")
+    return [_start(events, "append", handle, f"{checkpoint}/views", trigger)]
 
 
 def sliding_item_views_result(spark: SparkSession, out: str) -> DataFrame:
-    v = latest(read_epochs(spark, f"{out}/views", SLIDE_SCHEMA), ["window_start", "item_id"])
-    u = latest(read_epochs(spark, f"{out}/viewers", SLIDE_VIEWERS_SCHEMA), ["window_start", "item_id"])
-    return v.join(u, ["window_start", "item_id"], "left").select(
-        "window_start", "item_id", "views", F.coalesce("viewers", F.lit(0)).alias("viewers")
-    )
+    return latest(read_epochs(spark, f"{out}/views", SLIDE_SCHEMA), ["window_start", "item_id"])
 
 
 # ---- auction close -------------------------------------------------------------------------

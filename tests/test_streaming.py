@@ -100,3 +100,23 @@ def test_late_view_merges_sessions_and_others_stay(spark):
         "user_id", "session_start", "session_end", "views", "items").collect()))
     assert got == want
     assert [(r[0], r[3]) for r in got] == [(7, 4), (7, 1), (8, 1), (8, 1)]
+
+
+def test_windows_count_late_and_repeated_rows_without_state_in_memory(spark):
+    m = dt.timedelta(minutes=1)
+    batches = [
+        [(1, 7, 1, t(3, 8)), (2, 7, 1, t(3, 8) + 10 * m), (3, 8, 1, t(3, 9))],
+        [(4, 9, 1, t(5)), (1, 7, 1, t(3, 8)), (5, 9, None, t(3, 8))],   # a repeat; a view without an item
+        [(6, 9, 1, t(3, 8) + 50 * m)],                                    # two days late
+    ]
+    runs = feed(spark, "viewed_items", batches)
+    source, root = next(runs)
+    out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    S.run_to_end(S.start_sliding_item_views(S.table_stream(spark, source, "viewed_items"), out, checkpoint))
+    for source, _ in runs:
+        pass
+    S.run_to_end(S.start_sliding_item_views(S.table_stream(spark, source, "viewed_items"), out, checkpoint))
+    got = {(r.window_start.replace(tzinfo=None), r.views, r.viewers) for r in S.sliding_item_views_result(spark, out).collect()}
+    start = t(3, 8).replace(tzinfo=None)
+    assert {(start, 3, 2), (start - 45 * m, 2, 1), (start + 15 * m, 2, 2), (t(5).replace(tzinfo=None), 1, 1)} <= got and len(got) == 12
+    assert not os.path.exists(os.path.join(checkpoint, "views", "state"))
