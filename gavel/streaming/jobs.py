@@ -253,8 +253,9 @@ def start_view_sessions(views: DataFrame, out: str, checkpoint: str, trigger=Non
                         gap_seconds: int = SESSION_GAP_SECONDS, whole_every: int = 20) -> list[StreamingQuery]:
     """Sessions that late views can merge.
 
-    Each micro-batch keeps its new distinct views in a store partitioned by day (a repeat shares
-    its original's day, so only the touched days are compared). For every user it touched, the
+    Each micro-batch keeps its new distinct views in a store with their day (a repeat shares its
+    original's day, so only the days from the batch's first to its last are compared; Parquet's
+    statistics rule out the rest). For every user it touched, the
     stored sessions ending or starting within the gap of the batch's new views are the only ones
     that can change: their span together with the new views is re-sessionized from the store
     (read only for those days). The epoch gets these sessions alone; one that was merged away is
@@ -270,10 +271,9 @@ def start_view_sessions(views: DataFrame, out: str, checkpoint: str, trigger=Non
         ensure_checkpoint_dir(spark)
         fresh = batch.select("viewed_item_id", "user_id", "item_id", "save_date").dropDuplicates(["viewed_item_id"])
         fresh = fresh.withColumn("day", utc_date("save_date"))
-        days = [r.day for r in fresh.select("day").distinct().collect()]
-        earlier = read_epochs(spark, store, VIEW_SCHEMA, before=epoch_id).where(F.col("day").isin(days))
-        write_epoch(fresh.join(earlier.select("viewed_item_id"), "viewed_item_id", "left_anti"), store, epoch_id,
-                    partition_by=["day"])
+        days = fresh.agg(F.min("day"), F.max("day")).first()
+        earlier = read_epochs(spark, store, VIEW_SCHEMA, before=epoch_id).where(F.col("day").between(*map(F.lit, days)))
+        write_epoch(fresh.join(earlier.select("viewed_item_id"), "viewed_item_id", "left_anti"), store, epoch_id)
         new = read_epochs(spark, store, VIEW_SCHEMA, through=epoch_id).where(F.col("epoch") == epoch_id)
         spans = new.groupBy("user_id").agg(F.min("save_date").alias("_t0"), F.max("save_date").alias("_t1"))
         oldest = new.agg(F.unix_micros(F.min("save_date"))).first()[0]
