@@ -143,3 +143,15 @@ def test_busy_users_with_large_ids_get_recommendations(spark):
         found = models.item_recommendations(feedback, items, none).collect()
         assert sorted((r.user_id, r["rank"]) for r in found) == [(u, k + 1) for u in users for k in range(left)]
         assert all(r.item_id >= 10**11 + 300 for r in found)
+
+
+def test_popular_listings_are_cut_before_they_are_shuffled(spark):
+    feedback = spark.createDataFrame([(u, i, 1.0) for u in range(4) for i in range(3)], "user_id bigint, item_id bigint, strength double")
+    items = spark.createDataFrame([(i, 1, True) for i in range(500)], "item_id bigint, category_id bigint, is_open boolean")
+    users = spark.createDataFrame([(u, [1.0] * models.FACTORS) for u in range(4)], "user_id bigint, mine array<float>")
+    listings = spark.createDataFrame([(i, [float(i)] * models.FACTORS) for i in range(500)], "item_id bigint, factors array<float>")
+    none = spark.createDataFrame([], "item_a bigint, item_b bigint, users bigint")
+    offers = models.offers(feedback, items, none, users, listings, k=10).collect()
+    # Of 50 in the category, 100 popular ones and 3 more, each list keeps 10 and as many as the user has seen.
+    assert sorted((r.user_id, len(r.offer)) for r in offers) == [(u, n) for u in range(4) for n in (3, 13, 13)]
+    assert {~r.offer[0].order for r in offers} == {49, 99, 102}
