@@ -5,9 +5,9 @@ file modification order), keeps its state in the checkpoint folder it is given,
 rows each micro-batch changed to an epoch table (see epochs.py). ``start_*`` functions return the
 started queries; ``*_result`` functions read the current result table back as a batch frame.
 
-No job uses a watermark: the feeds deliver some rows hours late, and none may be dropped. Where a
-result needs exact distinct counts per window, the distinct rows are kept in a stored table instead
-of Spark's state, which would hold every row in memory.
+No job uses a watermark: the feeds deliver some rows hours late, and none may be dropped. Rows that
+count once, and the totals so far, are kept in stored tables instead of Spark's state, which would
+hold every row in memory.
 """
 
 from __future__ import annotations
@@ -55,6 +55,28 @@ def run_to_end(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
+def _new_rows(batch: DataFrame, store: str, epoch_id: int) -> DataFrame:
+    """Stores the rows of a micro-batch whose id, their first column, came in no earlier batch, and returns them.
+
+    Only stored ids between the batch's smallest and largest can be repeated; Parquet's statistics rule out the rest.
+    """
+    spark, schema, key = batch.sparkSession, batch.schema, batch.columns[0]
+    ends = batch.agg(F.min(key), F.max(key)).first()
+    earlier = read_epochs(spark, store, schema, before=epoch_id).where(
+        F.col(key).isNull() | F.col(key).between(*(F.lit(x).cast("long") for x in ends))).select(F.col(key).alias("_seen"))
+    write_epoch(batch.dropDuplicates([key]).join(earlier, F.col(key).eqNullSafe(F.col("_seen")), "left_anti"), store, epoch_id)
+    return read_epochs(spark, store, schema, through=epoch_id).where(F.col("epoch") == epoch_id).drop("epoch")
+
+
+def _add_to_totals(rows: DataFrame, root: str, schema: T.StructType, epoch_id: int, *totals, whole_every: int = 20) -> None:
+    """Adds rows to the table of totals per key, its first column, and writes those that the rows belong to."""
+    key = schema.names[0]
+    earlier = state_before(rows.sparkSession, root, schema, [key], epoch_id, whole_every)
+    both = rows.withColumn("_new", F.lit(True)).unionByName(earlier.withColumn("_new", F.lit(False)))
+    found = both.groupBy(key).agg(*totals, F.max("_new").alias("_new")).where("_new")
+    write_epoch(found.select(*schema.names), root, epoch_id)
+
+
 # ---- listing prices ------------------------------------------------------------------------
 
 PRICE_SCHEMA = T.StructType([
@@ -95,12 +117,13 @@ REVENUE_SCHEMA = T.StructType([T.StructField("ym", T.StringType()), T.StructFiel
 
 
 def start_unread_counts(messages: DataFrame, out: str, checkpoint: str, trigger=None) -> list[StreamingQuery]:
-    counts = (
-        messages.where(F.col("message_status") == "sent")
-        .select("message_id", "receiver_id").dropDuplicates(["message_id"])
-        .groupBy("receiver_id").agg(F.count("*").alias("unread"))
-    )
-    return [_start(counts, "update", lambda b, e: write_epoch(b, f"{out}/unread", e), f"{checkpoint}/unread", trigger)]
+    sent = messages.where(F.col("message_status") == "sent").select("message_id", "receiver_id")
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        new = _new_rows(batch, f"{out}/sent", epoch_id).select("receiver_id", F.lit(1).cast("long").alias("unread"))
+        _add_to_totals(new, f"{out}/unread", UNREAD_SCHEMA, epoch_id, F.sum("unread").alias("unread"))
+
+    return [_start(sent, "append", handle, f"{checkpoint}/unread", trigger)]
 
 
 def unread_counts_result(spark: SparkSession, out: str) -> DataFrame:

@@ -120,3 +120,25 @@ def test_windows_count_late_and_repeated_rows_without_state_in_memory(spark):
     start = t(3, 8).replace(tzinfo=None)
     assert {(start, 3, 2), (start - 45 * m, 2, 1), (start + 15 * m, 2, 2), (t(5).replace(tzinfo=None), 1, 1)} <= got and len(got) == 12
     assert not os.path.exists(os.path.join(checkpoint, "views", "state"))
+
+
+def run_twice(spark, table, batches, start):
+    """Runs a stream over the first batch, and again from its checkpoint over the rest; returns its output folder."""
+    runs = feed(spark, table, batches)
+    source, root = next(runs)
+    out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    S.run_to_end(start(S.table_stream(spark, source, table), out, checkpoint))
+    for source, _ in runs:
+        pass
+    S.run_to_end(start(S.table_stream(spark, source, table), out, checkpoint))
+    assert not [d for d, _, _ in os.walk(checkpoint) if os.path.basename(d) == "state"]  # nothing is held in memory
+    return out
+
+
+def test_unread_counts_take_each_message_once_without_state_in_memory(spark):
+    out = run_twice(spark, "message", [
+        [(1, 7, 8, "made up", t(1), "sent"), (2, 7, 9, "made up", t(1), "read")],
+        [(3, 7, 8, "made up", t(2), "sent"), (1, 7, 8, "made up", t(1), "sent")],   # a repeat of an earlier batch
+        [(4, 7, 9, "made up", t(1), "sent"), (4, 7, 9, "made up", t(1), "sent")],   # late, and repeated at once
+    ], S.start_unread_counts)
+    assert sorted(map(tuple, S.unread_counts_result(spark, out).collect())) == [(8, 2), (9, 1)]
