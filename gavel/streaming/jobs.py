@@ -131,13 +131,14 @@ def unread_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_monthly_revenue(payments: DataFrame, out: str, checkpoint: str, trigger=None) -> list[StreamingQuery]:
-    months = (
-        payments.where(F.col("payment_status") == "paid")
-        .select("payment_id", "amount", "payment_date").dropDuplicates(["payment_id"])
-        .groupBy(format_period("payment_date", "month").alias("ym"))
-        .agg(money(F.sum("amount")).alias("revenue"))
-    )
-    return [_start(months, "update", lambda b, e: write_epoch(b, f"{out}/months", e), f"{checkpoint}/months", trigger)]
+    paid = payments.where(F.col("payment_status") == "paid").select(
+        "payment_id", format_period("payment_date", "month").alias("ym"), F.col("amount").alias("revenue"))
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        new = _new_rows(batch, f"{out}/paid", epoch_id).select("ym", "revenue")
+        _add_to_totals(new, f"{out}/months", REVENUE_SCHEMA, epoch_id, money(F.sum("revenue")).alias("revenue"))
+
+    return [_start(paid, "append", handle, f"{checkpoint}/months", trigger)]
 
 
 def monthly_revenue_result(spark: SparkSession, out: str) -> DataFrame:

@@ -142,3 +142,13 @@ def test_unread_counts_take_each_message_once_without_state_in_memory(spark):
         [(4, 7, 9, "made up", t(1), "sent"), (4, 7, 9, "made up", t(1), "sent")],   # late, and repeated at once
     ], S.start_unread_counts)
     assert sorted(map(tuple, S.unread_counts_result(spark, out).collect())) == [(8, 2), (9, 1)]
+
+
+def test_monthly_revenue_takes_each_payment_once_without_state_in_memory(spark):
+    june, july = t(1), t(1) + dt.timedelta(days=30)
+    out = run_twice(spark, "payment_transaction", [
+        [(1, 1, D("5.00"), june, "paid"), (2, 2, D("7.00"), june, "failed")],
+        [(3, 3, D("2.50"), july, "paid"), (1, 1, D("5.00"), june, "paid")],
+        [(4, 4, D("1.25"), june, "paid")],
+    ], S.start_monthly_revenue)
+    assert sorted(map(tuple, S.monthly_revenue_result(spark, out).collect())) == [("2025-06", D("6.25")), ("2025-07", D("2.50"))]
