@@ -84,21 +84,25 @@ PRICE_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+TOP_SCHEMA = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("top", T.DecimalType(12, 2))])
+
 
 def start_bid_prices(bids: DataFrame, item: DataFrame, out: str, checkpoint: str, trigger=None) -> list[StreamingQuery]:
-    """State: the highest bid above 0 per item. Each micro-batch writes the items whose maximum
-    changed, priced against the static item table, to ``out/item_updates``."""
-    tops = bids.where(F.col("bid_amount") > 0).groupBy("item_id").agg(F.max("bid_amount").alias("_top"))
+    """Keeps the highest bid above 0 per item in ``out/tops``. Each micro-batch writes the items that it
+    holds bids for, priced against the static item table, to ``out/item_updates``."""
+    offers = bids.where(F.col("bid_amount") > 0).select("item_id", F.col("bid_amount").alias("top"))
     base = initialize_prices(item).select("item_id", "current_price", "status")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        changed = base.join(batch, "item_id").select(
-            "item_id", F.greatest("current_price", "_top").alias("current_price"),
+        _add_to_totals(batch, f"{out}/tops", TOP_SCHEMA, epoch_id, F.max("top").alias("top"))
+        tops = read_epochs(batch.sparkSession, f"{out}/tops", TOP_SCHEMA, through=epoch_id).where(F.col("epoch") == epoch_id)
+        changed = base.join(tops, "item_id").select(
+            "item_id", F.greatest("current_price", "top").alias("current_price"),
             F.when(F.col("status") == "draft", F.lit("active")).otherwise(F.col("status")).alias("status"),
         )
         write_epoch(changed, f"{out}/item_updates", epoch_id)
 
-    return [_start(tops, "update", handle, f"{checkpoint}/prices", trigger)]
+    return [_start(offers, "append", handle, f"{checkpoint}/prices", trigger)]
 
 
 def bid_prices_result(spark: SparkSession, item: DataFrame, out: str) -> DataFrame:

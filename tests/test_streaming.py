@@ -152,3 +152,10 @@ def test_monthly_revenue_takes_each_payment_once_without_state_in_memory(spark):
         [(4, 4, D("1.25"), june, "paid")],
     ], S.start_monthly_revenue)
     assert sorted(map(tuple, S.monthly_revenue_result(spark, out).collect())) == [("2025-06", D("6.25")), ("2025-07", D("2.50"))]
+
+
+def test_bid_prices_keep_the_highest_bid_without_state_in_memory(spark):
+    item = frame(spark, "item", [(1, 1, None, "listing", None, "new", D("10.00"), None, D("0.00"), t(1), t(20), "draft")])
+    out = run_twice(spark, "bid", [[(1, 1, 5, D("30.00"), t(2))], [(2, 1, 6, D("20.00"), t(3))]],
+                    lambda bids, o, c: S.start_bid_prices(bids, item, o, c))
+    assert list(map(tuple, S.bid_prices_result(spark, item, out).collect())) == [(1, D("30.00"), "active")]
