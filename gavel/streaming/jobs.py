@@ -7,7 +7,7 @@ started queries; ``*_result`` functions read the current result table back as a
 
 No job uses a watermark: the feeds deliver some rows hours late, and none may be dropped. Rows that
 count once, and the totals so far, are kept in stored tables instead of Spark's state, which would
-hold every row in memory.
+hold every row in memory. Only the auction close still uses that state.
 """
 
 from __future__ import annotations
