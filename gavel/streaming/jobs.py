@@ -7,7 +7,7 @@ started queries; ``*_result`` functions read the current result table back as a
 
 No job uses a watermark: the feeds deliver some rows hours late, and none may be dropped. Rows that
 count once, and the totals so far, are kept in stored tables instead of Spark's state, which would
-hold every row in memory. Only the auction close still uses that state.
+hold every row in memory.
 """
 
 from __future__ import annotations
@@ -55,16 +55,20 @@ def run_to_end(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def _new_rows(batch: DataFrame, store: str, epoch_id: int) -> DataFrame:
+def _new_rows(batch: DataFrame, store: str, epoch_id: int, rows: DataFrame | None = None) -> DataFrame:
     """Stores the rows of a micro-batch whose id, their first column, came in no earlier batch, and returns them.
 
-    Only stored ids between the batch's smallest and largest can be repeated; Parquet's statistics rule out the rest.
+    rows: those of the batch that count, if not all do. Only stored ids between the batch's smallest and largest can be
+    repeated; Parquet's statistics rule out the rest. Stored ids meet the new ones in the aggregate that drops repeats.
     """
-    spark, schema, key = batch.sparkSession, batch.schema, batch.columns[0]
+    rows = batch if rows is None else rows
+    spark, schema, key = rows.sparkSession, rows.schema, rows.columns[0]
     ends = batch.agg(F.min(key), F.max(key)).first()
     earlier = read_epochs(spark, store, schema, before=epoch_id).where(
-        F.col(key).isNull() | F.col(key).between(*(F.lit(x).cast("long") for x in ends))).select(F.col(key).alias("_seen"))
-    write_epoch(batch.dropDuplicates([key]).join(earlier, F.col(key).eqNullSafe(F.col("_seen")), "left_anti"), store, epoch_id)
+        F.col(key).isNull() | F.col(key).between(*(F.lit(x).cast("long") for x in ends))).select(key, F.lit(True).alias("_seen"))
+    both = rows.withColumn("_seen", F.lit(False)).unionByName(earlier, allowMissingColumns=True)
+    once = both.groupBy(key).agg(*(F.first(c).alias(c) for c in rows.columns[1:]), F.max("_seen").alias("_seen"))
+    write_epoch(once.where(~F.col("_seen")).select(*rows.columns), store, epoch_id)
     return read_epochs(spark, store, schema, through=epoch_id).where(F.col("epoch") == epoch_id).drop("epoch")
 
 
@@ -226,34 +230,38 @@ def sliding_item_views_result(spark: SparkSession, out: str) -> DataFrame:
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("item_id", T.LongType()), T.StructField("bids", T.LongType()),
-    T.StructField("winning_bid_id", T.LongType()), T.StructField("winner_id", T.LongType()),
-    T.StructField("winning_amount", T.DecimalType(12, 2)),
+    T.StructField("best", T.StructType([
+        T.StructField("winning_amount", T.DecimalType(12, 2)), T.StructField("neg_time", T.LongType()),
+        T.StructField("neg_id", T.LongType()), T.StructField("winning_bid_id", T.LongType()), T.StructField("winner_id", T.LongType()),
+    ])),
 ])
 
 
 def start_auction_close(bids: DataFrame, item: DataFrame, as_of: dt.datetime, out: str, checkpoint: str,
                         trigger=None) -> list[StreamingQuery]:
-    """Valid bids (inside the auction's time range, above 0) of auctions closed by as_of, joined to
-    the static item table; per item the count and best bid are kept as state and each changed
-    outcome is upserted by item_id."""
+    """Counts the valid bids (inside the auction's time range, above 0) of auctions closed by as_of and keeps the best.
+
+    Each micro-batch joins its bids to the static item table, keeps those not seen before in ``out/valid`` and
+    upserts the outcomes that they change, by item_id, in ``out/outcomes``."""
     closed = item.where(F.col("end_time") <= F.lit(as_of)).select("item_id", "start_time", "end_time")
-    valid = (
-        bids.where(F.col("bid_amount") > 0).join(closed, "item_id")
-        .where((F.col("bid_time") >= F.col("start_time")) & (F.col("bid_time") <= F.col("end_time")))
-        .select("bid_id", "item_id", "bidder_id", "bid_amount", "bid_time").dropDuplicates(["bid_id"])
-    )
-    best = valid.groupBy("item_id").agg(
-        F.count("*").alias("bids"),
-        F.max(F.struct("bid_amount", (-F.unix_micros("bid_time")).alias("t"), (-F.col("bid_id")).alias("i"),
-                       "bid_id", "bidder_id")).alias("w"),
-    ).select("item_id", "bids", F.col("w.bid_id").alias("winning_bid_id"),
-             F.col("w.bidder_id").alias("winner_id"), F.col("w.bid_amount").alias("winning_amount"))
-    return [_start(best, "update", lambda b, e: write_epoch(b, f"{out}/outcomes", e), f"{checkpoint}/outcomes", trigger)]
+    offers = bids.where(F.col("bid_amount") > 0).select("bid_id", "item_id", "bidder_id", "bid_amount", "bid_time")
+    best = F.struct(
+        F.col("bid_amount").alias("winning_amount"), (-F.unix_micros("bid_time")).alias("neg_time"), (-F.col("bid_id")).alias("neg_id"),
+        F.col("bid_id").alias("winning_bid_id"), F.col("bidder_id").alias("winner_id"))
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        valid = batch.join(closed, "item_id").where(F.col("bid_time").between(F.col("start_time"), F.col("end_time")))
+        new = _new_rows(batch, f"{out}/valid", epoch_id, valid.select(*batch.columns))
+        _add_to_totals(new.select("item_id", F.lit(1).cast("long").alias("bids"), best.alias("best")), f"{out}/outcomes", OUTCOME_SCHEMA,
+                       epoch_id, F.sum("bids").alias("bids"), F.max("best").alias("best"))
+
+    return [_start(offers, "append", handle, f"{checkpoint}/outcomes", trigger)]
 
 
 def auction_close_result(spark: SparkSession, item: DataFrame, as_of: dt.datetime, out: str) -> DataFrame:
     closed = item.where(F.col("end_time") <= F.lit(as_of)).select("item_id", "reserve_price")
-    o = latest(read_epochs(spark, f"{out}/outcomes", OUTCOME_SCHEMA), ["item_id"])
+    o = latest(read_epochs(spark, f"{out}/outcomes", OUTCOME_SCHEMA), ["item_id"]).select(
+        "item_id", "bids", "best.winning_bid_id", "best.winner_id", "best.winning_amount")
     j = closed.join(o, "item_id", "left")
     return j.select(
         "item_id", F.coalesce("bids", F.lit(0)).alias("bids"), "winning_bid_id", "winner_id", "winning_amount",

@@ -159,3 +159,18 @@ def test_bid_prices_keep_the_highest_bid_without_state_in_memory(spark):
     out = run_twice(spark, "bid", [[(1, 1, 5, D("30.00"), t(2))], [(2, 1, 6, D("20.00"), t(3))]],
                     lambda bids, o, c: S.start_bid_prices(bids, item, o, c))
     assert list(map(tuple, S.bid_prices_result(spark, item, out).collect())) == [(1, D("30.00"), "active")]
+
+
+def test_auction_close_keeps_no_bids_in_stream_state(spark, tmp_path):
+    at = [t(day) for day in (1, 2, 3)]
+    item = spark.createDataFrame([(1, at[0], at[2], None)], "item_id long, start_time timestamp, end_time timestamp, reserve_price decimal(12,2)")
+    source, out = f"{tmp_path}/bids", f"{tmp_path}/out"
+    # Bid 2 comes again in the second batch, and bid 3 ties with it.
+    for bids in ([(1, 5), (2, 7)], [(2, 7), (3, 7)]):
+        rows = [(i, 1, 10 + i, D(amount), at[1]) for i, amount in bids]
+        frame(spark, "bid", rows).coalesce(1).write.mode("append").parquet(source)
+        queries = S.start_auction_close(S.table_stream(spark, source, "bid"), item, at[2], out, f"{out}/_checkpoint")
+        S.run_to_end(queries)
+        assert all(not p["stateOperators"] for q in queries for p in q.recentProgress)
+    row = S.auction_close_result(spark, item, at[2], out).first()
+    assert (row.bids, row.winning_bid_id, row.winner_id, row.reserve_met) == (3, 2, 12, True)
