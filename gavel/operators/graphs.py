@@ -98,7 +98,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     until the L1 change is below tol. Each round reads the previous ranks once: a static table
     holds every edge's share of its source plus one self row per node, so one join and one
     aggregate give the incoming mass, the previous rank and the dangling flag together. Only
-    scalars (N, dangling mass, change) reach the driver.
+    scalars (N, dangling mass, change) reach the driver. Table and ranks stay split by node into as many
+    parts as their rows need, so a round moves the flows once, broadcasts nothing and has few tasks.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -114,11 +115,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     table = flow.unionByName(selfs).join(
         out.select(F.col("src").alias("_s"), F.lit(True).alias("_has_out")), F.col("src") == F.col("_s"), "left"
     ).select("src", "dst", "_share", "_self", F.coalesce("_has_out", F.lit(False)).alias("_has_out")).checkpoint()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    parts = max(spark.sparkContext.defaultParallelism, table.count() // 1_000_000)
+    table = table.repartition(parts, "src").sortWithinPartitions("src").cache()
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).repartition(parts, "node")
     dangling = table.where(F.col("_self") & ~F.col("_has_out")).count() / n
     cached = None
     for i in count(1):
-        moved = table.join(ranks, table.src == ranks.node).groupBy("dst").agg(
+        flows = table.join(ranks.hint("merge"), table.src == ranks.node).repartition(parts, "dst")
+        moved = flows.groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("_share")).alias("_in"),
             F.sum(F.when(F.col("_self"), F.col("rank")).otherwise(0.0)).alias("_old"),
             F.max(F.when(F.col("_self"), F.col("_has_out"))).alias("_has_out"),
@@ -127,7 +131,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             F.col("dst").alias("node"), "_old", "_has_out",
             (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("_in") + F.lit(dangling / n))).alias("rank"),
         )
-        new = step.checkpoint() if i % checkpoint_every == 0 else step.cache()
+        new = (step.checkpoint().repartition(parts, "node") if i % checkpoint_every == 0 else step).cache()
         change, dangling = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))),
             F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("rank"))), F.lit(0.0)),
@@ -138,6 +142,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = new.select("node", "rank")
         if change < tol:
             break
+    table.unpersist()
     return ranks
 
 

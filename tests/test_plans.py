@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from gavel.operators import graphs
 from gavel.plans import jobs
 
 BATCH_REPORTS = [
@@ -55,3 +56,10 @@ def test_top_k_does_not_sort_everything(spark, sf001):
 def test_hot_key_aggregates_combine_before_the_shuffle(spark, sf001):
     text = plan_text(jobs.top_items_by_bid(spark, sf001))
     assert "partial_max" in text
+
+
+def test_rank_rounds_broadcast_nothing(spark):
+    nodes = spark.range(4).toDF("node")
+    edges = spark.createDataFrame([(0, 1, 1.0), (1, 2, 1.0), (2, 0, 1.0)], "src long, dst long, w double")
+    text = plan_text(graphs.pagerank(nodes, edges, tol=3.0))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
