@@ -58,6 +58,11 @@ def test_hot_key_aggregates_combine_before_the_shuffle(spark, sf001):
     assert "partial_max" in text
 
 
+def test_price_model_scores_stored_examples(spark, sf001):
+    text = plan_text(jobs.final_price_model(spark, sf001))
+    assert "FileScan" not in text and "Exchange" not in text
+
+
 def test_rank_rounds_broadcast_nothing(spark):
     nodes = spark.range(4).toDF("node")
     edges = spark.createDataFrame([(0, 1, 1.0), (1, 2, 1.0), (2, 0, 1.0)], "src long, dst long, w double")
