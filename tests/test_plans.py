@@ -58,6 +58,10 @@ def test_hot_key_aggregates_combine_before_the_shuffle(spark, sf001):
     assert "partial_max" in text
 
 
+def test_listings_of_a_bidder_are_counted_without_a_distinct_count(spark, sf001):
+    assert "distinct" not in plan_text(jobs.top_bidders_per_category(spark, sf001)).lower()
+
+
 def test_price_model_scores_stored_examples(spark, sf001):
     text = plan_text(jobs.final_price_model(spark, sf001))
     assert "FileScan" not in text and "Exchange" not in text
