@@ -8,7 +8,7 @@ becomes one conditional rule name in an array, and the failures are exploded fro
 from __future__ import annotations
 
 import unicodedata
-from functools import reduce
+from functools import partial, reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 
 from gavel.functions.columns import row_key
 from gavel.schema import ENUMS, ROW_RULES, TABLES, Snapshot, carried_references
+from gavel.sources.tables import new_output_path, side_by_side, write_table
 
 def failures(name: str, df: DataFrame, flagged: list[tuple[str, object]], *kept: str) -> DataFrame | None:
     """One scan of df: rule names whose condition holds, exploded, distinct. ``kept`` columns come last."""
@@ -97,17 +98,30 @@ def _row_digest(df: DataFrame) -> list[F.Column]:
     return [F.xxhash64(F.lit(seed), nulls, *df.columns).alias(f"_digest{seed}") for seed in (1, 2)]
 
 
+def _suspects(frames: list[DataFrame]) -> list[DataFrame]:
+    """Keys that an audit has yet to look up, stored. They are few in sound tables, and from stored ones Spark
+    knows how few: it then sends them to the rows, or skips the rows if there are none."""
+    spark = frames[0].sparkSession
+    out = new_output_path(spark, "audit")
+    return side_by_side(spark, [partial(write_table, df, f"{out}/{i}") for i, df in enumerate(frames)])
+
+
 def check_primary_keys(db) -> DataFrame:
     """Keys held by more than one stored row: how many rows, and how many distinct rows.
 
-    Each table is read once: rows are counted per key and row digest, then per key, so only keys
-    and digests are shuffled. Keys with NULL parts are grouped as values.
+    Repeated keys are found from the key columns alone; only their rows are read whole and counted per
+    key and row digest, then per key. Keys with NULL parts are grouped as values.
     """
+    repeated = _suspects([
+        df.groupBy(*[F.col(k).alias(f"_{k}") for k in TABLES[name].key]).agg(F.count("*").alias("_rows")).where("_rows > 1")
+        for name, df in db.frames.items()
+    ])
     out = []
-    for name in db.frames:
+    for name, keys in zip(db.frames, repeated):
         t = TABLES[name]
         df = db[name]
-        rows = df.select(*t.key, *_row_digest(df)).groupBy(*t.key, "_digest1", "_digest2").agg(F.count("*").alias("_copies"))
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in t.key])
+        rows = df.join(keys, same, "left_semi").select(*t.key, *_row_digest(df)).groupBy(*t.key, "_digest1", "_digest2").agg(F.count("*").alias("_copies"))
         per_key = rows.groupBy(*t.key).agg(F.sum("_copies").alias("rows"), F.count("*").alias("distinct_rows"))
         out.append(per_key.where(F.col("rows") > 1).select(
             F.lit(name).alias("table_name"), row_key(df.schema, t.key).alias("row_key"), "rows", "distinct_rows"
@@ -145,18 +159,20 @@ def check_wallets_and_addresses(db) -> DataFrame:
 def check_foreign_keys(db) -> DataFrame:
     """Non-NULL references without a parent row, on every reference among the given tables.
 
-    One anti join per reference reads only the key columns of both sides. Neither side is aggregated
-    before it, so adaptive execution can split the rows of a hot parent.
+    Each reference's distinct values, which are combined before they are shuffled, give the missing parents;
+    only the rows that refer to those are looked up.
     """
+    refs = carried_references(list(db.frames))
+    missing = _suspects([
+        db[ref.child].where(F.col(ref.column).isNotNull()).select(F.col(ref.column).alias("_parent")).distinct()
+        .join(db[ref.parent].select(F.col(ref.parent_column).alias("_parent")), "_parent", "left_anti")
+        for ref in refs
+    ])
     out = []
-    for ref in carried_references(list(db.frames)):
+    for ref, parents in zip(refs, missing):
         child, t = db[ref.child], TABLES[ref.child]
-        parents = db[ref.parent].select(F.col(ref.parent_column).alias("_parent"))
-        missing = child.where(F.col(ref.column).isNotNull()).select(
-            F.col(ref.column).alias("_parent"), row_key(child.schema, t.key).alias("row_key")
-        ).join(parents, "_parent", "left_anti")
-        out.append(missing.select(
-            F.lit(ref.child).alias("table_name"), F.lit(f"fk:{ref.column}").alias("rule"), "row_key"
+        out.append(child.join(parents, F.col(ref.column) == F.col("_parent"), "left_semi").select(
+            F.lit(ref.child).alias("table_name"), F.lit(f"fk:{ref.column}").alias("rule"), row_key(child.schema, t.key).alias("row_key")
         ).distinct())
     return _union(out)
 

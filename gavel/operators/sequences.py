@@ -46,11 +46,10 @@ def previous_in_order(
     b = df.withColumn("_bucket", _bucket(time_col, bucket_seconds))
     inner = Window.partitionBy(key, "_bucket").orderBy(*order)
     b = b.withColumn("_in_bucket", F.lag(value).over(inner))
-    last = b.groupBy(key, "_bucket").agg(
-        F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).alias("_last")
-    )
+    # Where the value is what rows are ordered by first, a bucket's last row holds its largest value.
+    last = F.max(value) if value == order[0] else F.max(F.struct(*order, F.col(value).alias("_v")))["_v"]
     earlier = Window.partitionBy(key).orderBy("_bucket")
-    carry = last.select(key, "_bucket", F.lag(F.col("_last._v")).over(earlier).alias("_carry"))
+    carry = b.groupBy(key, "_bucket").agg(last.alias("_last")).select(key, "_bucket", F.lag("_last").over(earlier).alias("_carry"))
     return (
         b.join(carry, [key, "_bucket"], "left")
         .withColumn(out, F.coalesce("_in_bucket", "_carry"))
